@@ -30,43 +30,53 @@ def tag_names(tags) -> Column:
     return F.filter(names, lambda n: n.isNotNull())
 
 
-# Typed task fields a metric may ask for, computed before the latest-row pick
-# so that only the needed (and narrower) columns are shuffled.
-TASK_FIELDS: dict[str, Column] = {
-    "project": F.col("project"),
-    "status": F.col("status"),
-    "status_name": F.col("status_extra_info.name"),
-    "assigned_to": F.col("assigned_to"),
-    "user_story": F.col("user_story"),
-    "story": F.col("user_story_extra_info.id"),
-    "created_at": tracker_date("created_date"),
-    "finished_at": tracker_date("finished_date"),
-    "due_at": tracker_date("due_date"),
-    "finished_date": F.col("finished_date"),
-    "tag_names": tag_names("tags"),
-    "subject": F.col("subject"),
-    "is_blocked": F.col("is_blocked"),
-}
+def task_fields() -> dict[str, Column]:
+    """Typed task fields a metric may ask for.
+
+    They are computed before the latest-row pick, so only the needed (and
+    narrower) columns are shuffled.
+    """
+    return {
+        "project": F.col("project"),
+        "status": F.col("status"),
+        "status_name": F.col("status_extra_info.name"),
+        "assigned_to": F.col("assigned_to"),
+        "user_story": F.col("user_story"),
+        "story": F.col("user_story_extra_info.id"),
+        "created_at": tracker_date("created_date"),
+        "finished_at": tracker_date("finished_date"),
+        "due_at": tracker_date("due_date"),
+        "finished_date": F.col("finished_date"),
+        "tag_names": tag_names("tags"),
+        "subject": F.col("subject"),
+        "is_blocked": F.col("is_blocked"),
+    }
+
 
 # Tie-break among rows that share (snapshot_id, fetched_at, modified_date) but
 # differ otherwise: compare these raw columns in this order, a null losing to
 # any value. Every job uses the same rule, so all of them pick the same row.
-TASK_TIE_BREAK = ("project", "status", "assigned_to", "user_story", "finished_date",
-                  "created_date", "due_date", "is_blocked", "tags")
-ISSUE_TIE_BREAK = ("project", "status", "owner", "type", "severity", "priority", "created_date")
-
-ISSUE_FIELDS: dict[str, Column] = {
-    "project": F.col("project"),
-    "status": F.col("status"),
-    "status_name": F.col("status_extra_info.name"),
-    "owner": F.col("owner"),
-    "type": F.col("type"),
-    "severity": F.col("severity"),
-    "priority": F.col("priority"),
-    "created_at": tracker_date("created_date"),
-    "completed_at": tracker_date("modified_date"),
-    "subject": F.col("subject"),
-}
+TASK_TIE_BREAK = ("project", "status", "status_extra_info", "assigned_to", "user_story",
+                  "user_story_extra_info", "finished_date", "created_date", "due_date", "is_blocked", "tags",
+                  "subject")
+ISSUE_TIE_BREAK = ("project", "status", "status_extra_info", "owner", "type", "severity", "priority",
+                   "created_date", "subject")
+
+
+def issue_fields() -> dict[str, Column]:
+    """Typed issue fields a metric may ask for."""
+    return {
+        "project": F.col("project"),
+        "status": F.col("status"),
+        "status_name": F.col("status_extra_info.name"),
+        "owner": F.col("owner"),
+        "type": F.col("type"),
+        "severity": F.col("severity"),
+        "priority": F.col("priority"),
+        "created_at": tracker_date("created_date"),
+        "completed_at": tracker_date("modified_date"),
+        "subject": F.col("subject"),
+    }
 
 
 def _current(rows: DataFrame, projects: DataFrame, fields: dict[str, Column], tie_break: Sequence[str],
@@ -90,9 +100,9 @@ def current_tasks(tasks: DataFrame, projects: DataFrame,
     newest row is unfinished, so any finished row of the task is earlier.
     """
     if not with_rework:
-        return _current(tasks, projects, TASK_FIELDS, TASK_TIE_BREAK, fields)
+        return _current(tasks, projects, task_fields(), TASK_TIE_BREAK, fields)
     wanted = [*fields, "finished_date"]
-    out = _current(tasks, projects, TASK_FIELDS, TASK_TIE_BREAK, wanted,
+    out = _current(tasks, projects, task_fields(), TASK_TIE_BREAK, wanted,
                    extra_aggs=[F.count("_finished_any").alias("_finished_rows")],
                    extra_inputs={"_finished_any": F.col("finished_date")})
     out = out.withColumn("is_rework", F.col("finished_date").isNull() & (F.col("_finished_rows") > 0))
@@ -102,7 +112,7 @@ def current_tasks(tasks: DataFrame, projects: DataFrame,
 def current_issues(issues: DataFrame, projects: DataFrame,
                    fields: Sequence[str] = ("type", "severity", "priority")) -> DataFrame:
     """Current issues: ``id``, the order columns, ``project``, ``created_at`` and ``fields``."""
-    return _current(issues, projects, ISSUE_FIELDS, ISSUE_TIE_BREAK, fields)
+    return _current(issues, projects, issue_fields(), ISSUE_TIE_BREAK, fields)
 
 
 def task_status_names(tasks: DataFrame) -> DataFrame:

@@ -48,9 +48,11 @@ def sql_day(expr: str) -> str:
 
 # Tie-break after (snapshot_id, fetched_at, modified_date): fixed raw columns, NULL last.
 SQL_TIE_BREAK = {
-    "tracker_tasks": ("project", "status", "assigned_to", "user_story", "finished_date",
-                      "created_date", "due_date", "is_blocked", "tags"),
-    "tracker_issues": ("project", "status", "owner", "type", "severity", "priority", "created_date"),
+    "tracker_tasks": ("project", "status", "status_extra_info", "assigned_to", "user_story",
+                      "user_story_extra_info", "finished_date", "created_date", "due_date", "is_blocked", "tags",
+                      "subject"),
+    "tracker_issues": ("project", "status", "status_extra_info", "owner", "type", "severity", "priority",
+                       "created_date", "subject"),
 }
 
 

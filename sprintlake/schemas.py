@@ -1,23 +1,21 @@
 """Declared schemas of the landed tables and the fixed value lists.
 
-Every landed table is read with one of these schemas, never with an inferred
-one: a declared schema keeps empty or all-null payloads typed and lets the
+Every landed table is read with one of these schemas (Spark DDL text), never
+with an inferred one: a declared schema keeps empty or all-null payloads typed and lets the
 scan read only the columns a job uses.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
-
 TRACKER_TOOL_ID = 1
 
-TRACKER_PROJECTS = T.StructType.fromDDL(
+TRACKER_PROJECTS = (
     "id BIGINT, snapshot_id BIGINT, fetched_at TIMESTAMP, name STRING, description STRING, "
     "members ARRAY<STRUCT<id: BIGINT, full_name: STRING, role: BIGINT>>, "
     "roles ARRAY<STRUCT<id: BIGINT, name: STRING>>"
 )
 
-TRACKER_TASKS = T.StructType.fromDDL(
+TRACKER_TASKS = (
     "id BIGINT, snapshot_id BIGINT, fetched_at TIMESTAMP, project BIGINT, subject STRING, "
     "status BIGINT, status_extra_info STRUCT<name: STRING>, assigned_to BIGINT, "
     "user_story BIGINT, user_story_extra_info STRUCT<id: BIGINT>, is_blocked BOOLEAN, "
@@ -25,37 +23,37 @@ TRACKER_TASKS = T.StructType.fromDDL(
     "tags ARRAY<ARRAY<STRING>>"
 )
 
-TRACKER_STORIES = T.StructType.fromDDL(
+TRACKER_STORIES = (
     "id BIGINT, snapshot_id BIGINT, fetched_at TIMESTAMP, project BIGINT, subject STRING, "
     "is_closed BOOLEAN, epic BIGINT"
 )
 
-TRACKER_EPICS = T.StructType.fromDDL(
+TRACKER_EPICS = (
     "id BIGINT, snapshot_id BIGINT, fetched_at TIMESTAMP, project BIGINT, subject STRING"
 )
 
-TRACKER_ISSUES = T.StructType.fromDDL(
+TRACKER_ISSUES = (
     "id BIGINT, snapshot_id BIGINT, fetched_at TIMESTAMP, project BIGINT, subject STRING, "
     "status BIGINT, status_extra_info STRUCT<name: STRING>, owner BIGINT, type BIGINT, "
     "severity BIGINT, priority BIGINT, created_date STRING, modified_date STRING"
 )
 
-ISSUE_ATTRIBUTES = T.StructType.fromDDL(
+ISSUE_ATTRIBUTES = (
     "id BIGINT, snapshot_id BIGINT, fetched_at TIMESTAMP, project BIGINT, kind STRING, name STRING"
 )
 
-APP_USERS = T.StructType.fromDDL(
+APP_USERS = (
     "user_id BIGINT, username STRING, email STRING, created_at TIMESTAMP"
 )
-APP_ACCOUNTS = T.StructType.fromDDL("user_id BIGINT, tool_id INT, account STRING")
-APP_USER_ROLES = T.StructType.fromDDL("user_id BIGINT, role_id INT")
-APP_ROLES = T.StructType.fromDDL("role_id INT, role_name STRING")
-APP_PERMISSIONS = T.StructType.fromDDL(
+APP_ACCOUNTS = ("user_id BIGINT, tool_id INT, account STRING")
+APP_USER_ROLES = ("user_id BIGINT, role_id INT")
+APP_ROLES = ("role_id INT, role_name STRING")
+APP_PERMISSIONS = (
     "permission_id INT, permission_name STRING, description STRING"
 )
-APP_ROLE_PERMISSIONS = T.StructType.fromDDL("role_id INT, permission_id INT")
+APP_ROLE_PERMISSIONS = ("role_id INT, permission_id INT")
 
-TABLE_SCHEMAS: dict[str, T.StructType] = {
+TABLE_SCHEMAS: dict[str, str] = {
     "tracker_projects": TRACKER_PROJECTS,
     "tracker_tasks": TRACKER_TASKS,
     "tracker_stories": TRACKER_STORIES,
