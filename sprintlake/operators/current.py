@@ -179,3 +179,15 @@ def per_user(users: DataFrame, per_assignee: DataFrame, zero_fill: Sequence[str]
     for c in zero_fill:
         joined = joined.withColumn(c, F.coalesce(F.col(c), F.lit(0).cast("long")))
     return joined.drop("assigned_to", "tracker_id")
+
+
+def member_entries_of(projects: DataFrame) -> DataFrame:
+    """``(member_id, full_name, role, project, snapshot_id, fetched_at)``: one row per listed member.
+
+    Entries with a null member id are skipped.
+    """
+    return (projects.select(F.col("id").alias("project"), "snapshot_id", "fetched_at",
+                            F.explode("members").alias("m"))
+            .where(F.col("m.id").isNotNull())
+            .select(F.col("m.id").alias("member_id"), F.col("m.full_name").alias("full_name"),
+                    F.col("m.role").alias("role"), "project", "snapshot_id", "fetched_at"))

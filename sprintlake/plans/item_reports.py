@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sprintlake.functions.ids import id_text
 from sprintlake.operators.current import (
-    ISSUE_TIE_BREAK, TASK_TIE_BREAK, current_tasks, task_status_names,
+    ISSUE_TIE_BREAK, TASK_TIE_BREAK, current_tasks, member_entries_of,
 )
 from sprintlake.operators.latest import ITEM_ORDER, latest_per_key
 from sprintlake.operators.snapshots import (
@@ -76,14 +76,6 @@ FROM latest l
 """
 
 
-def member_entries(projects: DataFrame) -> DataFrame:
-    """``(member_id, full_name, role, project, snapshot_id, fetched_at)`` per listed member."""
-    return (projects.select(F.col("id").alias("project"), "snapshot_id", "fetched_at", F.explode("members").alias("m"))
-            .where(F.col("m.id").isNotNull())
-            .select(F.col("m.id").alias("member_id"), F.col("m.full_name").alias("full_name"),
-                    F.col("m.role").alias("role"), "project", "snapshot_id", "fetched_at"))
-
-
 def current_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current version of every tracker user: their name in the newest snapshot listing them.
 
@@ -91,7 +83,7 @@ def current_members(spark: SparkSession, source_dir: str) -> DataFrame:
     ``version_count`` counts distinct (snapshot, name) pairs, a null name included.
     """
     t = open_tables(spark, source_dir)
-    per_name = (member_entries(t.projects).groupBy("member_id", "snapshot_id", "full_name")
+    per_name = (member_entries_of(t.projects).groupBy("member_id", "snapshot_id", "full_name")
                 .agg(F.min("fetched_at").alias("first_fetched_at")))
     return (per_name.groupBy("member_id")
             .agg(F.max(F.struct("snapshot_id", "first_fetched_at", "full_name")).alias("_v"),
@@ -123,7 +115,7 @@ def member_project_scope(spark: SparkSession, source_dir: str) -> DataFrame:
     t = open_tables(spark, source_dir)
     last = project_last_snapshot(t.projects)
     cond = (F.col("project") == F.col("last_project")) & (F.col("snapshot_id") == F.col("last_snapshot_id"))
-    return (member_entries(t.projects).join(last, cond, "left_semi")
+    return (member_entries_of(t.projects).join(last, cond, "left_semi")
             .select(id_text("member_id").alias("user_original_id"), id_text("project").alias("project_original_id"))
             .distinct())
 
