@@ -25,7 +25,8 @@ def _pairs():
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             sql = getattr(mod, f"{name.upper()}_SQL", None)
             if fn.__module__ == mod.__name__ and isinstance(sql, str):
-                out.append(pytest.param(fn, sql, id=f"{m}.{name}"))
+                open_columns = getattr(mod, "OPEN_VALUE_COLUMNS", {}).get(name, ())
+                out.append(pytest.param(fn, sql, open_columns, id=f"{m}.{name}"))
     return out
 
 
@@ -33,7 +34,7 @@ PAIRS = _pairs()
 
 
 @pytest.mark.parametrize("source", ["sf0.001", "odd"])
-@pytest.mark.parametrize("job,sql", PAIRS)
-def test_job_matches_reference_sql(spark, job, sql, source):
+@pytest.mark.parametrize("job,sql,open_columns", PAIRS)
+def test_job_matches_reference_sql(spark, job, sql, open_columns, source):
     src = data_dir(source)
-    assert_same(job(spark, src), src, sql)
+    assert_same(job(spark, src), src, sql, open_columns)
