@@ -57,18 +57,17 @@ def assert_same(spark_df, source_dir: str, sql: str, open_columns=()) -> None:
     """Compare a job with its reference SQL as multisets of rows.
 
     ``open_columns`` are surrogate keys whose values are opaque: they are
-    checked for being non-null (and the first for being unique) and left out
-    of the comparison.
+    checked for being non-null and for identifying rows together, and left
+    out of the comparison.
     """
     cols, expected = duckdb_rows(source_dir, sql)
     if open_columns:
         from pyspark.sql import functions as F
 
         assert [c for c in spark_df.columns if c not in open_columns] == cols, (spark_df.columns, cols)
-        first = open_columns[0]
-        stats = spark_df.agg(F.count("*").alias("n"), F.count_distinct(first).alias("d"),
+        stats = spark_df.agg(F.count("*").alias("n"), F.count_distinct(*open_columns).alias("d"),
                              *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in open_columns]).first()
-        assert stats["n"] == stats["d"], f"{first} is not unique"
+        assert stats["n"] == stats["d"], f"{open_columns} do not identify rows"
         for c in open_columns:
             assert stats[f"null_{c}"] == 0, f"{c} has nulls"
         spark_df = spark_df.select(*cols)
