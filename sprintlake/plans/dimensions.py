@@ -22,7 +22,10 @@ from sprintlake.schemas import DEFAULT_EPIC_ID, DEFAULT_EPIC_NAME, TRACKER_TOOL_
 from sprintlake.session import warehouse_dir
 from sprintlake.sources.warehouse import WarehouseStore
 
-TOOL = F.lit(TRACKER_TOOL_ID).cast("int")
+
+
+def _tool():
+    return F.lit(TRACKER_TOOL_ID).cast("int")
 
 
 # ---------------------------------------------------------------- version rows per dimension
@@ -149,14 +152,14 @@ def projects_history(spark: SparkSession, source_dir: str, warehouse: str | None
     schema = T.StructType([*versions.schema.fields, T.StructField("load_id", T.IntegerType())])
     stored = store.read("projects", schema).drop("load_id")
     out = _history(stored, ["original_id"], PROJECT_ATTRS, t.projects)
-    return out.select("project_id", TOOL.alias("tool_id"), "original_id", *PROJECT_ATTRS, *HISTORY_COLUMNS)
+    return out.select("project_id", _tool().alias("tool_id"), "original_id", *PROJECT_ATTRS, *HISTORY_COLUMNS)
 
 
 def members_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Versioned tracker-user dimension from project member lists, one version per user and snapshot."""
     t = open_tables(spark, source_dir)
     out = _history(member_versions(t.projects), ["original_id"], ["user_name"], t.projects)
-    return out.select("user_id", TOOL.alias("tool_id"), "original_id", "user_name",
+    return out.select("user_id", _tool().alias("tool_id"), "original_id", "user_name",
                       F.lit(None).cast("string").alias("email"), F.lit(None).cast("string").alias("description"),
                       *HISTORY_COLUMNS)
 
@@ -165,14 +168,14 @@ def members_history_changed_only(spark: SparkSession, source_dir: str) -> DataFr
     """Tracker-user dimension that opens a new version only when the name changes."""
     t = open_tables(spark, source_dir)
     out = _history(member_versions(t.projects), ["original_id"], ["user_name"], t.projects, changed_only=True)
-    return out.select("user_id", TOOL.alias("tool_id"), "original_id", "user_name", *HISTORY_COLUMNS)
+    return out.select("user_id", _tool().alias("tool_id"), "original_id", "user_name", *HISTORY_COLUMNS)
 
 
 def roles_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Versioned tracker-role dimension from the roles listed in project rows."""
     t = open_tables(spark, source_dir)
     out = _history(role_versions(t.projects), ["original_id"], ["role_name"], t.projects)
-    return out.select("role_id", TOOL.alias("tool_id"), "original_id", "role_name", *HISTORY_COLUMNS)
+    return out.select("role_id", _tool().alias("tool_id"), "original_id", "role_name", *HISTORY_COLUMNS)
 
 
 def task_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -180,7 +183,7 @@ def task_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     t = open_tables(spark, source_dir)
     out = _history(status_versions(t.tasks, t.projects), ["project_original_id", "original_id"], ["status_name"],
                    t.projects)
-    return out.select("status_id", TOOL.alias("tool_id"), "project_original_id", "original_id", "project_id",
+    return out.select("status_id", _tool().alias("tool_id"), "project_original_id", "original_id", "project_id",
                       "status_name", F.lit(None).cast("string").alias("description"), *HISTORY_COLUMNS)
 
 
@@ -189,7 +192,7 @@ def issue_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     t = open_tables(spark, source_dir)
     out = _history(status_versions(t.issues, t.projects), ["project_original_id", "original_id"], ["status_name"],
                    t.projects)
-    return out.select("status_id", TOOL.alias("tool_id"), "project_original_id", "original_id", "project_id",
+    return out.select("status_id", _tool().alias("tool_id"), "project_original_id", "original_id", "project_id",
                       "status_name", *HISTORY_COLUMNS)
 
 
@@ -198,7 +201,7 @@ def tags_history(spark: SparkSession, source_dir: str) -> DataFrame:
     t = open_tables(spark, source_dir)
     out = _history(tag_versions(t.tasks, t.projects), ["project_original_id", "original_id"], ["tag_name"],
                    t.projects)
-    return out.select("tag_id", TOOL.alias("tool_id"), "project_original_id", "original_id", "project_id",
+    return out.select("tag_id", _tool().alias("tool_id"), "project_original_id", "original_id", "project_id",
                       "tag_name", *HISTORY_COLUMNS)
 
 
@@ -207,7 +210,7 @@ def epics_history(spark: SparkSession, source_dir: str) -> DataFrame:
     t = open_tables(spark, source_dir)
     out = _history(epic_versions(t.epics, t.projects), ["project_original_id", "original_id"],
                    ["epic_name", "is_finished"], t.projects)
-    return out.select("epic_id", TOOL.alias("tool_id"), "project_original_id", "original_id", "project_id",
+    return out.select("epic_id", _tool().alias("tool_id"), "project_original_id", "original_id", "project_id",
                       "epic_name", "is_finished", *HISTORY_COLUMNS)
 
 
@@ -224,7 +227,7 @@ def default_epics(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Window.partitionBy("project_original_id").orderBy("snapshot_id")
     newest = F.max("snapshot_id").over(Window.partitionBy("project_original_id"))
     return pairs.select(
-        surrogate_key(TOOL, "project_original_id", F.lit(DEFAULT_EPIC_ID), "snapshot_id",
+        surrogate_key(_tool(), "project_original_id", F.lit(DEFAULT_EPIC_ID), "snapshot_id",
                       F.lit(DEFAULT_EPIC_NAME), F.lit(False)).alias("epic_id"),
         "project_original_id", F.col("snapshot_id").cast("int").alias("load_id"),
         F.lit(DEFAULT_EPIC_ID).alias("original_id"), F.lit(DEFAULT_EPIC_NAME).alias("epic_name"),
