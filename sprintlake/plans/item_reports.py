@@ -183,23 +183,6 @@ WHERE NOT EXISTS (SELECT 1 FROM paths x WHERE x.project = p.id)
 """
 
 
-def load_manifest_rows(projects: DataFrame, tool_id: int = 1) -> DataFrame:
-    """``(load_id, load_date, tool_id, project_original_id)`` per snapshot and listed project."""
-    dates = snapshot_dates(projects)
-    pairs = projects.select("snapshot_id", F.col("id").alias("project")).distinct()
-    return (pairs.join(F.broadcast(dates), "snapshot_id", "inner")
-            .select(F.col("snapshot_id").cast("int").alias("load_id"), F.col("snapshot_date").alias("load_date"),
-                    F.lit(tool_id).cast("int").alias("tool_id"), id_text("project").alias("project_original_id")))
-
-
-LOAD_MANIFEST_SQL = """
-SELECT DISTINCT CAST(p.snapshot_id AS INTEGER) AS load_id,
-  (SELECT CAST(min(q.fetched_at) AS DATE) FROM tracker_projects q WHERE q.snapshot_id = p.snapshot_id) AS load_date,
-  CAST(1 AS INTEGER) AS tool_id, CAST(p.id AS VARCHAR) AS project_original_id
-FROM tracker_projects p
-"""
-
-
 def task_status_as_of(spark: SparkSession, source_dir: str, day=datetime.date(2026, 6, 20)) -> DataFrame:
     """Every task's status as it stood on a past day, from the newest snapshot taken by then."""
     if isinstance(day, str):
