@@ -102,14 +102,16 @@ def finished_loads(store: WarehouseStore) -> list[int]:
 
 
 def run_load(spark: SparkSession, source_dir: str, warehouse: str | None = None,
-             snapshots: list[int] | None = None) -> dict:
+             snapshots: list[int] | None = None, reload: bool = False) -> dict:
     """Load every landed snapshot that the manifest lacks (or only ``snapshots``).
 
+    With ``reload`` the given snapshots are loaded again even if finished
+    (late rows arrived); their partitions and manifest rows are replaced.
     Returns ``{"warehouse": path, "loaded": [load ids written]}``.
     """
     base = open_tables(spark, source_dir)
     store = WarehouseStore(spark, warehouse or warehouse_dir(spark, source_dir))
-    done = finished_loads(store)
+    done = [] if reload else finished_loads(store)
     cond = None
     if done:
         cond = ~F.col("snapshot_id").isin(done)
@@ -138,7 +140,7 @@ def run_load(spark: SparkSession, source_dir: str, warehouse: str | None = None,
         store.replace(calendar(spark), "dates")
     # Commit: the manifest rows of these loads are written last.
     manifest = load_manifest_rows(t.projects, TRACKER_TOOL_ID).select(*[f.name for f in MANIFEST_SCHEMA.fields])
-    manifest.write.mode("append").partitionBy("load_id").parquet(store.path("load_manifest"))
+    store.write_loads(manifest, "load_manifest")
     return {"warehouse": store.root, "loaded": sorted(int(s) for s in pending)}
 
 

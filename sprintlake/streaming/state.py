@@ -1,0 +1,58 @@
+"""Versioned, exactly-once state for ``foreachBatch`` jobs.
+
+Each micro-batch ``N`` reduces its rows to per-key *deltas*, merges them with
+state version ``N-1`` and writes state version ``N`` and the job's result
+version ``N`` (each a whole overwrite of folders named by ``N``), then writes
+a commit marker for ``N``. A batch replayed after a stop recomputes the same
+version from the same inputs and overwrites it, so nothing is counted twice;
+readers only trust committed versions. State holds one row per key (task,
+project, ...), never the raw rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+class VersionedState:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(conf), p
+
+    def committed(self) -> list[int]:
+        """Committed batch ids (one small marker folder per batch)."""
+        fs, p = self._fs(f"{self.root}/commits")
+        if not fs.exists(p):
+            return []
+        return sorted(int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(p)
+                      if s.getPath().getName().startswith("v="))
+
+    def last_committed_before(self, batch_id: int) -> int | None:
+        earlier = [v for v in self.committed() if v < batch_id]
+        return earlier[-1] if earlier else None
+
+    def path(self, part: str, version: int) -> str:
+        return f"{self.root}/{part}/v={version}"
+
+    def read(self, part: str, version: int | None, schema: T.StructType) -> DataFrame:
+        if version is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(part, version))
+
+    def write(self, df: DataFrame, part: str, version: int) -> None:
+        df.write.mode("overwrite").parquet(self.path(part, version))
+
+    def commit(self, version: int) -> None:
+        self.spark.createDataFrame([(version,)], "batch_id LONG").write.mode("overwrite").parquet(
+            self.path("commits", version))
+
+    def latest(self) -> int | None:
+        done = self.committed()
+        return done[-1] if done else None
