@@ -55,12 +55,24 @@ def task_fields() -> dict[str, Column]:
 
 # Tie-break among rows that share (snapshot_id, fetched_at, modified_date) but
 # differ otherwise: compare these raw columns in this order, a null losing to
-# any value. Every job uses the same rule, so all of them pick the same row.
+# any value. The wide text columns come last and are only compared by jobs
+# that read them, so other jobs never scan or shuffle them; rows that tie on
+# every narrow column differ only in columns such jobs do not use.
 TASK_TIE_BREAK = ("project", "status", "status_extra_info", "assigned_to", "user_story",
-                  "user_story_extra_info", "finished_date", "created_date", "due_date", "is_blocked", "tags",
-                  "subject")
+                  "user_story_extra_info", "finished_date", "created_date", "due_date", "is_blocked")
+TASK_WIDE_TIE_BREAK = ("tags", "subject")
 ISSUE_TIE_BREAK = ("project", "status", "status_extra_info", "owner", "type", "severity", "priority",
-                   "created_date", "subject")
+                   "created_date")
+ISSUE_WIDE_TIE_BREAK = ("subject",)
+
+# Fields that need a wide column in the tie-break.
+_WIDE_SOURCES = {"tag_names": "tags", "subject": "subject"}
+
+
+def tie_break(narrow: Sequence[str], wide: Sequence[str], wanted: Sequence[str] = ()) -> list[str]:
+    """The tie-break columns for a job reading ``wanted`` fields."""
+    needed = {_WIDE_SOURCES[f] for f in wanted if f in _WIDE_SOURCES}
+    return [*narrow, *[c for c in wide if c in needed]]
 
 
 def issue_fields() -> dict[str, Column]:
@@ -79,11 +91,11 @@ def issue_fields() -> dict[str, Column]:
     }
 
 
-def _current(rows: DataFrame, projects: DataFrame, fields: dict[str, Column], tie_break: Sequence[str],
+def _current(rows: DataFrame, projects: DataFrame, fields: dict[str, Column], tie_columns: tuple,
              wanted: Sequence[str], extra_aggs: Sequence[Column] = (),
              extra_inputs: dict[str, Column] | None = None) -> DataFrame:
     names = list(dict.fromkeys(["project", "created_at", *wanted]))
-    staged = rows.select("id", *ITEM_ORDER, F.struct(*tie_break).alias("_tie"),
+    staged = rows.select("id", *ITEM_ORDER, F.struct(*tie_break(*tie_columns, names)).alias("_tie"),
                          *[fields[n].alias(n) for n in names],
                          *[c.alias(n) for n, c in (extra_inputs or {}).items()])
     latest = latest_per_key(staged, ["id"], (*ITEM_ORDER, "_tie"), names, extra_aggs).drop("_tie")
@@ -100,9 +112,9 @@ def current_tasks(tasks: DataFrame, projects: DataFrame,
     newest row is unfinished, so any finished row of the task is earlier.
     """
     if not with_rework:
-        return _current(tasks, projects, task_fields(), TASK_TIE_BREAK, fields)
+        return _current(tasks, projects, task_fields(), (TASK_TIE_BREAK, TASK_WIDE_TIE_BREAK), fields)
     wanted = [*fields, "finished_date"]
-    out = _current(tasks, projects, task_fields(), TASK_TIE_BREAK, wanted,
+    out = _current(tasks, projects, task_fields(), (TASK_TIE_BREAK, TASK_WIDE_TIE_BREAK), wanted,
                    extra_aggs=[F.count("_finished_any").alias("_finished_rows")],
                    extra_inputs={"_finished_any": F.col("finished_date")})
     out = out.withColumn("is_rework", F.col("finished_date").isNull() & (F.col("_finished_rows") > 0))
@@ -112,7 +124,7 @@ def current_tasks(tasks: DataFrame, projects: DataFrame,
 def current_issues(issues: DataFrame, projects: DataFrame,
                    fields: Sequence[str] = ("type", "severity", "priority")) -> DataFrame:
     """Current issues: ``id``, the order columns, ``project``, ``created_at`` and ``fields``."""
-    return _current(issues, projects, issue_fields(), ISSUE_TIE_BREAK, fields)
+    return _current(issues, projects, issue_fields(), (ISSUE_TIE_BREAK, ISSUE_WIDE_TIE_BREAK), fields)
 
 
 def task_status_names(tasks: DataFrame) -> DataFrame:

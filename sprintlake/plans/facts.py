@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from sprintlake.functions.dates import date_key, tracker_date
 from sprintlake.functions.ids import fact_key, id_text
-from sprintlake.operators.current import ISSUE_TIE_BREAK, TASK_TIE_BREAK, member_entries_of
+from sprintlake.operators.current import (
+    ISSUE_TIE_BREAK, ISSUE_WIDE_TIE_BREAK, TASK_TIE_BREAK, TASK_WIDE_TIE_BREAK, member_entries_of,
+)
 from sprintlake.operators.history import last_version_in_snapshot
 from sprintlake.operators.latest import latest_per_key
 from sprintlake.operators.snapshots import project_snapshot_pairs
@@ -72,7 +74,8 @@ def _resolve(df: DataFrame, keys: DataFrame, on: list[tuple[str, str]], surrogat
 
 def task_fact_rows(t) -> tuple[DataFrame, DataFrame]:
     """(fact rows with resolved surrogates, quarantined rows)."""
-    kept, quarantined = split_quarantine(snapshot_rows(t.tasks, TASK_TIE_BREAK), t.projects)
+    rows = snapshot_rows(t.tasks, (*TASK_TIE_BREAK, *TASK_WIDE_TIE_BREAK))
+    kept, quarantined = split_quarantine(rows, t.projects)
     facts = kept.select(
         fact_key(F.lit(TRACKER_TOOL_ID), id_text("id"), "snapshot_id").alias("task_id"),
         F.lit(TRACKER_TOOL_ID).cast("int").alias("tool_id"), id_text("id").alias("original_id"),
@@ -119,7 +122,8 @@ def task_tag_rows(facts: DataFrame, t) -> DataFrame:
 
 
 def issue_fact_rows(t) -> tuple[DataFrame, DataFrame]:
-    kept, quarantined = split_quarantine(snapshot_rows(t.issues, ISSUE_TIE_BREAK), t.projects)
+    rows = snapshot_rows(t.issues, (*ISSUE_TIE_BREAK, *ISSUE_WIDE_TIE_BREAK))
+    kept, quarantined = split_quarantine(rows, t.projects)
     facts = kept.select(
         fact_key(F.lit(TRACKER_TOOL_ID), id_text("id"), "snapshot_id").alias("issue_id"),
         F.lit(TRACKER_TOOL_ID).cast("int").alias("tool_id"), id_text("id").alias("original_id"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sprintlake.functions.ids import id_text
 from sprintlake.operators.current import (
-    ISSUE_TIE_BREAK, TASK_TIE_BREAK, current_tasks, member_entries_of,
+    ISSUE_TIE_BREAK, TASK_TIE_BREAK, TASK_WIDE_TIE_BREAK, current_tasks, member_entries_of,
 )
 from sprintlake.operators.latest import ITEM_ORDER, latest_per_key
 from sprintlake.operators.snapshots import (
@@ -304,7 +304,7 @@ def snapshot_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     tasks = t.tasks
     compared = [c for c in tasks.columns if c not in ("id", "snapshot_id", "fetched_at")]
     staged = tasks.select("id", "snapshot_id", "fetched_at", "modified_date",
-                          F.struct(*TASK_TIE_BREAK).alias("_tie"), "project",
+                          F.struct(*TASK_TIE_BREAK, *TASK_WIDE_TIE_BREAK).alias("_tie"), "project",
                           F.xxhash64(F.to_json(F.struct(*compared))).alias("state_hash"))
     states = latest_per_key(staged, ["id", "snapshot_id"], ("fetched_at", "modified_date", "_tie"),
                             ("project", "state_hash")).drop("fetched_at", "modified_date", "_tie")

@@ -476,3 +476,42 @@ def approx_completion_days_median_per_project(spark: SparkSession, source_dir: s
             .agg(F.percentile_approx(_duration_days(), 0.5, accuracy).cast("long").alias("median_days"),
                  F.count(F.lit(1)).alias("completed_count"))
             .select(id_text("project").alias("project_original_id"), "median_days", "completed_count"))
+
+
+# ---------------------------------------------------------------- risk view
+
+def overdue_tasks_per_project(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per project, current unfinished tasks whose due day has passed, and the worst delay.
+
+    "Today" is the date of the project's newest snapshot; a task is overdue
+    when its due day is before it and it has no finish date. Projects without
+    overdue tasks have no row.
+    """
+    from sprintlake.operators.snapshots import project_last_snapshot, snapshot_dates
+
+    t = open_tables(spark, source_dir)
+    cur = current_tasks(t.tasks, t.projects, ("due_at", "finished_date"))
+    as_of = (project_last_snapshot(t.projects)
+             .join(F.broadcast(snapshot_dates(t.projects)), F.col("last_snapshot_id") == F.col("snapshot_id"))
+             .select(F.col("last_project").alias("project"), F.col("snapshot_date").alias("as_of")))
+    late = (cur.where(F.col("finished_date").isNull() & F.col("due_at").isNotNull())
+            .join(as_of, "project", "inner").where(F.col("due_at") < F.col("as_of")))
+    return (late.groupBy("project")
+            .agg(F.count(F.lit(1)).alias("overdue_count"),
+                 F.max(F.datediff("as_of", "due_at")).cast("long").alias("max_days_overdue"))
+            .select(id_text("project").alias("project_original_id"), "overdue_count", "max_days_overdue"))
+
+
+OVERDUE_TASKS_PER_PROJECT_SQL = f"""
+WITH {sql_current('tracker_tasks', 'current_tasks')},
+as_of AS (
+  SELECT p.id AS project,
+    (SELECT CAST(min(q.fetched_at) AS DATE) FROM tracker_projects q WHERE q.snapshot_id = max(p.snapshot_id)) AS d
+  FROM tracker_projects p GROUP BY p.id
+)
+SELECT CAST(c.project AS VARCHAR) AS project_original_id, CAST(count(*) AS BIGINT) AS overdue_count,
+       CAST(max(a.d - {sql_day('c.due_date')}) AS BIGINT) AS max_days_overdue
+FROM current_tasks c JOIN as_of a ON a.project = c.project
+WHERE c.finished_date IS NULL AND {sql_day('c.due_date')} < a.d
+GROUP BY c.project
+"""
