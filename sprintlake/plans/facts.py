@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sprintlake.functions.dates import date_key, tracker_date
 from sprintlake.functions.ids import fact_key, id_text
 from sprintlake.operators.current import (
-    ISSUE_TIE_BREAK, ISSUE_WIDE_TIE_BREAK, TASK_TIE_BREAK, TASK_WIDE_TIE_BREAK, member_entries_of,
+    ISSUE_TIE_BREAK, ISSUE_WIDE_TIE_BREAK, TASK_TIE_BREAK, TASK_WIDE_TIE_BREAK, member_entries_of, tag_names,
 )
 from sprintlake.operators.history import last_version_in_snapshot
 from sprintlake.operators.latest import latest_per_key
@@ -87,7 +87,8 @@ def task_fact_rows(t) -> tuple[DataFrame, DataFrame]:
         date_key(tracker_date("finished_date")).alias("completed_at"),
         date_key(tracker_date("due_date")).alias("due_date"), F.col("subject").alias("task_name"),
         F.lit(None).cast("int").alias("story_points"), "is_blocked",
-        F.col("user_story").isNull().alias("is_storyless"), "tags")
+        F.col("user_story").isNull().alias("is_storyless"),
+        F.array_distinct(tag_names("tags")).alias("tag_names"))
     projects = project_keys_by_snapshot(t.projects)
     facts = _resolve(facts, projects, [("project_original_id", "project_original_id"),
                                        ("snapshot_id", "snapshot_id")], "project_id", "project_id")
@@ -109,11 +110,14 @@ def task_fact_rows(t) -> tuple[DataFrame, DataFrame]:
 
 
 def task_tag_rows(facts: DataFrame, t) -> DataFrame:
-    """Bridge rows: each fact row to the distinct tags it carried, in its own project."""
-    names = F.array_distinct(F.filter(F.transform(F.coalesce("tags", F.array().cast("array<array<string>>")),
-                                                  lambda x: F.get(x, 0)), lambda n: n.isNotNull()))
-    pairs = facts.select("load_id", "snapshot_id", F.col("original_id").alias("task_original_id"),
-                         "project_original_id", "task_id", F.explode(names).alias("tag_name"))
+    """Bridge rows: each fact row to the distinct tags it carried, in its own project.
+
+    ``facts`` are fact rows with their ``tag_names`` (stored with the fact, so
+    the bridge is built from the stored fact without recomputing it).
+    """
+    pairs = facts.select("load_id", F.col("load_id").cast("long").alias("snapshot_id"),
+                         F.col("original_id").alias("task_original_id"), "project_original_id", "task_id",
+                         F.explode("tag_names").alias("tag_name"))
     tags = last_version_in_snapshot(tag_versions(t.tasks, t.projects), ["project_original_id", "original_id"],
                                     ["tag_name"], "tag_id")
     return (_resolve(pairs, tags, [("project_original_id", "project_original_id"), ("tag_name", "original_id"),
@@ -175,6 +179,19 @@ def user_role_rows(t) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
+def write_task_facts(store: WarehouseStore, t) -> DataFrame:
+    """Write the task fact (with tag names) and its quarantine per load; return the stored fact.
+
+    The bridge is then built from the stored fact: the newest-row pick over
+    the largest table runs once per load, and the stored table cuts the lineage.
+    """
+    facts, quarantined = task_fact_rows(t)
+    stored = facts.drop("snapshot_id")
+    store.write_loads(stored, "fact_tasks")
+    store.write_loads(quarantined.withColumn("load_id", F.col("snapshot_id").cast("int")), "quarantine_tasks")
+    return store.read("fact_tasks", stored.schema)
+
+
 def _store(spark, source_dir, warehouse):
     return WarehouseStore(spark, warehouse or warehouse_dir(spark, source_dir))
 
@@ -183,11 +200,8 @@ def fact_tasks(spark: SparkSession, source_dir: str, warehouse: str | None = Non
     """Append the task fact per load (with resolved surrogates) and its quarantine; return the facts."""
     t = open_tables(spark, source_dir)
     store = _store(spark, source_dir, warehouse)
-    facts, quarantined = task_fact_rows(t)
-    stored = facts.drop("snapshot_id", "tags")
-    store.write_loads(stored, "fact_tasks")
-    store.write_loads(quarantined.withColumn("load_id", F.col("snapshot_id").cast("int")), "quarantine_tasks")
-    return store.read("fact_tasks", stored.schema).select(*FACT_TASK_COLUMNS)
+    stored = write_task_facts(store, t)
+    return stored.select(*FACT_TASK_COLUMNS)
 
 
 def fact_issues(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -205,8 +219,8 @@ def task_tag_bridge(spark: SparkSession, source_dir: str, warehouse: str | None
     """Bridge of task fact rows to the tags they carried in that snapshot, stored per load."""
     t = open_tables(spark, source_dir)
     store = _store(spark, source_dir, warehouse)
-    facts, _ = task_fact_rows(t)
-    bridge = task_tag_rows(facts, t)
+    stored = write_task_facts(store, t)
+    bridge = task_tag_rows(stored, t)
     store.write_loads(bridge, "task_tag")
     return store.read("task_tag", bridge.schema).select(*bridge.columns)
 

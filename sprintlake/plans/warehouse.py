@@ -128,10 +128,9 @@ def run_load(spark: SparkSession, source_dir: str, warehouse: str | None = None,
 
     for name, (build, _, _) in DIMENSIONS.items():
         store.write_loads(load_col(build(t)), name)
-    task_facts, task_quarantine = facts.task_fact_rows(t)
-    store.write_loads(task_facts.drop("snapshot_id", "tags"), "fact_tasks")
-    store.write_loads(load_col(task_quarantine), "quarantine_tasks")
-    store.write_loads(facts.task_tag_rows(task_facts, t), "task_tag")
+    # The bridge is built from the stored fact rows of the loads being written.
+    stored_facts = facts.write_task_facts(store, t).where(F.col("load_id").isin([int(s) for s in pending]))
+    store.write_loads(facts.task_tag_rows(stored_facts, t), "task_tag")
     issue_facts, issue_quarantine = facts.issue_fact_rows(t)
     store.write_loads(issue_facts.drop("snapshot_id"), "fact_issues")
     store.write_loads(load_col(issue_quarantine), "quarantine_issues")
@@ -246,6 +245,17 @@ def append_snapshot(spark: SparkSession, source_dir: str, warehouse: str | None
     return out
 
 
+def lookup_user_keys(spark: SparkSession, warehouse: str, tracker_ids: DataFrame,
+                     schema: T.StructType) -> DataFrame:
+    """Bulk lookup: ``tracker_ids.tracker_id`` to the current warehouse user key (null if unknown).
+
+    One left join against the current versions, instead of one query per id.
+    """
+    current = (read_dimension(spark, warehouse, "users", schema).where("is_current")
+               .select(F.col("original_id").alias("_original_id"), "user_id"))
+    return tracker_ids.join(current, id_text("tracker_id") == F.col("_original_id"), "left").drop("_original_id")
+
+
 def warehouse_dimension(spark: SparkSession, source_dir: str, name: str, warehouse: str | None = None):
     """Convenience reader of one stored dimension with history columns (after running the load)."""
     result = run_load(spark, source_dir, warehouse)
@@ -255,4 +265,4 @@ def warehouse_dimension(spark: SparkSession, source_dir: str, name: str, warehou
 
 
 __all__ = ["load_warehouse", "load_manifest", "resume_load_after_stop", "append_snapshot", "run_load",
-           "read_manifest", "read_dimension", "table_counts", "snapshot_dates"]
+           "read_manifest", "read_dimension", "table_counts", "snapshot_dates", "lookup_user_keys"]

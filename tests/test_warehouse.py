@@ -63,3 +63,18 @@ def test_append_snapshot_closes_superseded_versions(spark):
     current = history.where("is_current").groupBy("original_id").count()
     assert current.where("count > 1").count() == 0
     assert history.where("is_current").count() == n_projects
+
+
+def test_lookup_user_keys_gives_current_versions(spark):
+    src = data_dir("sf0.001")
+    wh = tempfile.mkdtemp(prefix="wh-lookup-")
+    W.run_load(spark, src, wh)
+    schema = W.dims.member_versions(open_tables(spark, src).projects).schema
+    users = W.read_dimension(spark, wh, "users", schema)
+    ids = spark.createDataFrame([(r.original_id,) for r in users.select("original_id").distinct().collect()]
+                                + [("999999999",)], "tracker_id string").select(F.col("tracker_id").cast("long"))
+    found = W.lookup_user_keys(spark, wh, ids, schema)
+    current = {int(r.original_id): r.user_id for r in users.where("is_current").collect()}
+    got = {r.tracker_id: r.user_id for r in found.collect()}
+    assert got.pop(999999999) is None
+    assert got == current
