@@ -199,7 +199,7 @@ def export_metrics_csv(spark: SparkSession, source_dir: str, path: str | None =
     from sprintlake.session import warehouse_dir
 
     counts = status_counts_per_project(spark, source_dir)
-    target = path or f"{warehouse_dir(spark, source_dir)}/exports/status_counts_per_project"
+    target = path or f"{warehouse_dir(spark, source_dir, 'exports')}/status_counts_per_project"
     export_status_counts_csv(counts, target)
     return (spark.read.schema(counts.schema).option("header", True).option("escape", '"')
             .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False)

@@ -48,7 +48,11 @@ def project_keys_by_snapshot(projects: DataFrame) -> DataFrame:
 
 
 def _attach_project(rows: DataFrame, projects: DataFrame) -> DataFrame:
-    """Add ``project_id``; rows whose project has no row in their snapshot are dropped."""
+    """Add ``project_id``; rows whose project has no row in their snapshot are dropped.
+
+    Applied to version rows (already one per key, snapshot and attributes),
+    so the join carries the reduced rows, not every raw row.
+    """
     return rows.join(project_keys_by_snapshot(projects), ["project_original_id", "snapshot_id"], "inner")
 
 
@@ -71,8 +75,8 @@ def status_versions(items: DataFrame, projects: DataFrame) -> DataFrame:
     rows = (items.where(F.col("status_extra_info.name").isNotNull())
             .select(id_text("project").alias("project_original_id"), id_text("status").alias("original_id"),
                     "snapshot_id", "fetched_at", F.col("status_extra_info.name").alias("status_name")))
-    rows = _attach_project(rows, projects)
-    return version_rows(rows, ["project_original_id", "original_id", "project_id"], ["status_name"], "status_id")
+    return _attach_project(version_rows(rows, ["project_original_id", "original_id"], ["status_name"], "status_id"),
+                           projects)
 
 
 def tag_versions(tasks: DataFrame, projects: DataFrame) -> DataFrame:
@@ -82,8 +86,8 @@ def tag_versions(tasks: DataFrame, projects: DataFrame) -> DataFrame:
                      F.get("tag", 0).alias("original_id"))
              .where(F.col("original_id").isNotNull())
              .withColumn("tag_name", F.col("original_id")))
-    rows = _attach_project(pairs, projects)
-    return version_rows(rows, ["project_original_id", "original_id", "project_id"], ["tag_name"], "tag_id")
+    return _attach_project(version_rows(pairs, ["project_original_id", "original_id"], ["tag_name"], "tag_id"),
+                           projects)
 
 
 def epic_versions(epics: DataFrame, projects: DataFrame) -> DataFrame:
@@ -94,9 +98,9 @@ def epic_versions(epics: DataFrame, projects: DataFrame) -> DataFrame:
     defaults = projects.select(id_text("id").alias("project_original_id"),
                                F.lit(DEFAULT_EPIC_ID).alias("original_id"), "snapshot_id", "fetched_at",
                                F.lit(DEFAULT_EPIC_NAME).alias("epic_name"), F.lit(False).alias("is_finished"))
-    rows = _attach_project(tracker.unionByName(defaults), projects)
-    return version_rows(rows, ["project_original_id", "original_id", "project_id"], ["epic_name", "is_finished"],
-                        "epic_id")
+    versions = version_rows(tracker.unionByName(defaults), ["project_original_id", "original_id"],
+                            ["epic_name", "is_finished"], "epic_id")
+    return _attach_project(versions, projects)
 
 
 def story_versions(stories: DataFrame, epics: DataFrame, projects: DataFrame) -> DataFrame:
@@ -125,9 +129,8 @@ def attribute_versions(attributes: DataFrame, projects: DataFrame) -> DataFrame:
     rows = (attributes.where(F.col("kind").isin("type", "severity", "priority"))
             .select("kind", id_text("project").alias("project_original_id"), id_text("id").alias("original_id"),
                     "snapshot_id", "fetched_at", "name"))
-    rows = _attach_project(rows, projects)
-    return version_rows(rows, ["kind", "project_original_id", "original_id", "project_id"], ["name"],
-                        "attribute_id")
+    versions = version_rows(rows, ["kind", "project_original_id", "original_id"], ["name"], "attribute_id")
+    return _attach_project(versions, projects)
 
 
 # ---------------------------------------------------------------- jobs
@@ -146,7 +149,7 @@ def projects_history(spark: SparkSession, source_dir: str, warehouse: str | None
     the history columns are derived when they are read back.
     """
     t = open_tables(spark, source_dir)
-    store = WarehouseStore(spark, warehouse or warehouse_dir(spark, source_dir))
+    store = WarehouseStore(spark, warehouse or warehouse_dir(spark, source_dir, "projects_history"))
     versions = project_versions(t.projects)
     store.write_loads(versions.withColumn("load_id", F.col("snapshot_id").cast("int")), "projects")
     schema = T.StructType([*versions.schema.fields, T.StructField("load_id", T.IntegerType())])
@@ -218,7 +221,8 @@ def default_epics(spark: SparkSession, source_dir: str) -> DataFrame:
     """One placeholder epic per project and snapshot.
 
     ``seq`` counts the project's snapshots so far; the key equals the default
-    epic's version key in the epic dimension.
+    epic's version key in the epic dimension. The window holds one project's
+    snapshots, a handful of rows.
     """
     t = open_tables(spark, source_dir)
     from pyspark.sql import Window

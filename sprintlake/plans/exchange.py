@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintlake.plans.warehouse import run_load
+from sprintlake.session import warehouse_dir
 from sprintlake.sources.jdbc import publication_plan, publish
 from sprintlake.sources.payloads import endpoint_requests, fetch_pages, land_snapshot
 
@@ -44,7 +45,7 @@ def publish_warehouse_to_database(spark: SparkSession, source_dir: str, url: str
     without one, nothing is written and the publication plan is returned:
     ``(table_name, write_mode, load_id, row_count)``.
     """
-    wh = run_load(spark, source_dir, warehouse)["warehouse"]
+    wh = run_load(spark, source_dir, warehouse or warehouse_dir(spark, source_dir, "publish"))["warehouse"]
     if url is None:
         return publication_plan(spark, wh, published_loads)
     return publish(spark, wh, url, properties or {}, published_loads)

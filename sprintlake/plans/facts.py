@@ -192,14 +192,14 @@ def write_task_facts(store: WarehouseStore, t) -> DataFrame:
     return store.read("fact_tasks", stored.schema)
 
 
-def _store(spark, source_dir, warehouse):
-    return WarehouseStore(spark, warehouse or warehouse_dir(spark, source_dir))
+def _store(spark, source_dir, warehouse, job):
+    return WarehouseStore(spark, warehouse or warehouse_dir(spark, source_dir, job))
 
 
 def fact_tasks(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Append the task fact per load (with resolved surrogates) and its quarantine; return the facts."""
     t = open_tables(spark, source_dir)
-    store = _store(spark, source_dir, warehouse)
+    store = _store(spark, source_dir, warehouse, "fact_tasks")
     stored = write_task_facts(store, t)
     return stored.select(*FACT_TASK_COLUMNS)
 
@@ -207,7 +207,7 @@ def fact_tasks(spark: SparkSession, source_dir: str, warehouse: str | None = Non
 def fact_issues(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Append the issue fact per load (with resolved surrogates) and its quarantine; return the facts."""
     t = open_tables(spark, source_dir)
-    store = _store(spark, source_dir, warehouse)
+    store = _store(spark, source_dir, warehouse, "fact_issues")
     facts, quarantined = issue_fact_rows(t)
     stored = facts.drop("snapshot_id")
     store.write_loads(stored, "fact_issues")
@@ -218,7 +218,7 @@ def fact_issues(spark: SparkSession, source_dir: str, warehouse: str | None = No
 def task_tag_bridge(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Bridge of task fact rows to the tags they carried in that snapshot, stored per load."""
     t = open_tables(spark, source_dir)
-    store = _store(spark, source_dir, warehouse)
+    store = _store(spark, source_dir, warehouse, "task_tag_bridge")
     stored = write_task_facts(store, t)
     bridge = task_tag_rows(stored, t)
     store.write_loads(bridge, "task_tag")
@@ -228,7 +228,7 @@ def task_tag_bridge(spark: SparkSession, source_dir: str, warehouse: str | None
 def user_role_bridge(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Bridge of tracker users to the project roles they hold, stored per load."""
     t = open_tables(spark, source_dir)
-    store = _store(spark, source_dir, warehouse)
+    store = _store(spark, source_dir, warehouse, "user_role_bridge")
     bridge = user_role_rows(t)
     store.write_loads(bridge, "user_role")
     return store.read("user_role", bridge.schema).select(*bridge.columns)

@@ -38,7 +38,7 @@ def ingest_counts(raw: DataFrame, distinct: DataFrame, quarantined: DataFrame |
 
 def _write(spark, source_dir, warehouse, staged: DataFrame, name: str, raw: DataFrame, distinct: DataFrame,
            quarantined: DataFrame | None = None, side: dict[str, DataFrame] | None = None) -> DataFrame:
-    store = WarehouseStore(spark, warehouse or warehouse_dir(spark, source_dir))
+    store = WarehouseStore(spark, warehouse or warehouse_dir(spark, source_dir, "staging"))
     store.write_loads(staged, f"staged_{name}", partition="snapshot_id")
     if quarantined is not None:
         store.write_loads(quarantined, f"quarantine_staged_{name}", partition="snapshot_id")

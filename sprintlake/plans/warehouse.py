@@ -186,13 +186,13 @@ STORED_TABLES = [*DIMENSIONS, "fact_tasks", "fact_issues", "task_tag", "user_rol
 
 def load_warehouse(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load every landed snapshot into the warehouse; return row counts per stored table and load."""
-    result = run_load(spark, source_dir, warehouse)
+    result = run_load(spark, source_dir, warehouse or warehouse_dir(spark, source_dir, "load_warehouse"))
     return table_counts(spark, result["warehouse"], STORED_TABLES)
 
 
 def load_manifest(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Run (or finish) the load and return its manifest: the projects each finished load covered."""
-    result = run_load(spark, source_dir, warehouse)
+    result = run_load(spark, source_dir, warehouse or warehouse_dir(spark, source_dir, "load_manifest"))
     return read_manifest(spark, result["warehouse"])
 
 
@@ -203,7 +203,7 @@ def resume_load_after_stop(spark: SparkSession, source_dir: str, warehouse: str
     snapshot's partitions are rewritten whole, so partial files of the stopped
     run are replaced and no row is stored twice.
     """
-    return load_manifest(spark, source_dir, warehouse)
+    return load_manifest(spark, source_dir, warehouse or warehouse_dir(spark, source_dir, "resume_load"))
 
 
 def append_snapshot(spark: SparkSession, source_dir: str, warehouse: str | None = None,
@@ -218,7 +218,7 @@ def append_snapshot(spark: SparkSession, source_dir: str, warehouse: str | None
     base = open_tables(spark, source_dir)
     if snapshot_id is None:
         snapshot_id = base.projects.agg(F.max("snapshot_id")).first()[0]
-    wh = warehouse or warehouse_dir(spark, source_dir)
+    wh = warehouse or warehouse_dir(spark, source_dir, "append_snapshot")
     store = WarehouseStore(spark, wh)
     earlier = [s for s in finished_loads(store) if s < snapshot_id]
     if not earlier:

@@ -57,10 +57,11 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def warehouse_dir(spark: SparkSession, source_dir: str) -> str:
-    """Default warehouse folder for the landed tables under ``source_dir``.
+def warehouse_dir(spark: SparkSession, source_dir: str, job: str = "main") -> str:
+    """Default warehouse folder of a job over the landed tables under ``source_dir``.
 
-    One folder per source, so that reruns of a job replace their own output.
+    One folder per source and job, so that reruns of a job replace their own
+    output and jobs running side by side never write the same files.
     """
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/sprintlake/warehouse-{tag}"
+    return f"{shared_dir(spark)}/sprintlake/warehouse-{tag}/{job}"

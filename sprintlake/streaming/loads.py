@@ -22,7 +22,7 @@ def stream_snapshot_load(spark: SparkSession, source_dir: str, warehouse: str |
                          max_files_per_batch: int | None = None) -> DataFrame:
     """Load snapshots continuously; return row counts per stored table and load afterwards."""
     apply_job_conf(spark)
-    wh = warehouse or warehouse_dir(spark, source_dir)
+    wh = warehouse or warehouse_dir(spark, source_dir, "stream_snapshot_load")
     landed = None
     for name in TRACKER_TABLES:
         ids = stream_source(spark, source_dir, name, max_files_per_batch).select("snapshot_id")
