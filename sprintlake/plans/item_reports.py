@@ -15,7 +15,7 @@ from sprintlake.operators.latest import ITEM_ORDER, latest_per_key
 from sprintlake.operators.snapshots import (
     in_listed_project, project_last_snapshot, snapshot_dates,
 )
-from sprintlake.plans.common import open_tables, sql_current, sql_day, sql_tie_break
+from sprintlake.plans.common import open_tables, sql_current, sql_tie_break
 
 
 def _latest_versions(rows: DataFrame, projects: DataFrame, tie_break, values) -> DataFrame:

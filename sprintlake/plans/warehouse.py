@@ -16,6 +16,8 @@ earlier load's files.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,7 +104,7 @@ def finished_loads(store: WarehouseStore) -> list[int]:
 
 
 def run_load(spark: SparkSession, source_dir: str, warehouse: str | None = None,
-             snapshots: list[int] | None = None, reload: bool = False) -> dict:
+             snapshots: list[int] | None = None, reload: bool = False, parallel_writes: int = 4) -> dict:
     """Load every landed snapshot that the manifest lacks (or only ``snapshots``).
 
     With ``reload`` the given snapshots are loaded again even if finished
@@ -126,17 +128,30 @@ def run_load(spark: SparkSession, source_dir: str, warehouse: str | None = None,
     def load_col(df):
         return df.withColumn("load_id", F.col("snapshot_id").cast("int"))
 
-    for name, (build, _, _) in DIMENSIONS.items():
-        store.write_loads(load_col(build(t)), name)
-    # The bridge is built from the stored fact rows of the loads being written.
-    stored_facts = facts.write_task_facts(store, t).where(F.col("load_id").isin([int(s) for s in pending]))
-    store.write_loads(facts.task_tag_rows(stored_facts, t), "task_tag")
-    issue_facts, issue_quarantine = facts.issue_fact_rows(t)
-    store.write_loads(issue_facts.drop("snapshot_id"), "fact_issues")
-    store.write_loads(load_col(issue_quarantine), "quarantine_issues")
-    store.write_loads(facts.user_role_rows(t), "user_role")
+    def write_dimension(name, build):
+        return lambda: store.write_loads(load_col(build(t)), name)
+
+    def write_issue_facts():
+        issue_facts, issue_quarantine = facts.issue_fact_rows(t)
+        store.write_loads(issue_facts.drop("snapshot_id"), "fact_issues")
+        store.write_loads(load_col(issue_quarantine), "quarantine_issues")
+
+    def write_tasks_and_tags():
+        # The bridge is built from the stored fact rows of the loads being written.
+        stored = facts.write_task_facts(store, t).where(F.col("load_id").isin([int(s) for s in pending]))
+        store.write_loads(facts.task_tag_rows(stored, t), "task_tag")
+
+    writers = [write_dimension(name, build) for name, (build, _, _) in DIMENSIONS.items()]
+    writers += [write_tasks_and_tags, write_issue_facts,
+                lambda: store.write_loads(facts.user_role_rows(t), "user_role")]
     if not store.exists("dates"):
-        store.replace(calendar(spark), "dates")
+        writers.append(lambda: store.replace(calendar(spark), "dates"))
+    # Independent tables are written as concurrent Spark jobs, so small tables
+    # fill the cluster while the facts run; any failure stops the load before
+    # its manifest rows exist.
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        for future in [pool.submit(w) for w in writers]:
+            future.result()
     # Commit: the manifest rows of these loads are written last.
     manifest = load_manifest_rows(t.projects, TRACKER_TOOL_ID).select(*[f.name for f in MANIFEST_SCHEMA.fields])
     store.write_loads(manifest, "load_manifest")
