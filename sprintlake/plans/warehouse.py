@@ -159,7 +159,11 @@ def run_load(spark: SparkSession, source_dir: str, warehouse: str | None = None,
 
 
 def read_manifest(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The manifest rows of finished loads (none for a warehouse that holds no finished load)."""
     store = WarehouseStore(spark, warehouse)
+    if not store.exists("load_manifest"):
+        return spark.createDataFrame([], MANIFEST_SCHEMA).select("load_id", "load_date", "tool_id",
+                                                                 "project_original_id")
     return (store.read("load_manifest", MANIFEST_SCHEMA)
             .select("load_id", "load_date", "tool_id", "project_original_id").distinct())
 
@@ -184,13 +188,15 @@ def table_counts(spark: SparkSession, warehouse: str, tables) -> DataFrame:
     finished = read_manifest(spark, warehouse).select("load_id").distinct()
     parts = []
     for name in tables:
+        if not store.exists(name):
+            continue
         # Only the partition column is read; an empty table (no data files) reads as no rows.
         stored = (spark.read.schema("load_id INT").parquet(store.path(name))
                   .join(F.broadcast(finished), "load_id", "left_semi"))
         parts.append(stored.groupBy("load_id").agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(name).alias("table_name"), F.col("load_id").cast("int"), "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
+    out = spark.createDataFrame([], "table_name STRING, load_id INT, row_count BIGINT")
+    for p in parts:
         out = out.unionByName(p)
     return out
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sprintlake.plans.warehouse import STORED_TABLES, run_load, table_counts
 from sprintlake.schemas import TRACKER_TABLES
 from sprintlake.session import apply_job_conf, warehouse_dir
-from sprintlake.streaming.metrics import stream_dir, stream_source
+from sprintlake.streaming.metrics import stream_source
 
 
 def stream_snapshot_load(spark: SparkSession, source_dir: str, warehouse: str | None = None,
@@ -35,8 +35,9 @@ def stream_snapshot_load(spark: SparkSession, source_dir: str, warehouse: str |
         if touched:
             run_load(spark, source_dir, wh, snapshots=sorted(touched), reload=True)
 
-    root = stream_dir(spark, source_dir, "snapshot_load")
-    query = (landed.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{root}/checkpoint")
+    # The stream's checkpoint lives inside the warehouse it feeds, so the two
+    # always start, move and restart together.
+    query = (landed.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{wh}/_stream_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return table_counts(spark, wh, STORED_TABLES)
