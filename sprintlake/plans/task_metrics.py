@@ -515,3 +515,66 @@ FROM current_tasks c JOIN as_of a ON a.project = c.project
 WHERE c.finished_date IS NULL AND {sql_day('c.due_date')} < a.d
 GROUP BY c.project
 """
+
+
+# ---------------------------------------------------------------- flow
+
+def time_in_status_per_project(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per project and status name, the days tasks spent in the status between snapshots.
+
+    Each stored version of a task (one per snapshot, as in the all-versions
+    reports) holds its status until the task's next version: the span is the
+    difference of the two snapshot dates and counts for the project and
+    status name of the earlier version. A task's newest version has no span
+    yet. The window is partitioned by task, so it holds one task's versions.
+    """
+    from pyspark.sql import Window
+
+    from sprintlake.operators.snapshots import snapshot_dates
+
+    t = open_tables(spark, source_dir)
+    versions = task_versions(t.tasks, t.projects, ("status",))
+    named_rows = t.tasks.where(F.col("status_extra_info.name").isNotNull())
+    names = (named_rows.groupBy("project", "status", "snapshot_id")
+             .agg(F.max(F.struct("fetched_at", F.col("status_extra_info.name").alias("n")))
+                  .getField("n").alias("status_name")))
+    dates = F.broadcast(snapshot_dates(t.projects))
+    w = Window.partitionBy("id").orderBy("snapshot_id")
+    spans = (versions.join(names, ["project", "status", "snapshot_id"], "left")
+             .withColumn("next_snapshot_id", F.lead("snapshot_id").over(w))
+             .where(F.col("next_snapshot_id").isNotNull())
+             .join(dates, "snapshot_id")
+             .join(dates.select(F.col("snapshot_id").alias("next_snapshot_id"),
+                                F.col("snapshot_date").alias("next_date")), "next_snapshot_id")
+             .withColumn("days", F.datediff("next_date", "snapshot_date")))
+    return (spans.groupBy("project", "status_name")
+            .agg(F.count(F.lit(1)).alias("spans"), F.sum("days").cast("long").alias("total_days"))
+            .select(id_text("project").alias("project_original_id"), "status_name", "spans", "total_days",
+                    rounded_ratio("total_days", "spans").alias("avg_days")))
+
+
+TIME_IN_STATUS_PER_PROJECT_SQL = f"""
+WITH {SQL_TASK_VERSIONS},
+snapshot_names AS (
+  SELECT project, status, snapshot_id, status_extra_info.name AS status_name
+  FROM tracker_tasks WHERE status_extra_info.name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY project, status, snapshot_id
+                             ORDER BY fetched_at DESC, status_extra_info.name DESC) = 1
+),
+dates AS (SELECT snapshot_id, CAST(min(fetched_at) AS DATE) AS d FROM tracker_projects GROUP BY 1),
+ordered AS (
+  SELECT v.project, v.snapshot_id, n.status_name,
+    lead(v.snapshot_id) OVER (PARTITION BY v.id ORDER BY v.snapshot_id) AS next_snapshot_id
+  FROM task_versions v
+  LEFT JOIN snapshot_names n ON n.project = v.project AND n.status = v.status AND n.snapshot_id = v.snapshot_id
+),
+spans AS (
+  SELECT o.project, o.status_name, a.d, b.d AS next_d
+  FROM ordered o JOIN dates a ON a.snapshot_id = o.snapshot_id JOIN dates b ON b.snapshot_id = o.next_snapshot_id
+)
+SELECT CAST(project AS VARCHAR) AS project_original_id, status_name, CAST(count(*) AS BIGINT) AS spans,
+  CAST(sum(next_d - d) AS BIGINT) AS total_days,
+  {sql_round2('CAST(sum(next_d - d) AS BIGINT)', 'CAST(count(*) AS BIGINT)')} AS avg_days
+FROM spans WHERE next_d IS NOT NULL
+GROUP BY ALL
+"""
