@@ -2,12 +2,20 @@
 
 The landed tables are read as file streams (new files in a table's folder
 are new rows), unioned into one stream of narrow events. Every micro-batch
-folds its rows into small per-key state (latest row per task or issue,
-newest snapshot per project, status and attribute names) and recomputes the
-metric from that state, so the result after the last batch equals the batch
-job over everything seen, whatever the order and batching of the rows. Late
-rows of an older snapshot never replace a newer row: "latest" is a max over
-(snapshot, fetch time, change text).
+folds its rows into state and updates the metric incrementally:
+
+* per-item state (newest row of each task or issue) is split into hash
+  buckets, and a batch reads and rewrites only the buckets of its own items;
+* the metric is kept as a small count table keyed by (project, snapshot,
+  status, ...): each changed item takes back its old row's contribution and
+  adds its new one;
+* small lookups (newest snapshot per project, status and attribute names)
+  are rewritten whole.
+
+The result after the last batch equals the batch job over everything seen,
+whatever the order and batching of the rows. Late rows of an older snapshot
+never replace a newer row: "latest" is a max over (snapshot, fetch time,
+change text).
 """
 
 from __future__ import annotations
@@ -47,9 +55,13 @@ def stream_source(spark: SparkSession, source_dir: str, name: str, max_files: in
     return reader.parquet(path)
 
 
+# Layout version of the stream state; a new layout starts new streams rather than misreading old state.
+STATE_FORMAT = 2
+
+
 def stream_dir(spark: SparkSession, source_dir: str, job: str) -> str:
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/sprintlake/streams/{job}-{tag}"
+    return f"{shared_dir(spark)}/sprintlake/streams/f{STATE_FORMAT}/{job}-{tag}"
 
 
 def events(sources: dict[str, DataFrame], columns: dict[str, str]) -> DataFrame:
@@ -98,24 +110,50 @@ def run_stream(spark: SparkSession, stream: DataFrame, root: str,
     return state
 
 
-def merge(state: VersionedState, part: str, prev: int | None, delta: DataFrame, reduce) -> DataFrame:
-    """State ``part`` of the previous version plus this batch's delta, reduced per key."""
-    return reduce(state.read(part, prev, delta.schema).unionByName(delta))
+def merge_small(state: VersionedState, part: str, prev: int | None, version: int, delta: DataFrame,
+                reduce) -> DataFrame:
+    """A small state part: previous version plus this batch's delta, reduced per key, written whole."""
+    return state.write(reduce(state.read(part, prev, delta.schema).unionByName(delta)), part, version)
 
 
-def write_parts(state: VersionedState, version: int, parts: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write state parts of ``version`` and read them back (cutting the lineage per batch)."""
-    out = {}
-    for name, df in parts.items():
-        state.write(df, name, version)
-        out[name] = state.read(name, version, df.schema)
-    return out
+def fold_items(state: VersionedState, part: str, prev: int | None, version: int, rows: DataFrame,
+               values: list[str], sums: list[str], contribution, counts_part: str) -> DataFrame:
+    """Fold a batch of item rows into bucketed per-item state and incremental counts.
 
-
-def _current(items: DataFrame, projects: DataFrame) -> DataFrame:
+    ``rows`` holds ``id``, the order columns, ``values`` and ``sums``. Only the
+    hash buckets of the ids in the batch are read and rewritten. For every
+    item the batch changed, its old state row (if any) takes back its
+    contribution (-1) and its new row adds one (+1) to the count table, keyed
+    by the columns ``contribution`` selects; so the counts always equal the
+    contributions of all items' newest rows. Returns the count table of
+    ``version``: ``(keys..., n)``.
+    """
+    delta = fold_latest(rows, values, sums)
+    schema = delta.schema
+    delta = delta.withColumn("_bucket", state.bucket_of("id"))
+    # The bucket ids of one batch: at most ``state.buckets`` values.
+    touched = [r._bucket for r in delta.select("_bucket").distinct().collect()]
+    before_map = state.bucket_map(part, prev)
+    before = state.read_buckets(part, before_map, touched, schema)
+    merged = fold_latest(before.unionByName(delta.drop("_bucket")), values, sums)
+    after_map = state.write_buckets(merged.withColumn("_bucket", state.bucket_of("id")), part, version,
+                                    before_map, touched)
+    after = state.read_buckets(part, after_map, touched, schema)
+    changed = delta.select("id").distinct()
+    old = contribution(before.join(changed, "id", "left_semi")).withColumn("n", F.lit(-1).cast("long"))
+    new = contribution(after.join(changed, "id", "left_semi")).withColumn("n", F.lit(1).cast("long"))
+    keys = [c for c in new.columns if c != "n"]
+    adjust = new.unionByName(old).groupBy(*keys).agg(F.sum("n").alias("n"))
+    counts = (state.read(counts_part, prev, adjust.schema).unionByName(adjust)
+              .groupBy(*keys).agg(F.sum("n").cast("long").alias("n")).where(F.col("n") != 0))
+    return state.write(counts, counts_part, version)
+
+
+def _current_counts(counts: DataFrame, projects: DataFrame) -> DataFrame:
+    """Count rows of items whose newest row is in their project's newest snapshot."""
     cond = (F.col("project") == F.col("_p")) & (F.col("snapshot_id") == F.col("_s"))
     last = projects.select(F.col("project").alias("_p"), F.col("last_snapshot_id").alias("_s"))
-    return items.join(last, cond, "left_semi").where(F.col("created_at").isNotNull())
+    return counts.join(last, cond, "left_semi")
 
 
 # ---------------------------------------------------------------- task metrics
@@ -137,7 +175,18 @@ def _task_stream(spark: SparkSession, source_dir: str, max_files: int | None) ->
     return events({"task": tasks, "project": projects}, {**TASK_EVENT_COLUMNS, "_tie": tie_type})
 
 
-def _fold_tasks(result) -> Callable:
+def _task_contribution(kind: str):
+    def status(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("created_at").isNotNull()).select("project", "snapshot_id", "status")
+
+    def rework(rows: DataFrame) -> DataFrame:
+        reworked = F.col("created_at").isNotNull() & F.col("finished_date").isNull() & (F.col("finished_rows") > 0)
+        return rows.where(reworked).select("project", "snapshot_id")
+
+    return {"status": status, "rework": rework}[kind]
+
+
+def _fold_tasks(kind: str, result) -> Callable:
     def fold(batch: DataFrame, prev: int | None, version: int, state: VersionedState) -> None:
         batch = batch.persist()
         tasks = (batch.where(F.col("kind") == "task")
@@ -148,32 +197,32 @@ def _fold_tasks(result) -> Callable:
         names = (batch.where((F.col("kind") == "task") & F.col("status_name").isNotNull())
                  .groupBy("project", "status")
                  .agg(F.max(F.struct("snapshot_id", "fetched_at", "status_name")).alias("named")))
-        parts = write_parts(state, version, {
-            "tasks": merge(state, "tasks", prev, tasks,
-                           lambda d: fold_latest(d, ["project", "status", "created_at", "finished_date"],
-                                                 ["finished_rows"])),
-            "projects": merge(state, "projects", prev, projects,
-                              lambda d: fold_max(d, ["project"], "last_snapshot_id")),
-            "status_names": merge(state, "status_names", prev, names,
-                                  lambda d: fold_max(d, ["project", "status"], "named")),
-        })
+        counts = fold_items(state, "tasks", prev, version, tasks,
+                            ["project", "status", "created_at", "finished_date"], ["finished_rows"],
+                            _task_contribution(kind), f"{kind}_counts")
+        parts = {
+            "counts": counts,
+            "projects": merge_small(state, "projects", prev, version, projects,
+                                    lambda d: fold_max(d, ["project"], "last_snapshot_id")),
+            "status_names": merge_small(state, "status_names", prev, version, names,
+                                        lambda d: fold_max(d, ["project", "status"], "named")),
+        }
         batch.unpersist()
         state.write(result(parts), "result", version)
     return fold
 
 
 def _status_result(parts: dict[str, DataFrame]) -> DataFrame:
-    cur = _current(parts["tasks"], parts["projects"])
+    cur = _current_counts(parts["counts"], parts["projects"])
     named = parts["status_names"].select("project", "status", F.col("named.status_name").alias("status_name"))
     return (cur.join(named, ["project", "status"], "left").groupBy("project", "status_name")
-            .agg(F.count(F.lit(1)).alias("task_count"))
+            .agg(F.sum("n").cast("long").alias("task_count"))
             .select(id_text("project").alias("project_original_id"), "status_name", "task_count"))
 
 
 def _rework_result(parts: dict[str, DataFrame]) -> DataFrame:
-    cur = _current(parts["tasks"], parts["projects"])
-    counts = (cur.groupBy("project")
-              .agg(F.count_if(F.col("finished_date").isNull() & (F.col("finished_rows") > 0)).alias("total")))
+    cur = _current_counts(parts["counts"], parts["projects"])
+    counts = cur.groupBy("project").agg(F.sum("n").alias("total"))
     return (parts["projects"].select("project").join(counts, "project", "left")
             .select(id_text("project").alias("project_original_id"),
                     F.coalesce("total", F.lit(0)).cast("long").alias("total")))
@@ -193,7 +242,7 @@ def stream_status_counts_per_project(spark: SparkSession, source_dir: str,
     apply_job_conf(spark)
     root = stream_dir(spark, source_dir, "status_counts_per_project")
     state = run_stream(spark, _task_stream(spark, source_dir, max_files_per_batch), root,
-                       _fold_tasks(_status_result))
+                       _fold_tasks("status", _status_result))
     return _latest_result(spark, state)
 
 
@@ -203,7 +252,7 @@ def stream_reworks_per_project(spark: SparkSession, source_dir: str,
     apply_job_conf(spark)
     root = stream_dir(spark, source_dir, "reworks_per_project")
     state = run_stream(spark, _task_stream(spark, source_dir, max_files_per_batch), root,
-                       _fold_tasks(_rework_result))
+                       _fold_tasks("rework", _rework_result))
     return _latest_result(spark, state)
 
 
@@ -236,19 +285,26 @@ def _fold_issues(batch: DataFrame, prev: int | None, version: int, state: Versio
              .agg(F.max(F.struct("fetched_at", "name")).alias("named")))
     projects = (batch.where(F.col("kind") == "project")
                 .groupBy("project").agg(F.max("snapshot_id").alias("last_snapshot_id")))
-    parts = write_parts(state, version, {
-        "issues": merge(state, "issues", prev, issues,
-                        lambda d: fold_latest(d, ["project", "type", "severity", "priority", "created_at"])),
-        "attributes": merge(state, "attributes", prev, attrs,
-                            lambda d: fold_max(d, ["attr_kind", "project", "id", "snapshot_id"], "named")),
-        "projects": merge(state, "projects", prev, projects, lambda d: fold_max(d, ["project"], "last_snapshot_id")),
-    })
+
+    def contribution(rows: DataFrame) -> DataFrame:
+        return (rows.where(F.col("created_at").isNotNull())
+                .select("project", "snapshot_id", "type", "severity", "priority"))
+
+    parts = {
+        "counts": fold_items(state, "issues", prev, version, issues,
+                             ["project", "type", "severity", "priority", "created_at"], [], contribution,
+                             "issue_counts"),
+        "attributes": merge_small(state, "attributes", prev, version, attrs,
+                                  lambda d: fold_max(d, ["attr_kind", "project", "id", "snapshot_id"], "named")),
+        "projects": merge_small(state, "projects", prev, version, projects,
+                                lambda d: fold_max(d, ["project"], "last_snapshot_id")),
+    }
     batch.unpersist()
     state.write(_issue_type_result(parts), "result", version)
 
 
 def _issue_type_result(parts: dict[str, DataFrame]) -> DataFrame:
-    cur = _current(parts["issues"], parts["projects"])
+    cur = _current_counts(parts["counts"], parts["projects"])
     last = parts["projects"].select(F.col("project").alias("_p"), F.col("last_snapshot_id").alias("_s"))
     names = (parts["attributes"]
              .join(last, (F.col("project") == F.col("_p")) & (F.col("snapshot_id") == F.col("_s")), "left_semi")
@@ -259,7 +315,7 @@ def _issue_type_result(parts: dict[str, DataFrame]) -> DataFrame:
             F.col("name").alias(f"{kind}_name"))
         cur = cur.join(lookup, (F.col("project") == F.col(f"_{kind}_p")) & (F.col(kind) == F.col(f"_{kind}_a")),
                        "inner")
-    return (cur.groupBy("project", "type_name").agg(F.count(F.lit(1)).alias("issue_count"))
+    return (cur.groupBy("project", "type_name").agg(F.sum("n").cast("long").alias("issue_count"))
             .select(id_text("project").alias("project_original_id"), "type_name", "issue_count"))
 
 

@@ -1,24 +1,30 @@
 """Versioned, exactly-once state for ``foreachBatch`` jobs.
 
-Each micro-batch ``N`` reduces its rows to per-key *deltas*, merges them with
-state version ``N-1`` and writes state version ``N`` and the job's result
-version ``N`` (each a whole overwrite of folders named by ``N``), then writes
-a commit marker for ``N``. A batch replayed after a stop recomputes the same
-version from the same inputs and overwrites it, so nothing is counted twice;
-readers only trust committed versions. State holds one row per key (task,
-project, ...), never the raw rows.
+Each micro-batch ``N`` writes state version ``N`` and then a commit marker for
+``N``. A batch replayed after a stop recomputes version ``N`` from the last
+committed version before it and overwrites it, so nothing is counted twice;
+readers only trust committed versions.
+
+Two kinds of state parts:
+
+* *small* parts (per project, per status, counts) are rewritten whole;
+* *bucketed* parts (one row per task or issue) are split into hash buckets
+  of the key; a batch rewrites only the buckets its rows touch, and a small
+  map per version records which version holds each bucket's newest rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 class VersionedState:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -38,21 +44,53 @@ class VersionedState:
         earlier = [v for v in self.committed() if v < batch_id]
         return earlier[-1] if earlier else None
 
+    def latest(self) -> int | None:
+        done = self.committed()
+        return done[-1] if done else None
+
     def path(self, part: str, version: int) -> str:
         return f"{self.root}/{part}/v={version}"
 
+    def commit(self, version: int) -> None:
+        self.spark.createDataFrame([(version,)], "batch_id LONG").write.mode("overwrite").parquet(
+            self.path("commits", version))
+
+    # ---- small parts
+
     def read(self, part: str, version: int | None, schema: T.StructType) -> DataFrame:
         if version is None:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(part, version))
 
-    def write(self, df: DataFrame, part: str, version: int) -> None:
+    def write(self, df: DataFrame, part: str, version: int) -> DataFrame:
+        """Write a small part of ``version`` and read it back (cutting the lineage)."""
         df.write.mode("overwrite").parquet(self.path(part, version))
+        return self.read(part, version, df.schema)
 
-    def commit(self, version: int) -> None:
-        self.spark.createDataFrame([(version,)], "batch_id LONG").write.mode("overwrite").parquet(
-            self.path("commits", version))
+    # ---- bucketed parts
 
-    def latest(self) -> int | None:
-        done = self.committed()
-        return done[-1] if done else None
+    def bucket_of(self, key: str):
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def bucket_map(self, part: str, version: int | None) -> dict[int, int]:
+        """Bucket -> version holding its newest rows; at most ``buckets`` entries."""
+        if version is None:
+            return {}
+        rows = self.spark.read.parquet(f"{self.path(part, version)}/_map").collect()
+        return {r.bucket: r.version for r in rows}
+
+    def read_buckets(self, part: str, mapping: dict[int, int], buckets, schema: T.StructType) -> DataFrame:
+        paths = [f"{self.path(part, mapping[b])}/bucket={b}" for b in sorted(buckets) if b in mapping]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def write_buckets(self, df: DataFrame, part: str, version: int, previous: dict[int, int],
+                      touched) -> dict[int, int]:
+        """Write the touched buckets of ``version`` and its bucket map; return the new map."""
+        (df.withColumn("bucket", F.col("_bucket")).drop("_bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(self.path(part, version)))
+        mapping = {**previous, **{int(b): version for b in touched}}
+        self.spark.createDataFrame(sorted(mapping.items()), "bucket INT, version LONG").coalesce(1).write.mode(
+            "overwrite").parquet(f"{self.path(part, version)}/_map")
+        return mapping
