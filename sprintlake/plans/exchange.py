@@ -19,12 +19,10 @@ def fetch_tracker_payloads(spark: SparkSession, projects: DataFrame, transport,
     member of); ``transport`` holds the caller's token. Returns
     ``(table_name, rows)`` of the landed snapshot.
     """
-    # The fetched pages are written once per landed table; parsing reads them
-    # again, so they are fetched into a stored frame first rather than refetched.
-    pages = fetch_pages(endpoint_requests(spark, projects), transport, partitions)
+    # Fetched pages are stored once (per round) and parsed from storage, so
+    # landing several tables never fetches a page twice.
     staged = f"{landing_dir.rstrip('/')}/_pages/snapshot_id={snapshot_id}"
-    pages.write.mode("overwrite").parquet(staged)
-    pages = spark.read.schema(pages.schema).parquet(staged)
+    pages = fetch_pages(endpoint_requests(spark, projects), transport, staged, partitions)
     written = land_snapshot(pages, landing_dir, snapshot_id, fetched_at)
     counts = None
     for table in written:

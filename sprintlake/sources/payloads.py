@@ -1,9 +1,12 @@
 """Tracker REST payloads: distributed fetching, JSON parsing and landing per snapshot.
 
 Fetching is a Spark job, not a driver loop: a request frame (one row per
-entity kind and project) is spread over executors and each task fetches its
-requests page by page through a *transport*, a picklable callable the caller
-provides (an HTTP client holding a token, or a recording for tests). Failed
+entity kind and project) is spread over executors, which fetch the first page
+of each request through a *transport*, a picklable callable the caller
+provides (an HTTP client holding a token, or a recording for tests). The first
+page tells how many pages there are; the remaining pages become requests of
+their own and are spread over tasks again, so a project with far more items
+than others is fetched by many tasks, not one. Failed
 requests raise, so Spark retries the task elsewhere and a lost executor only
 repeats its own requests. Bodies are parsed with the declared schemas, and the
 rows land in ``<landing>/<table>.parquet`` partitioned by ``snapshot_id`` with
@@ -45,8 +48,10 @@ PAGE_SCHEMA = "entity STRING, project BIGINT, page INT, body STRING"
 class HttpTransport:
     """Fetch one page of an endpoint over HTTP(S) with a bearer token.
 
-    ``__call__(entity, project, page)`` returns ``(body, has_next)``; a status
-    other than 200 raises. Pages follow the ``x-pagination-next`` header.
+    ``__call__(entity, project, page)`` (pages count from 0) returns
+    ``(body, pages)``, the page count taken from the ``x-pagination-count``
+    (items) and ``x-paginated-by`` (page size) headers; an unpaginated
+    endpoint has one page. A status other than 200 raises.
     """
 
     def __init__(self, base_url: str, token: str, page_size: int = 100, timeout: float = 60.0):
@@ -62,7 +67,7 @@ class HttpTransport:
             query[param] = project
         return f"{self.base_url}{path.format(project=project)}?{urllib.parse.urlencode(query)}"
 
-    def __call__(self, entity: str, project: int, page: int) -> tuple[str, bool]:
+    def __call__(self, entity: str, project: int, page: int) -> tuple[str, int]:
         req = urllib.request.Request(self.url(entity, project, page),
                                      headers={"Authorization": f"Bearer {self.token}",
                                               "Content-Type": "application/json"})
@@ -70,7 +75,9 @@ class HttpTransport:
             if resp.status != 200:
                 raise RuntimeError(f"{entity} of project {project}: HTTP {resp.status}")
             body = resp.read().decode("utf-8")
-            return body, bool(resp.headers.get("x-pagination-next"))
+            items = int(resp.headers.get("x-pagination-count") or 0)
+            size = int(resp.headers.get("x-paginated-by") or self.page_size)
+            return body, max(1, -(-items // size))
 
 
 def endpoint_requests(spark: SparkSession, projects: DataFrame, entities=tuple(ENDPOINTS)) -> DataFrame:
@@ -83,23 +90,39 @@ def endpoint_requests(spark: SparkSession, projects: DataFrame, entities=tuple(E
         F.explode(kinds).alias("entity"), "project")
 
 
-def fetch_pages(requests: DataFrame, transport, partitions: int | None = None) -> DataFrame:
-    """Fetch every page of every request on the executors: ``(entity, project, page, body)``."""
-    if partitions:
-        requests = requests.repartition(partitions)
-
+def _fetcher(transport):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for entity, project in zip(batch["entity"], batch["project"]):
-                page, more = 0, True
-                while more:
-                    body, more = transport(entity, int(project), page)
-                    rows.append((entity, int(project), page, body))
-                    page += 1
-            yield pd.DataFrame(rows, columns=["entity", "project", "page", "body"])
-
-    return requests.select("entity", "project").mapInPandas(fetch, PAGE_SCHEMA)
+            for entity, project, page in zip(batch["entity"], batch["project"], batch["page"]):
+                body, pages = transport(entity, int(project), int(page))
+                rows.append((entity, int(project), int(page), body, int(pages)))
+            yield pd.DataFrame(rows, columns=["entity", "project", "page", "body", "pages"])
+    return fetch
+
+
+def fetch_pages(requests: DataFrame, transport, stage_dir: str, partitions: int | None = None) -> DataFrame:
+    """Fetch every page of every request on the executors: ``(entity, project, page, body)``.
+
+    Two rounds: the first pages (which give the page counts), then all other
+    pages as separate requests, repartitioned so they spread over tasks. Each
+    round is written under ``stage_dir`` and read back, so no page is fetched
+    twice and a retried task only repeats its own requests.
+    """
+    schema = PAGE_SCHEMA + ", pages INT"
+    spark = requests.sparkSession
+    first = requests.select("entity", "project", F.lit(0).alias("page"))
+    if partitions:
+        first = first.repartition(partitions)
+    first.mapInPandas(_fetcher(transport), schema).write.mode("overwrite").parquet(f"{stage_dir}/round=0")
+    first_pages = spark.read.schema(schema).parquet(f"{stage_dir}/round=0")
+    rest = (first_pages.where(F.col("pages") > 1)
+            .select("entity", "project", F.explode(F.sequence(F.lit(1), F.col("pages") - 1)).alias("page")))
+    if partitions:
+        rest = rest.repartition(partitions)
+    rest.mapInPandas(_fetcher(transport), schema).write.mode("overwrite").parquet(f"{stage_dir}/round=1")
+    rest_pages = spark.read.schema(schema).parquet(f"{stage_dir}/round=1")
+    return first_pages.unionByName(rest_pages).drop("pages")
 
 
 def _payload_schema(table: str) -> T.StructType:
