@@ -206,8 +206,14 @@ STORED_TABLES = [*DIMENSIONS, "fact_tasks", "fact_issues", "task_tag", "user_rol
 
 
 def load_warehouse(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Load every landed snapshot into the warehouse; return row counts per stored table and load."""
-    result = run_load(spark, source_dir, warehouse or warehouse_dir(spark, source_dir, "load_warehouse"))
+    """Load every landed snapshot into the warehouse; return row counts per stored table and load.
+
+    Every snapshot is (re)loaded, replacing its partitions, so late rows that
+    landed after an earlier run are taken in; use ``resume_load_after_stop``
+    to load only the snapshots the manifest lacks.
+    """
+    result = run_load(spark, source_dir, warehouse or warehouse_dir(spark, source_dir, "load_warehouse"),
+                      reload=True)
     return table_counts(spark, result["warehouse"], STORED_TABLES)
 
 

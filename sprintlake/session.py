@@ -35,9 +35,29 @@ def build_session(app_name: str = "sprintlake", master: str | None = None,
 
 
 def apply_job_conf(spark: SparkSession) -> None:
-    """Set the runtime SQL settings the jobs need on an existing session."""
-    for key in ("spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode"):
-        spark.conf.set(key, DEFAULT_CONF[key])
+    """Pin the session time zone to UTC: snapshot dates are UTC days of fetch times.
+
+    Partition overwrite behaviour is set per write, not on the session.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def recommended_conf(input_bytes: int, shuffle_fraction: float = 0.1,
+                     partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of landed tables.
+
+    Jobs shuffle only the columns they use, roughly ``shuffle_fraction`` of
+    the input; shuffle partitions are sized so each holds about
+    ``partition_bytes`` (adaptive execution coalesces smaller ones and splits
+    skewed ones), and scans split files at the same size.
+    """
+    shuffle_partitions = max(200, int(input_bytes * shuffle_fraction // partition_bytes))
+    return {
+        **DEFAULT_CONF,
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+    }
 
 
 def shared_dir(spark: SparkSession) -> str:
