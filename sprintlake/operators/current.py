@@ -69,6 +69,16 @@ ISSUE_WIDE_TIE_BREAK = ("subject",)
 _WIDE_SOURCES = {"tag_names": "tags", "subject": "subject"}
 
 
+# Fields computed from raw text after the newest row is picked: name -> (raw column, parser).
+DERIVED_FIELDS = {
+    "created_at": ("created_date", tracker_date),
+    "finished_at": ("finished_date", tracker_date),
+    "due_at": ("due_date", tracker_date),
+    "completed_at": ("modified_date", tracker_date),
+    "tag_names": ("tags", tag_names),
+}
+
+
 def tie_break(narrow: Sequence[str], wide: Sequence[str], wanted: Sequence[str] = ()) -> list[str]:
     """The tie-break columns for a job reading ``wanted`` fields."""
     needed = {_WIDE_SOURCES[f] for f in wanted if f in _WIDE_SOURCES}
@@ -95,10 +105,17 @@ def _current(rows: DataFrame, projects: DataFrame, fields: dict[str, Column], ti
              wanted: Sequence[str], extra_aggs: Sequence[Column] = (),
              extra_inputs: dict[str, Column] | None = None) -> DataFrame:
     names = list(dict.fromkeys(["project", "created_at", *wanted]))
+    # Fields parsed from text (dates, tag names) are computed after the pick,
+    # on one row per item instead of every raw row; the raw text is carried.
+    derived = {n: DERIVED_FIELDS[n] for n in names if n in DERIVED_FIELDS}
+    carried = [n for n in names if n not in derived]
+    raw = sorted({src for src, _ in derived.values()} - set(ITEM_ORDER) - set(carried))
     staged = rows.select("id", *ITEM_ORDER, F.struct(*tie_break(*tie_columns, names)).alias("_tie"),
-                         *[fields[n].alias(n) for n in names],
+                         *[fields[n].alias(n) for n in carried], *raw,
                          *[c.alias(n) for n, c in (extra_inputs or {}).items()])
-    latest = latest_per_key(staged, ["id"], (*ITEM_ORDER, "_tie"), names, extra_aggs).drop("_tie")
+    latest = latest_per_key(staged, ["id"], (*ITEM_ORDER, "_tie"), [*carried, *raw], extra_aggs).drop("_tie")
+    latest = latest.select(*[c for c in latest.columns if c not in raw],
+                           *[parse(src).alias(n) for n, (src, parse) in derived.items()])
     return in_project_last_snapshot(latest, projects).where(F.col("created_at").isNotNull())
 
 
