@@ -20,15 +20,17 @@ JOB_PACKAGES = ("sprintlake.plans", "sprintlake.streaming")
 
 
 def jobs() -> dict:
-    """Every public function taking ``(spark, source_dir, ...)`` in the job packages."""
+    """Every public function of ``(spark, source_dir)`` (other parameters defaulted) in the job packages."""
     found = {}
     for package in JOB_PACKAGES:
         pkg = importlib.import_module(package)
         for info in pkgutil.iter_modules(pkg.__path__):
             mod = importlib.import_module(f"{package}.{info.name}")
             for name, fn in inspect.getmembers(mod, inspect.isfunction):
-                params = list(inspect.signature(fn).parameters)
-                if fn.__module__ == mod.__name__ and not name.startswith("_") and params[:2] == ["spark", "source_dir"]:
+                params = list(inspect.signature(fn).parameters.values())
+                runnable = ([p.name for p in params[:2]] == ["spark", "source_dir"]
+                            and all(p.default is not inspect.Parameter.empty for p in params[2:]))
+                if fn.__module__ == mod.__name__ and not name.startswith("_") and runnable:
                     found[name] = fn
     return found
 

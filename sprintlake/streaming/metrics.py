@@ -228,8 +228,17 @@ def _rework_result(parts: dict[str, DataFrame]) -> DataFrame:
                     F.coalesce("total", F.lit(0)).cast("long").alias("total")))
 
 
-def _latest_result(spark: SparkSession, state: VersionedState) -> DataFrame:
-    return spark.read.parquet(state.path("result", state.latest()))
+def _latest_result(spark: SparkSession, state: VersionedState, schema: str) -> DataFrame:
+    """The result of the last committed batch; empty while no batch has run."""
+    latest = state.latest()
+    if latest is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(state.path("result", latest))
+
+
+STATUS_RESULT = "project_original_id STRING, status_name STRING, task_count BIGINT"
+REWORK_RESULT = "project_original_id STRING, total BIGINT"
+ISSUE_TYPE_RESULT = "project_original_id STRING, type_name STRING, issue_count BIGINT"
 
 
 def stream_status_counts_per_project(spark: SparkSession, source_dir: str,
@@ -243,7 +252,7 @@ def stream_status_counts_per_project(spark: SparkSession, source_dir: str,
     root = stream_dir(spark, source_dir, "status_counts_per_project")
     state = run_stream(spark, _task_stream(spark, source_dir, max_files_per_batch), root,
                        _fold_tasks("status", _status_result))
-    return _latest_result(spark, state)
+    return _latest_result(spark, state, STATUS_RESULT)
 
 
 def stream_reworks_per_project(spark: SparkSession, source_dir: str,
@@ -253,7 +262,7 @@ def stream_reworks_per_project(spark: SparkSession, source_dir: str,
     root = stream_dir(spark, source_dir, "reworks_per_project")
     state = run_stream(spark, _task_stream(spark, source_dir, max_files_per_batch), root,
                        _fold_tasks("rework", _rework_result))
-    return _latest_result(spark, state)
+    return _latest_result(spark, state, REWORK_RESULT)
 
 
 # ---------------------------------------------------------------- issue metrics
@@ -325,7 +334,7 @@ def stream_issue_counts_by_type(spark: SparkSession, source_dir: str,
     apply_job_conf(spark)
     root = stream_dir(spark, source_dir, "issue_counts_by_type")
     state = run_stream(spark, _issue_stream(spark, source_dir, max_files_per_batch), root, _fold_issues)
-    return _latest_result(spark, state)
+    return _latest_result(spark, state, ISSUE_TYPE_RESULT)
 
 
 # Reference SQL: after every row has arrived a stream equals its batch job.
