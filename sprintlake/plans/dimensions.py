@@ -109,7 +109,10 @@ def story_versions(stories: DataFrame, epics: DataFrame, projects: DataFrame) ->
                          F.col("snapshot_id").alias("_epic_snapshot")).distinct()
     cond = ((F.col("epic") == F.col("_epic")) & (F.col("project") == F.col("_epic_project"))
             & (F.col("snapshot_id") == F.col("_epic_snapshot")))
-    linked = stories.join(known, cond, "left")
+    # Repeats and late copies collapse before the epic lookup joins them.
+    grouped = (stories.groupBy("project", "id", "snapshot_id", "subject", "is_closed", "epic")
+               .agg(F.min("fetched_at").alias("fetched_at")))
+    linked = grouped.join(known, cond, "left")
     rows = linked.select(
         id_text("project").alias("project_original_id"), id_text("id").alias("original_id"), "snapshot_id",
         "fetched_at", F.col("subject").alias("story_name"), F.col("is_closed").alias("is_finished"),
