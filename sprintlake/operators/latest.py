@@ -18,8 +18,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """One row per key: the ``values`` of the row with the highest ``order``.
 
     This is a grouped ``max`` over a struct whose leading fields are the order
-    columns, so Spark combines rows map-side before the shuffle and never
-    sorts a whole key group. Ties on the order columns are broken by the
+    columns: Spark combines a key's rows map-side (partial aggregation) before
+    the shuffle, so repeats and late copies shrink early, and a key's rows are
+    never gathered in one place. Ties on the order columns are broken by the
     values themselves, which makes the choice deterministic. ``extra_aggs``
     are further aggregates over all rows of the key, computed in the same pass.
     """
