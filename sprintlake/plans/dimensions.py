@@ -155,8 +155,7 @@ def projects_history(spark: SparkSession, source_dir: str, warehouse: str | None
     store = WarehouseStore(spark, warehouse or warehouse_dir(spark, source_dir, "projects_history"))
     versions = project_versions(t.projects)
     store.write_loads(versions.withColumn("load_id", F.col("snapshot_id").cast("int")), "projects")
-    schema = T.StructType([*versions.schema.fields, T.StructField("load_id", T.IntegerType())])
-    stored = store.read("projects", schema).drop("load_id")
+    stored = store.read_run("projects", versions.schema)
     out = _history(stored, ["original_id"], PROJECT_ATTRS, t.projects)
     return out.select("project_id", _tool().alias("tool_id"), "original_id", *PROJECT_ATTRS, *HISTORY_COLUMNS)
 

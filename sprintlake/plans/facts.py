@@ -189,7 +189,7 @@ def write_task_facts(store: WarehouseStore, t) -> DataFrame:
     stored = facts.drop("snapshot_id")
     store.write_loads(stored, "fact_tasks")
     store.write_loads(quarantined.withColumn("load_id", F.col("snapshot_id").cast("int")), "quarantine_tasks")
-    return store.read("fact_tasks", stored.schema)
+    return store.read_run("fact_tasks", stored.schema)
 
 
 def _store(spark, source_dir, warehouse, job):
@@ -212,7 +212,7 @@ def fact_issues(spark: SparkSession, source_dir: str, warehouse: str | None = No
     stored = facts.drop("snapshot_id")
     store.write_loads(stored, "fact_issues")
     store.write_loads(quarantined.withColumn("load_id", F.col("snapshot_id").cast("int")), "quarantine_issues")
-    return store.read("fact_issues", stored.schema).select(*FACT_ISSUE_COLUMNS)
+    return store.read_run("fact_issues", stored.schema).select(*FACT_ISSUE_COLUMNS)
 
 
 def task_tag_bridge(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -222,7 +222,7 @@ def task_tag_bridge(spark: SparkSession, source_dir: str, warehouse: str | None
     stored = write_task_facts(store, t)
     bridge = task_tag_rows(stored, t)
     store.write_loads(bridge, "task_tag")
-    return store.read("task_tag", bridge.schema).select(*bridge.columns)
+    return store.read_run("task_tag", bridge.schema)
 
 
 def user_role_bridge(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -231,7 +231,7 @@ def user_role_bridge(spark: SparkSession, source_dir: str, warehouse: str | None
     store = _store(spark, source_dir, warehouse, "user_role_bridge")
     bridge = user_role_rows(t)
     store.write_loads(bridge, "user_role")
-    return store.read("user_role", bridge.schema).select(*bridge.columns)
+    return store.read_run("user_role", bridge.schema)
 
 
 # ---------------------------------------------------------------- DuckDB reference SQL

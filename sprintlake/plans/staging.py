@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sprintlake.functions.dates import tracker_date
 from sprintlake.functions.ids import id_text
@@ -46,7 +47,7 @@ def _write(spark, source_dir, warehouse, staged: DataFrame, name: str, raw: Data
         store.write_loads(side_df, f"staged_{side_name}", partition="snapshot_id")
     store.write_loads(ingest_counts(raw, distinct, quarantined, name), f"ingest_report_{name}",
                       partition="snapshot_id")
-    return store.read(f"staged_{name}", staged.schema).select(*staged.columns)
+    return store.read_run(f"staged_{name}", staged.schema, partition=T.StructField("snapshot_id", T.LongType()))
 
 
 def ingest_task_snapshots(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -37,6 +37,7 @@ from sprintlake.sources.warehouse import WarehouseStore
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("load_date", T.DateType()), T.StructField("tool_id", T.IntegerType()),
     T.StructField("project_original_id", T.StringType()), T.StructField("load_id", T.IntegerType()),
+    T.StructField("run_id", T.StringType()),
 ])
 
 # Dimension tables: name -> (version builder, business key, attributes).
@@ -153,7 +154,8 @@ def run_load(spark: SparkSession, source_dir: str, warehouse: str | None = None,
         for future in [pool.submit(w) for w in writers]:
             future.result()
     # Commit: the manifest rows of these loads are written last.
-    manifest = load_manifest_rows(t.projects, TRACKER_TOOL_ID).select(*[f.name for f in MANIFEST_SCHEMA.fields])
+    manifest = load_manifest_rows(t.projects, TRACKER_TOOL_ID).select(
+        *[f.name for f in MANIFEST_SCHEMA.fields if f.name != "run_id"])
     store.write_loads(manifest, "load_manifest")
     return {"warehouse": store.root, "loaded": sorted(int(s) for s in pending)}
 
@@ -168,31 +170,37 @@ def read_manifest(spark: SparkSession, warehouse: str) -> DataFrame:
             .select("load_id", "load_date", "tool_id", "project_original_id").distinct())
 
 
+def committed_runs(spark: SparkSession, warehouse: str) -> DataFrame:
+    """``(load_id, run_id)``: the run that committed each finished load (one row per load)."""
+    store = WarehouseStore(spark, warehouse)
+    if not store.exists("load_manifest"):
+        return spark.createDataFrame([], "load_id INT, run_id STRING")
+    return store.read("load_manifest", MANIFEST_SCHEMA).select("load_id", "run_id").distinct()
+
+
 def read_dimension(spark: SparkSession, warehouse: str, name: str, schema: T.StructType,
                    changed_only: bool = False) -> DataFrame:
     """A stored dimension with its history columns, over finished loads only."""
     _, keys, attrs = DIMENSIONS[name]
     store = WarehouseStore(spark, warehouse)
     manifest = read_manifest(spark, warehouse)
-    finished = manifest.select("load_id").distinct()
-    with_load = T.StructType([*schema.fields, T.StructField("load_id", T.IntegerType())])
-    versions = store.read(name, with_load).join(F.broadcast(finished), "load_id", "left_semi").drop("load_id")
+    versions = store.read_committed(name, schema, committed_runs(spark, warehouse)).drop("load_id")
     dates = manifest.select(F.col("load_id").cast("long").alias("snapshot_id"),
                             F.col("load_date").alias("snapshot_date")).distinct()
     return with_history(versions, keys, attrs, dates, changed_only)
 
 
 def table_counts(spark: SparkSession, warehouse: str, tables) -> DataFrame:
-    """``(table_name, load_id, row_count)`` of stored tables, finished loads only."""
+    """``(table_name, load_id, row_count)`` of stored tables: committed rows of finished loads only."""
     store = WarehouseStore(spark, warehouse)
-    finished = read_manifest(spark, warehouse).select("load_id").distinct()
+    committed = committed_runs(spark, warehouse)
     parts = []
     for name in tables:
         if not store.exists(name):
             continue
         # Only the partition column is read; an empty table (no data files) reads as no rows.
-        stored = (spark.read.schema("load_id INT").parquet(store.path(name))
-                  .join(F.broadcast(finished), "load_id", "left_semi"))
+        stored = (spark.read.schema("load_id INT, run_id STRING").parquet(store.path(name))
+                  .join(F.broadcast(committed), ["load_id", "run_id"], "left_semi"))
         parts.append(stored.groupBy("load_id").agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(name).alias("table_name"), F.col("load_id").cast("int"), "row_count"))
     out = spark.createDataFrame([], "table_name STRING, load_id INT, row_count BIGINT")

@@ -53,14 +53,20 @@ def publish(spark: SparkSession, warehouse: str, url: str, properties: dict[str,
     """Copy the stored warehouse into the database; return what was written."""
     from sprintlake.sources.warehouse import WarehouseStore
 
+    from sprintlake.plans.warehouse import committed_runs
+
     store = WarehouseStore(spark, warehouse)
-    manifest = spark.read.parquet(store.path("load_manifest")).select("load_id").distinct()
+    committed = F.broadcast(committed_runs(spark, warehouse))
+
+    def committed_rows(table: str) -> DataFrame:
+        # Only rows of the run that committed each load; the run stamp stays in the warehouse.
+        return spark.read.parquet(store.path(table)).join(committed, ["load_id", "run_id"], "left_semi").drop("run_id")
+
     for table in APPEND_TABLES:
-        rows = spark.read.parquet(store.path(table)).join(F.broadcast(manifest), "load_id", "left_semi")
+        rows = committed_rows(table)
         if published_loads:
             rows = rows.where(~F.col("load_id").isin(list(published_loads)))
         write_jdbc(rows, url, table, "append", properties)
     for table in REPLACE_TABLES:
-        rows = spark.read.parquet(store.path(table)).join(F.broadcast(manifest), "load_id", "left_semi")
-        write_jdbc(rows, url, table, "overwrite", properties)
+        write_jdbc(committed_rows(table), url, table, "overwrite", properties)
     return publication_plan(spark, warehouse, published_loads)

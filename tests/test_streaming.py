@@ -38,3 +38,29 @@ def test_streams_match_batch_results_across_batches_and_restarts(spark):
                 task_metrics.REWORKS_PER_PROJECT_SQL)
     assert_same(metrics.stream_issue_counts_by_type(spark, landing, max_files_per_batch=2), src,
                 issue_metrics.ISSUE_COUNTS_BY_TYPE_SQL)
+
+
+def test_continuous_load_equals_batch_load(spark):
+    from sprintlake.plans import warehouse
+    from sprintlake.sources.warehouse import WarehouseStore
+    from sprintlake.streaming.loads import stream_snapshot_load
+    from tests.test_warehouse import _snapshot
+
+    src = data_dir("sf0.001")
+    landing = tempfile.mkdtemp(prefix="landing-load-")
+    tables = ("tracker_projects", "tracker_tasks", "tracker_stories", "tracker_epics", "tracker_issues",
+              "issue_attributes")
+    streamed = tempfile.mkdtemp(prefix="wh-stream-")
+    for parts in ([0, 2], [1]):
+        for name in tables:
+            df = read_table(spark, src, name).withColumn("_bucket", F.abs(F.xxhash64("id", "fetched_at")) % 3)
+            for b in parts:
+                (df.where(F.col("_bucket") == b).drop("_bucket").coalesce(1).write.mode("append")
+                 .parquet(os.path.join(landing, f"{name}.parquet")))
+        # Each round of landed files is picked up by rerunning the stream on the same warehouse.
+        stream_snapshot_load(spark, landing, warehouse=streamed, max_files_per_batch=2)
+    batch = tempfile.mkdtemp(prefix="wh-batch-")
+    warehouse.run_load(spark, landing, batch)
+    names = [*warehouse.STORED_TABLES, "load_manifest"]
+    assert _snapshot(WarehouseStore(spark, streamed), spark, names) == \
+        _snapshot(WarehouseStore(spark, batch), spark, names)

@@ -11,7 +11,8 @@ from tests.oracle import assert_same, data_dir, normalize
 
 
 def _snapshot(store, spark, tables):
-    """Every stored row of each table; a table with no data files holds no rows."""
+    """The committed rows of each table, without run stamps; a table with no data files holds no rows."""
+    committed = W.committed_runs(spark, store.root)
     out = {}
     for name in tables:
         try:
@@ -19,6 +20,7 @@ def _snapshot(store, spark, tables):
         except Exception:
             out[name] = []
             continue
+        df = df.join(committed, ["load_id", "run_id"], "left_semi").drop("run_id")
         out[name] = normalize(df.select(*sorted(df.columns)).collect())
     return out
 
