@@ -31,10 +31,10 @@ def tag_names(tags) -> Column:
 
 
 def task_fields() -> dict[str, Column]:
-    """Typed task fields a metric may ask for.
+    """Plain task fields a metric may ask for, selected before the newest-row pick.
 
-    They are computed before the latest-row pick, so only the needed (and
-    narrower) columns are shuffled.
+    Only the fields a job asks for are shuffled. Fields parsed from text
+    (``DERIVED_FIELDS``: dates, tag names) are computed after the pick.
     """
     return {
         "project": F.col("project"),
@@ -43,11 +43,7 @@ def task_fields() -> dict[str, Column]:
         "assigned_to": F.col("assigned_to"),
         "user_story": F.col("user_story"),
         "story": F.col("user_story_extra_info.id"),
-        "created_at": tracker_date("created_date"),
-        "finished_at": tracker_date("finished_date"),
-        "due_at": tracker_date("due_date"),
         "finished_date": F.col("finished_date"),
-        "tag_names": tag_names("tags"),
         "subject": F.col("subject"),
         "is_blocked": F.col("is_blocked"),
     }
@@ -86,7 +82,7 @@ def tie_break(narrow: Sequence[str], wide: Sequence[str], wanted: Sequence[str]
 
 
 def issue_fields() -> dict[str, Column]:
-    """Typed issue fields a metric may ask for."""
+    """Plain issue fields a metric may ask for, selected before the newest-row pick."""
     return {
         "project": F.col("project"),
         "status": F.col("status"),
@@ -95,8 +91,6 @@ def issue_fields() -> dict[str, Column]:
         "type": F.col("type"),
         "severity": F.col("severity"),
         "priority": F.col("priority"),
-        "created_at": tracker_date("created_date"),
-        "completed_at": tracker_date("modified_date"),
         "subject": F.col("subject"),
     }
 
