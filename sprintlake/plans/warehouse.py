@@ -96,7 +96,7 @@ def finished_loads(store: WarehouseStore) -> list[int]:
 
     Collected to the driver on purpose: the list holds one id per snapshot
     (weekly loads), not per row, and collecting it first means the load never
-    reads the manifest while appending to it.
+    reads the manifest while writing it.
     """
     if not store.exists("load_manifest"):
         return []
