@@ -77,6 +77,11 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+# Layout version of the stored warehouse (2: rows carry the writing run's id); a new
+# layout starts in new folders rather than misreading tables written by an older one.
+WAREHOUSE_FORMAT = 2
+
+
 def warehouse_dir(spark: SparkSession, source_dir: str, job: str = "main") -> str:
     """Default warehouse folder of a job over the landed tables under ``source_dir``.
 
@@ -84,4 +89,4 @@ def warehouse_dir(spark: SparkSession, source_dir: str, job: str = "main") -> st
     output and jobs running side by side never write the same files.
     """
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/sprintlake/warehouse-{tag}/{job}"
+    return f"{shared_dir(spark)}/sprintlake/warehouse-f{WAREHOUSE_FORMAT}-{tag}/{job}"
