@@ -22,8 +22,15 @@ from sprintlake.session import warehouse_dir
 from sprintlake.sources.warehouse import WarehouseStore
 
 
+SNAPSHOT_FIELD = T.StructField("snapshot_id", T.LongType())
+
+
 def ingest_counts(raw: DataFrame, distinct: DataFrame, quarantined: DataFrame | None, table: str) -> DataFrame:
-    """``(table_name, snapshot_id, rows_read, repeated_rows, quarantined_rows)`` per snapshot."""
+    """``(table_name, snapshot_id, rows_read, repeated_rows, quarantined_rows)`` per snapshot.
+
+    ``distinct`` holds one row per distinct raw row (of any shape, only its
+    ``snapshot_id`` is counted).
+    """
     read = raw.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("rows_read"))
     kept = distinct.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("_distinct"))
     out = read.join(kept, "snapshot_id", "left")
@@ -37,17 +44,31 @@ def ingest_counts(raw: DataFrame, distinct: DataFrame, quarantined: DataFrame |
                       F.coalesce("quarantined_rows", F.lit(0)).cast("long").alias("quarantined_rows"))
 
 
-def _write(spark, source_dir, warehouse, staged: DataFrame, name: str, raw: DataFrame, distinct: DataFrame,
-           quarantined: DataFrame | None = None, side: dict[str, DataFrame] | None = None) -> DataFrame:
+def _write(spark, source_dir, warehouse, staged: DataFrame, name: str, raw: DataFrame,
+           distinct: DataFrame | None = None, quarantined: DataFrame | None = None,
+           side: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Write staged rows, quarantine, side tables and the report; return the staged rows.
+
+    Without ``distinct``, the staged rows plus the quarantined rows are the
+    distinct raw rows, so the report counts them from the stored outputs
+    instead of de-duplicating the raw table a second time.
+    """
     store = WarehouseStore(spark, warehouse or warehouse_dir(spark, source_dir, "staging"))
     store.write_loads(staged, f"staged_{name}", partition="snapshot_id")
+    stored = store.read_run(f"staged_{name}", staged.schema, partition=SNAPSHOT_FIELD)
+    stored_quarantine = None
     if quarantined is not None:
         store.write_loads(quarantined, f"quarantine_staged_{name}", partition="snapshot_id")
+        stored_quarantine = store.read_run(f"quarantine_staged_{name}", quarantined.schema, partition=SNAPSHOT_FIELD)
     for side_name, side_df in (side or {}).items():
         store.write_loads(side_df, f"staged_{side_name}", partition="snapshot_id")
-    store.write_loads(ingest_counts(raw, distinct, quarantined, name), f"ingest_report_{name}",
+    if distinct is None:
+        distinct = stored.select("snapshot_id")
+        if stored_quarantine is not None:
+            distinct = distinct.unionByName(stored_quarantine.select("snapshot_id"))
+    store.write_loads(ingest_counts(raw, distinct, stored_quarantine, name), f"ingest_report_{name}",
                       partition="snapshot_id")
-    return store.read_run(f"staged_{name}", staged.schema, partition=T.StructField("snapshot_id", T.LongType()))
+    return stored
 
 
 def ingest_task_snapshots(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -67,7 +88,7 @@ def ingest_task_snapshots(spark: SparkSession, source_dir: str, warehouse: str |
     staged = typed.where(F.col("created_at").isNotNull()).drop("_raw_created_date")
     quarantined = (typed.where(F.col("created_at").isNull())
                    .withColumn("quarantine_reason", F.lit("invalid_created_date")))
-    return _write(spark, source_dir, warehouse, staged, "tasks", raw, distinct, quarantined)
+    return _write(spark, source_dir, warehouse, staged, "tasks", raw, quarantined=quarantined)
 
 
 INGEST_TASK_SNAPSHOTS_SQL = f"""
@@ -103,7 +124,7 @@ def ingest_project_snapshots(spark: SparkSession, source_dir: str, warehouse: st
              .select("project_original_id", "snapshot_id", id_text("r.id").alias("role_original_id"),
                      F.col("r.name").alias("role_name"))
              .distinct())
-    return _write(spark, source_dir, warehouse, staged, "projects", raw, distinct,
+    return _write(spark, source_dir, warehouse, staged, "projects", raw,
                   side={"project_members": members, "project_roles": roles})
 
 
@@ -124,7 +145,7 @@ def ingest_story_snapshots(spark: SparkSession, source_dir: str, warehouse: str
     staged = distinct.select(id_text("id").alias("story_original_id"), "snapshot_id", "fetched_at",
                              id_text("project").alias("project_original_id"), id_text("epic").alias("epic_original_id"),
                              F.col("subject").alias("story_name"), F.col("is_closed").alias("is_finished"))
-    return _write(spark, source_dir, warehouse, staged, "stories", raw, distinct)
+    return _write(spark, source_dir, warehouse, staged, "stories", raw)
 
 
 INGEST_STORY_SNAPSHOTS_SQL = """
@@ -141,7 +162,7 @@ def ingest_epic_snapshots(spark: SparkSession, source_dir: str, warehouse: str |
     distinct = raw.distinct()
     staged = distinct.select(id_text("id").alias("epic_original_id"), "snapshot_id", "fetched_at",
                              id_text("project").alias("project_original_id"), F.col("subject").alias("epic_name"))
-    return _write(spark, source_dir, warehouse, staged, "epics", raw, distinct)
+    return _write(spark, source_dir, warehouse, staged, "epics", raw)
 
 
 INGEST_EPIC_SNAPSHOTS_SQL = """
@@ -169,7 +190,7 @@ def ingest_issue_snapshots(spark: SparkSession, source_dir: str, warehouse: str
     staged = typed.where(F.col("created_at").isNotNull())
     quarantined = (typed.where(F.col("created_at").isNull())
                    .withColumn("quarantine_reason", F.lit("invalid_created_date")))
-    return _write(spark, source_dir, warehouse, staged, "issues", raw, distinct, quarantined)
+    return _write(spark, source_dir, warehouse, staged, "issues", raw, quarantined=quarantined)
 
 
 INGEST_ISSUE_SNAPSHOTS_SQL = f"""
@@ -194,7 +215,8 @@ def ingest_issue_attributes(spark: SparkSession, source_dir: str, warehouse: str
                       id_text("_project").alias("project_original_id"), "snapshot_id", "name", "fetched_at"))
     quarantined = (raw.where(~known | F.col("kind").isNull())
                    .withColumn("quarantine_reason", F.lit("unknown_kind")))
-    return _write(spark, source_dir, warehouse, staged, "issue_attributes", raw, raw.distinct(), quarantined)
+    return _write(spark, source_dir, warehouse, staged, "issue_attributes", raw, distinct=raw.distinct(),
+                  quarantined=quarantined)
 
 
 INGEST_ISSUE_ATTRIBUTES_SQL = """
