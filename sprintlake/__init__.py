@@ -11,6 +11,7 @@ Modules:
     operators  -- DataFrame -> DataFrame building blocks (latest rows, history, ...)
     plans      -- the named jobs: one function per job taking (spark, source_dir)
     streaming  -- Structured Streaming versions of the incremental jobs
+    cli        -- run any job from the command line (spark-submit sprintlake/cli.py JOB SOURCE_DIR)
 """
 
 __version__ = "0.1.0"
