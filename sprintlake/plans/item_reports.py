@@ -150,7 +150,8 @@ def project_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
                       & (F.col("snapshot_id") == F.col("s_snapshot")), "left")
              .select("project", "epic_original_id", "user_story", "id"))
     projects = t.projects.select(F.col("id").alias("project")).distinct()
-    empty = projects.join(paths.select("project"), "project", "left_anti")
+    # Projects with tasks, reduced to one row per project before the anti-join.
+    empty = projects.join(paths.select("project").distinct(), "project", "left_anti")
     filler = empty.select("project", F.lit(None).cast("string").alias("epic_original_id"),
                           F.lit(None).cast("long").alias("user_story"), F.lit(None).cast("long").alias("id"))
     return (paths.unionByName(filler)
