@@ -143,7 +143,7 @@ def verbatim_matches(documents: DataFrame, benchmark: DataFrame, window: int = W
     items, no document has matches.
     """
     spark = documents.sparkSession
-    rows, tests = documents_of(documents), keyed(benchmark, "item_id", "text").where("text is not null")
+    rows, tests = documents_of(documents), keyed(benchmark, "item_id", text="string").where("text is not null")
     size = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // block_bytes) + 1
     parts = []

@@ -29,6 +29,8 @@ ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[48:58] = ALPHANUMERIC[97:123] = ALPHANUMERIC[65:91] = ALPHANUMERIC[128:] = True
 NON_SPACE = np.ones(256, bool)
 NON_SPACE[[9, 10, 11, 12, 13, 32]] = False
+#: Words and runs of symbols apart, so that both are found in "word***".
+WORDS_AND_SYMBOLS = NON_SPACE.astype(np.uint8) + ALPHANUMERIC
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,13 +81,17 @@ def stretch(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
 
 
 def word_bounds(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and for each text the number of words before it (one more entry than texts)."""
+    """Starts and ends of all words, and for each text the number of words before it (one more entry than texts).
+
+    kind: for each byte, 0 if it parts words; bytes of different kinds don't stand in one word.
+    """
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
-    inside = np.zeros(len(data) + 2, bool)
+    inside = np.zeros(len(data) + 2, kind.dtype)
     inside[1:-1] = kind[data]
-    starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
-    ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
+    turn = inside[1:] != inside[:-1]
+    starts = np.flatnonzero((inside[1:-1] != 0) & (turn[:-1] | edge[:-1]))
+    ends = np.flatnonzero((inside[1:-1] != 0) & (turn[1:] | edge[1:])) + 1
     return starts, ends, np.searchsorted(starts, offsets)
 
 
