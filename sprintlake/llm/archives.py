@@ -82,8 +82,9 @@ def parse(data: bytes) -> Capture:
     digest, kind = fields["WARC-Payload-Digest"].removeprefix("sha256:"), fields["WARC-Type"]
     if kind == "response" and (hashlib.sha256(payload).hexdigest() != digest or len(payload) != size):
         raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
-    number = lambda x: int(x.strip("<>").rpartition("/")[2]) if x else None
-    return Capture(number(fields["WARC-Record-ID"]), size, digest, kind, number(fields.get("WARC-Refers-To")), payload)
+    page, refers_to = (int(x.strip("<>").rpartition("/")[2]) if x else None
+                       for x in (fields["WARC-Record-ID"], fields.get("WARC-Refers-To")))
+    return Capture(page, size, digest, kind, refers_to, payload)
 
 
 def with_references(pages: DataFrame, least: int = LEAST_SHARED_BYTES) -> DataFrame:

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,18 +29,29 @@ SHINGLE_WORDS = 5
 SIMILAR = (4, 5)
 #: Fragments in which the overlap of a pair is counted.
 OVERLAP_FRAGMENTS = 4
-_SEGMENTS = "fragment int, part long, shingles binary, counts binary, docs binary, ids binary"
+#: Bits of a shingle's hash that are kept: enough to tell the shingles of two documents apart.
+SHINGLE_BITS = 48
+_BINARY = ["shingles", "counts", "docs", "ids", "sums"]
+_SEGMENTS = "fragment int, part long, " + ", ".join(f"{x} binary" for x in _BINARY)
 
 
-def _segment(fragment: int, part: int, shingles=None, counts=None, docs=None, ids=None) -> dict:
-    return {"fragment": fragment, "part": part, **{
-        k: None if v is None else v.tobytes()
-        for k, v in {"shingles": shingles, "counts": counts, "docs": docs, "ids": ids}.items()}}
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers as compressed differences, which are short for sorted ones."""
+    return zstandard.compress(np.diff(values.astype(np.int64), prepend=0).tobytes(), 1)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zstandard.decompress(data), np.int64))
+
+
+def _segment(fragment: int, part: int, shingles=None, counts=None, docs=None, ids=None, sums=None) -> dict:
+    packed = {"shingles": shingles, "counts": counts, "docs": docs, "ids": ids}
+    return {"fragment": fragment, "part": part, "sums": sums, **{k: None if v is None else _pack(v) for k, v in packed.items()}}
 
 
 def _table(rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema([("fragment", pa.int32()), ("part", pa.int64()), *(
-        (x, pa.binary()) for x in ("shingles", "counts", "docs", "ids"))]))
+        (x, pa.binary()) for x in _BINARY)]))
 
 
 def _cut(batches: Iterator[pa.RecordBatch], size: int, fragments: int) -> Iterator[pa.RecordBatch]:
@@ -49,7 +61,7 @@ def _cut(batches: Iterator[pa.RecordBatch], size: int, fragments: int) -> Iterat
             words, first = hashing.word_hashes(data, offsets, hashing.NON_SPACE)
             shingles, docs = hashing.shingle_hashes(words, first, size)
             order = np.argsort(shingles, kind="stable")
-            shingles, docs = shingles[order], docs[order].astype(np.int32)
+            shingles, docs = shingles[order], docs[order]
             once = np.ones(len(docs), bool)
             once[1:] = (shingles[1:] != shingles[:-1]) | (docs[1:] != docs[:-1])
             shingles, docs = shingles[once], docs[once]
@@ -59,8 +71,9 @@ def _cut(batches: Iterator[pa.RecordBatch], size: int, fragments: int) -> Iterat
                 np.add.at(sums[:, i], docs, hashing.mix(shingles + np.uint64(i + 1)))
             # Documents lie in one part only, so its first id names it.
             part = int(ids[0])
-            rows = [_segment(-1, part, shingles=sums, counts=np.bincount(docs, minlength=len(ids)), ids=ids)]
+            rows = [_segment(-1, part, counts=np.bincount(docs, minlength=len(ids)), ids=ids, sums=sums.tobytes())]
             cuts = np.searchsorted((shingles >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32), np.arange(fragments + 1))
+            shingles >>= np.uint64(64 - SHINGLE_BITS)
             rows += [_segment(i, part, shingles=shingles[a:b], docs=docs[a:b])
                      for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
             yield from _table(rows).combine_chunks().to_batches()
@@ -71,8 +84,7 @@ def _shared(table: pa.Table) -> pa.Table:
     if table["fragment"][0].as_py() < 0:
         return table
     parts = table["part"].to_pylist()
-    each = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
-    docs = [np.frombuffer(x.as_buffer(), np.int32) for x in table["docs"]]
+    each, docs = ([_unpack(x) for x in table[k].to_pylist()] for k in ("shingles", "docs"))
     shingles = np.concatenate(each)
     order = np.argsort(shingles)
     ordered = shingles[order]
@@ -93,11 +105,11 @@ def _gather(table: pa.Table, up: int, down: int) -> pa.Table:
     """The documents of a part; those that can have a similar partner with their shared shingles, rarest first."""
     rows = table.to_pylist()
     head = next(x for x in rows if x["ids"] is not None)
-    ids, n = np.frombuffer(head["ids"], np.int64), np.frombuffer(head["counts"], np.int64)
-    sums = [head["shingles"][i : i + 16] for i in range(0, 16 * len(ids), 16)]
+    ids, n = _unpack(head["ids"]), _unpack(head["counts"])
+    sums = [head["sums"][i : i + 16] for i in range(0, 16 * len(ids), 16)]
     rest = [x for x in rows if x["ids"] is None]
-    joined = lambda k, t: np.concatenate([np.frombuffer(x[k], t) for x in rest] or [np.zeros(0, t)])
-    shingles, counts, docs = joined("shingles", np.int64), joined("counts", np.int64), joined("docs", np.int32)
+    shingles, counts, docs = (np.concatenate([np.zeros(0, np.int64), *(_unpack(x[k]) for x in rest)])
+                              for k in ("shingles", "counts", "docs"))
     order = np.lexsort((shingles, counts, docs))
     shingles, docs = shingles[order], docs[order]
     shared = np.bincount(docs, minlength=len(ids))
@@ -122,7 +134,7 @@ def shingle_sets(documents: DataFrame, size: int = SHINGLE_WORDS, similar: tuple
 
 
 def _without_key(function):
-    return lambda table: function(table.select(["fragment", "part", "shingles", "counts", "docs", "ids"]))
+    return lambda table: function(table.select(["fragment", "part", *_BINARY]))
 
 
 def linked(pairs: DataFrame, sets: DataFrame, similar: tuple[int, int] = SIMILAR) -> DataFrame:
@@ -130,8 +142,11 @@ def linked(pairs: DataFrame, sets: DataFrame, similar: tuple[int, int] = SIMILAR
     up, down = similar
     within = [F.expr(f"filter(shingles, x -> pmod(x, {OVERLAP_FRAGMENTS}) = {i})") for i in range(OVERLAP_FRAGMENTS)]
     segments = sets.select("doc_id", "n", F.posexplode(F.array(*within)).alias("fragment", "segment"))
-    side = lambda x: segments.select(
-        F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), "fragment", F.col("segment").alias(f"segment_{x}"))
+
+    def side(x: str) -> DataFrame:
+        return segments.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), "fragment",
+                               F.col("segment").alias(f"segment_{x}"))
+
     overlap = F.sum(F.size(F.array_intersect("segment_a", "segment_b")))
     return (pairs.join(side("a"), "a").join(side("b"), ["b", "fragment"])
             .groupBy("a", "b").agg(overlap.alias("both"), (F.max("n_a") + F.max("n_b")).alias("sum"))
