@@ -31,6 +31,8 @@ SIMILAR = (4, 5)
 OVERLAP_FRAGMENTS = 4
 #: Bits of a shingle's hash that are kept: enough to tell the shingles of two documents apart.
 SHINGLE_BITS = 48
+#: Shingles in which a near copy may differ from its group's centre for these to be listed.
+FEW_DIFFERENCES = 64
 _BINARY = ["shingles", "counts", "docs", "ids", "sums"]
 _SEGMENTS = "fragment int, part long, " + ", ".join(f"{x} binary" for x in _BINARY)
 
@@ -137,9 +139,11 @@ def _without_key(function):
     return lambda table: function(table.select(["fragment", "part", *_BINARY]))
 
 
-def linked(pairs: DataFrame, sets: DataFrame, similar: tuple[int, int] = SIMILAR) -> DataFrame:
-    """The pairs (a, b) whose similarity is high enough. The overlap is counted per fragment, then summed."""
-    up, down = similar
+def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each pair (a, b): n_a, n_b, both, and own: shared shingles that a has and b has not, null if many.
+
+    The overlap is counted in each fragment of the order of shingles, then summed.
+    """
     within = [F.expr(f"filter(shingles, x -> pmod(x, {OVERLAP_FRAGMENTS}) = {i})") for i in range(OVERLAP_FRAGMENTS)]
     segments = sets.select("doc_id", "n", F.posexplode(F.array(*within)).alias("fragment", "segment"))
 
@@ -147,10 +151,19 @@ def linked(pairs: DataFrame, sets: DataFrame, similar: tuple[int, int] = SIMILAR
         return segments.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), "fragment",
                                F.col("segment").alias(f"segment_{x}"))
 
-    overlap = F.sum(F.size(F.array_intersect("segment_a", "segment_b")))
-    return (pairs.join(side("a"), "a").join(side("b"), ["b", "fragment"])
-            .groupBy("a", "b").agg(overlap.alias("both"), (F.max("n_a") + F.max("n_b")).alias("sum"))
-            .where(F.col("both") * (up + down) >= up * F.col("sum")).select("a", "b"))
+    own = F.array_except("segment_a", "segment_b")
+    found = pairs.join(side("a"), "a").join(side("b"), ["b", "fragment"]).select(
+        "a", "b", "n_a", "n_b", F.size(F.array_intersect("segment_a", "segment_b")).alias("both"),
+        F.size(own).alias("more"), F.when(F.size(own) <= FEW_DIFFERENCES, own).alias("own"))
+    return found.groupBy("a", "b").agg(
+        F.max("n_a").alias("n_a"), F.max("n_b").alias("n_b"), F.sum("both").alias("both"),
+        F.when(F.sum("more") <= FEW_DIFFERENCES, F.flatten(F.collect_list("own"))).alias("own"))
+
+
+def linked(pairs: DataFrame, similar: tuple[int, int]) -> DataFrame:
+    """Those of the compared pairs that are similar enough."""
+    up, down = similar
+    return pairs.where(F.col("both") * (up + down) >= up * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
 def _star(edges: DataFrame, upward: bool) -> DataFrame:
@@ -177,6 +190,40 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("component"))
 
 
+def unconnected(places: DataFrame, near: DataFrame, groups: DataFrame, similar: tuple[int, int]) -> DataFrame:
+    """Pairs (a, b) that may be similar and that no chain of links connects yet.
+
+    One of them is outside the group of their common centre. If both differ
+    from the centre in few shingles, they can only be similar if enough of
+    these differences agree, which their short lists tell. Other pairs count
+    if they share one of their rarest shingles.
+    """
+    up, down = similar
+
+    def group(x: str) -> DataFrame:
+        return groups.select(F.col("doc_id").alias(x), F.col("component").alias(f"group_{x}"))
+
+    sizes = places.select(F.col("doc_id").alias("a"), F.col("n").alias("size"), "largest").distinct()
+    members = saved(near.join(group("a"), "a", "left").join(group("b"), "b", "left").join(sizes, "a").select(
+        F.col("a").alias("doc_id"), F.col("b").alias("centre"), F.col("n_a").alias("n"), "largest", "own",
+        (F.col("n_b") - F.col("both")).alias("missing"), (F.col("n_a") - F.col("both")).alias("added"),
+        F.coalesce("group_a", "a").alias("component"), F.coalesce("group_b", "b").alias("main")))
+    able = "x.component <> y.component and x.n <= y.largest and y.n <= x.largest"
+    # Half the shingles in which the two differ, beyond what similar sets may, must be common differences.
+    agree = (2 * (F.size(F.array_intersect("x.own", "y.own")) + F.least("x.missing", "y.missing")) * (up + down)
+             >= (F.expr("x.missing + x.added + y.missing + y.added") * (up + down)
+                 - (down - up) * (F.col("x.n") + F.col("y.n"))))
+    few, outside = members.where("own is not null"), members.where("component <> main")
+    by_centre = outside.where("own is not null").alias("x").join(few.alias("y"), "centre").where(able).where(agree)
+    listed = places.select("shingle", "doc_id", "centre").join(members, ["doc_id", "centre"])
+    many, aside = listed.where("own is null"), listed.where("component <> main")
+    by_shingle = [aside.where("own is null").alias("x").join(listed.alias("y"), "shingle").where(able),
+                  aside.where("own is not null").alias("x").join(many.alias("y"), "shingle").where(able)]
+    pairs = [x.select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b"))
+             for x in (by_centre, *by_shingle)]
+    return pairs[0].unionAll(pairs[1]).unionAll(pairs[2]).distinct()
+
+
 def similar_groups(documents: DataFrame, size: int = SHINGLE_WORDS, similar: tuple[int, int] = SIMILAR) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document: the smallest id that similarity links lead to.
 
@@ -199,19 +246,11 @@ def similar_groups(documents: DataFrame, size: int = SHINGLE_WORDS, similar: tup
     centre = places.groupBy("shingle").agg(
         F.max(F.struct((F.col("largest") / F.col("n")).alias("shared"), (-F.col("doc_id")).alias("id"))).alias("c"),
         F.count("*").alias("many")).where("many > 1").select("shingle", (-F.col("c.id")).alias("centre"))
-    near = saved(linked(places.join(centre, "shingle").where("doc_id <> centre").select(
-        F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b")).distinct(), sets, similar))
-    # Pairs that these links don't connect: documents outside their centre's group, with all that share a shingle.
-    groups = components(near)
-    grouped = saved(places.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
-    main = centre.join(groups.withColumnRenamed("doc_id", "centre"), "centre", "left").select(
-        "shingle", F.coalesce("component", "centre").alias("main"))
-    outside = grouped.join(main, "shingle").where("component <> main")
-    x, y = outside.alias("x"), grouped.alias("y")
-    rest = x.join(y, F.col("x.shingle") == F.col("y.shingle")).where(
-        "x.component <> y.component and x.n <= y.largest and y.n <= x.largest").select(
-        F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
-    groups = components(near.unionAll(linked(rest, sets, similar)))
+    places = saved(places.join(centre, "shingle").where("doc_id <> centre"))
+    near = saved(compared(places.select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct(), sets))
+    links = linked(near, similar)
+    rest = saved(unconnected(places, near, components(links), similar))
+    groups = components(links.unionAll(linked(compared(rest, sets), similar)))
     joined = names.join(groups.withColumnRenamed("doc_id", "name"), "name", "left").select(
         "same", "n", F.coalesce("component", "name").alias("component_id"))
     return every.select("doc_id", "same", "n").join(joined, ["same", "n"], "left").select(
