@@ -113,26 +113,34 @@ def _gather(table: pa.Table, up: int, down: int) -> pa.Table:
     shingles, counts, docs = (np.concatenate([np.zeros(0, np.int64), *(_unpack(x[k]) for x in rest)])
                               for k in ("shingles", "counts", "docs"))
     order = np.lexsort((shingles, counts, docs))
-    shingles, docs = shingles[order], docs[order]
+    shingles, counts, docs = shingles[order], counts[order], docs[order]
     shared = np.bincount(docs, minlength=len(ids))
     # A partner of m shingles needs shared >= up * (n + m) / (up + down) and m >= up * n / down.
     largest = shared * (up + down) // up - n
     able = (n > 0) & (down * largest >= up * n)
     lists = np.split(shingles, np.cumsum(shared)[:-1]) if len(ids) else []
-    return pa.table({"doc_id": ids, "n": n, "largest": largest, "same": pa.array(sums, pa.binary()),
+    fewest = np.zeros(len(ids), np.int64)
+    fewest[shared > 0] = counts[(np.cumsum(shared) - shared)[shared > 0]]
+    rarest = np.bincount(docs, counts == fewest[docs], len(ids)).astype(np.int64)
+    return pa.table({"doc_id": ids, "n": n, "same": pa.array(sums, pa.binary()), "fewest": fewest, "rarest": rarest,
                      "shingles": pa.array([x if ok else None for x, ok in zip(lists, able, strict=True)], pa.list_(pa.int64()))})
 
 
 def shingle_sets(documents: DataFrame, size: int = SHINGLE_WORDS, similar: tuple[int, int] = SIMILAR) -> DataFrame:
-    """(doc_id, n, largest, same, shingles): the number of distinct shingles, the most a partner can have, a digest
-    of the set, and the shingles shared with other documents, rarest first; null if no document can be similar."""
+    """(doc_id, n, same, fewest, rarest, shingles) of every document.
+
+    n: the number of distinct shingles; same: a digest of the set; shingles:
+    those shared with other documents, rarest first, null if no document can
+    be similar; fewest: in how many documents the rarest of them are; rarest:
+    how many these are.
+    """
     fragments = 2 * partitions(documents.sparkSession)
     return (documents_of(documents)
             .mapInArrow(lambda b: _cut(b, size, fragments), _SEGMENTS)
             # Rows about documents only pass through; they are spread by part.
             .groupBy("fragment", F.when(F.col("fragment") < 0, F.col("part"))).applyInArrow(_without_key(_shared), _SEGMENTS)
             .groupBy("part").applyInArrow(
-                lambda t: _gather(t, *similar), "doc_id long, n long, largest long, same binary, shingles array<long>"))
+                lambda t: _gather(t, *similar), "doc_id long, n long, same binary, fewest long, rarest long, shingles array<long>"))
 
 
 def _without_key(function):
@@ -235,8 +243,12 @@ def similar_groups(documents: DataFrame, size: int = SHINGLE_WORDS, similar: tup
     every = saved(shingle_sets(documents, size, similar))
     able = every.where("shingles is not null")
     # Documents with equal sets are one from here on, named by the smallest id.
-    names = able.groupBy("same", "n").agg(F.min("doc_id").alias("name"))
-    sets = saved(able.join(names, ["same", "n"]).where("doc_id = name").select("doc_id", "n", "largest", "shingles"))
+    names = able.groupBy("same", "n").agg(F.min("doc_id").alias("name"), F.count("*").alias("copies"))
+    # Shingles that only the copies of one set have don't lead to other sets.
+    other = F.expr("if(fewest = copies, slice(shingles, int(rarest) + 1, size(shingles)), shingles)")
+    sets = saved(able.join(names, ["same", "n"]).where("doc_id = name").select("doc_id", "n", other.alias("shingles"))
+                 .withColumn("largest", F.floor(F.size("shingles") * (up + down) / up) - F.col("n"))
+                 .where(down * F.col("largest") >= up * F.col("n")))
     # Similar sets share one of the rarest shingles: the others are too few for the overlap.
     least = F.floor((up * F.col("n") + (down - 1)) / down).cast("int")
     places = sets.select("doc_id", "n", "largest", F.explode(
