@@ -1,8 +1,7 @@
 """Dashboard access reports: role sets and effective permissions of users.
 
-The role and permission tables are small and fixed in size (a handful of
-roles and permissions), so joins to them may broadcast; the user tables grow
-with the data and are never broadcast.
+Joins carry no hints: adaptive execution broadcasts a role or permission
+table if its measured size allows it.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ def role_names_per_user(app_users: DataFrame, app_user_roles: DataFrame, app_rol
     Role ids without a role row are ignored. The set per user is bounded by
     the fixed number of roles.
     """
-    held = app_user_roles.join(F.broadcast(app_roles), "role_id", "inner").select("user_id", "role_name")
+    held = app_user_roles.join(app_roles, "role_id", "inner").select("user_id", "role_name")
     sets = held.groupBy("user_id").agg(F.sort_array(F.collect_set("role_name")).alias("role_names"))
     return (app_users.select("user_id").join(sets, "user_id", "left")
             .select("user_id", F.coalesce("role_names", F.array().cast("array<string>")).alias("role_names")))
@@ -45,10 +44,10 @@ FROM app_users u
 def user_effective_permissions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct (user, permission name) over all of a user's roles."""
     t = open_tables(spark, source_dir)
-    grants = (t.app_role_permissions.join(F.broadcast(t.app_permissions), "permission_id", "inner")
+    grants = (t.app_role_permissions.join(t.app_permissions, "permission_id", "inner")
               .select("role_id", "permission_name").distinct())
     held = t.app_user_roles.join(t.app_users.select("user_id"), "user_id", "left_semi")
-    return (held.join(F.broadcast(grants), "role_id", "inner")
+    return (held.join(grants, "role_id", "inner")
             .select("user_id", "permission_name").distinct())
 
 

@@ -178,16 +178,24 @@ FROM events GROUP BY project, w
 """
 
 
+# The same text both ways. A null name is written as \\N, so that it differs from an empty one.
+CSV_FORMAT = {"header": "true", "encoding": "UTF-8", "escape": '"', "nullValue": "\\N", "multiLine": "true",
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def export_status_counts_csv(status_counts: DataFrame, path: str) -> None:
     """Write the per-project status breakdown as UTF-8 CSV with a header.
 
     Fields are quoted where needed; the export replaces an earlier one at
     ``path``. The rows are first aggregated, so the export is small.
     """
-    (status_counts.write.mode("overwrite")
-     .option("header", True).option("encoding", "UTF-8").option("quoteAll", False)
-     .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(path))
+    status_counts.write.mode("overwrite").options(**CSV_FORMAT).csv(path)
+
+
+def read_status_counts_csv(spark: SparkSession, path: str) -> DataFrame:
+    """An export's rows, exactly as they were written."""
+    schema = "project_original_id string, status_name string, task_count long"
+    return spark.read.schema(schema).options(**CSV_FORMAT).csv(path)
 
 
 def export_metrics_csv(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
@@ -201,9 +209,7 @@ def export_metrics_csv(spark: SparkSession, source_dir: str, path: str | None =
     counts = status_counts_per_project(spark, source_dir)
     target = path or f"{warehouse_dir(spark, source_dir, 'exports')}/status_counts_per_project"
     export_status_counts_csv(counts, target)
-    return (spark.read.schema(counts.schema).option("header", True).option("escape", '"')
-            .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False).csv(target))
+    return read_status_counts_csv(spark, target)
 
 
 EXPORT_METRICS_CSV_SQL = f"""

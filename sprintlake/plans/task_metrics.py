@@ -359,9 +359,13 @@ def user_task_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
     t = open_tables(spark, source_dir)
     cur = current_tasks(t.tasks, t.projects, ("assigned_to",)).where(F.col("assigned_to").isNotNull())
     users = dashboard_tracker_ids(t.app_users, t.app_accounts)
-    return (users.join(cur, F.col("tracker_id") == F.col("assigned_to"), "left")
-            .select("user_id", id_text("id").alias("task_original_id"),
-                    id_text("project").alias("project_original_id")))
+    # An inner join lets adaptive execution split the tasks of a busy assignee; users without tasks follow.
+    linked = users.join(cur, F.col("tracker_id") == F.col("assigned_to")).select(
+        "user_id", id_text("id").alias("task_original_id"), id_text("project").alias("project_original_id"))
+    assignees = cur.select(F.col("assigned_to").alias("tracker_id")).distinct()
+    without = users.join(assignees, "tracker_id", "left_anti").select(
+        "user_id", F.lit(None).cast("string").alias("task_original_id"), F.lit(None).cast("string").alias("project_original_id"))
+    return linked.unionByName(without)
 
 
 USER_TASK_ASSIGNMENTS_SQL = f"""

@@ -90,14 +90,21 @@ def endpoint_requests(spark: SparkSession, projects: DataFrame, entities=tuple(E
         F.explode(kinds).alias("entity"), "project")
 
 
+# Page bodies that a fetching task holds at a time.
+BODIES_HELD = 50
+
+
 def _fetcher(transport):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for entity, project, page in zip(batch["entity"], batch["project"], batch["page"]):
-                body, pages = transport(entity, int(project), int(page))
-                rows.append((entity, int(project), int(page), body, int(pages)))
-            yield pd.DataFrame(rows, columns=["entity", "project", "page", "body", "pages"])
+            # Bodies leave the worker in small groups, however many requests a batch has.
+            for at in range(0, len(batch), BODIES_HELD):
+                part = batch.iloc[at : at + BODIES_HELD]
+                rows = []
+                for entity, project, page in zip(part["entity"], part["project"], part["page"]):
+                    body, pages = transport(entity, int(project), int(page))
+                    rows.append((entity, int(project), int(page), body, int(pages)))
+                yield pd.DataFrame(rows, columns=["entity", "project", "page", "body", "pages"])
     return fetch
 
 
@@ -107,20 +114,18 @@ def fetch_pages(requests: DataFrame, transport, stage_dir: str, partitions: int
     Two rounds: the first pages (which give the page counts), then all other
     pages as separate requests, repartitioned so they spread over tasks. Each
     round is written under ``stage_dir`` and read back, so no page is fetched
-    twice and a retried task only repeats its own requests.
+    twice and a retried task only repeats its own requests. By default the
+    requests are spread over the session's shuffle partitions.
     """
     schema = PAGE_SCHEMA + ", pages INT"
     spark = requests.sparkSession
-    first = requests.select("entity", "project", F.lit(0).alias("page"))
-    if partitions:
-        first = first.repartition(partitions)
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    first = requests.select("entity", "project", F.lit(0).alias("page")).repartition(partitions)
     first.mapInPandas(_fetcher(transport), schema).write.mode("overwrite").parquet(f"{stage_dir}/round=0")
     first_pages = spark.read.schema(schema).parquet(f"{stage_dir}/round=0")
     rest = (first_pages.where(F.col("pages") > 1)
             .select("entity", "project", F.explode(F.sequence(F.lit(1), F.col("pages") - 1)).alias("page")))
-    if partitions:
-        rest = rest.repartition(partitions)
-    rest.mapInPandas(_fetcher(transport), schema).write.mode("overwrite").parquet(f"{stage_dir}/round=1")
+    rest.repartition(partitions).mapInPandas(_fetcher(transport), schema).write.mode("overwrite").parquet(f"{stage_dir}/round=1")
     rest_pages = spark.read.schema(schema).parquet(f"{stage_dir}/round=1")
     return first_pages.unionByName(rest_pages).drop("pages")
 
@@ -135,8 +140,9 @@ def _payload_schema(table: str) -> T.StructType:
 def parse_pages(pages: DataFrame, entity: str) -> DataFrame:
     """Rows of one entity kind's pages: one per array element (or one for an object).
 
-    A body that is not valid JSON of the expected shape fails the job instead
-    of being dropped silently.
+    Lists come as arrays; only a project comes as a single object. Any other
+    body (an error page, an error object, a truncated answer) and any row
+    without an id fails the job.
     """
     table = ENDPOINTS[entity][0]
     schema = _payload_schema(table)
@@ -144,8 +150,10 @@ def parse_pages(pages: DataFrame, entity: str) -> DataFrame:
     as_array = F.from_json("body", T.ArrayType(schema))
     as_object = F.from_json("body", schema)
     body = F.trim("body")
-    items = F.when(body.startswith("["), as_array).otherwise(F.array(as_object))
-    checked = F.when(items.isNull() | F.exists(items, lambda x: x.isNull()),
+    items = F.when(body.startswith("[") & body.endswith("]"), as_array)
+    if table == "tracker_projects":
+        items = items.when(body.startswith("{") & body.endswith("}"), F.array(as_object))
+    checked = F.when(items.isNull() | F.exists(items, lambda x: x.isNull() | x["id"].isNull()),
                      F.raise_error(F.concat(F.lit(f"unreadable {entity} payload of project "),
                                             F.col("project").cast("string"))).cast(T.ArrayType(schema))).otherwise(items)
     rows = mine.select(F.inline(checked))
