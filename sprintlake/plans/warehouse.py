@@ -1,13 +1,12 @@
 """The whole load: landed snapshots to the stored, versioned warehouse.
 
 Layout (under a warehouse folder, by default in the cluster's shared folder):
-every table is Parquet partitioned by ``load_id`` (= snapshot id). A load
-writes each table's partitions for its snapshots with dynamic partition
-overwrite, then appends its rows to ``load_manifest`` last. The manifest is
-the commit record: readers trust only loads listed there, and a restarted
-load rewrites exactly the snapshots the manifest lacks, so a load stopped at
-any point (or an executor lost mid-write) is finished by running it again,
-and running it again after that changes nothing.
+every table is Parquet partitioned by ``load_id`` (= snapshot id) and
+``run_id``. A run writes partitions of its own, then its rows of
+``load_manifest`` last. The manifest is the commit record: readers take each
+load from the newest run listed there. A load or reload stopped at any point
+leaves readers with what they had; running it again loads exactly the
+snapshots whose projects the manifest lacks, and after that changes nothing.
 
 History columns of the dimensions (seq, start/end date, is_current) are not
 stored; they are derived on read, so appending a snapshot never rewrites an
@@ -91,17 +90,15 @@ class _Restricted(TrackerTables):
         return df if self._filter is None or "snapshot_id" not in df.columns else df.where(self._filter)
 
 
-def finished_loads(store: WarehouseStore) -> list[int]:
-    """Load ids listed in the manifest.
+def unfinished_loads(projects: DataFrame, store: WarehouseStore) -> list[int]:
+    """Snapshots with a landed project that the manifest lacks, also if other projects of theirs are loaded.
 
     Collected to the driver on purpose: the list holds one id per snapshot
-    (weekly loads), not per row, and collecting it first means the load never
-    reads the manifest while writing it.
+    (weekly loads), not per row.
     """
-    if not store.exists("load_manifest"):
-        return []
-    rows = store.read("load_manifest", MANIFEST_SCHEMA).select("load_id").distinct().collect()
-    return sorted(r.load_id for r in rows)
+    missing = load_manifest_rows(projects.where(F.col("id").isNotNull())).join(
+        read_manifest(store.spark, store.root), ["load_id", "project_original_id"], "left_anti")
+    return sorted(r.load_id for r in missing.select("load_id").distinct().collect())
 
 
 def run_load(spark: SparkSession, source_dir: str, warehouse: str | None = None,
@@ -109,20 +106,17 @@ def run_load(spark: SparkSession, source_dir: str, warehouse: str | None = None,
     """Load every landed snapshot that the manifest lacks (or only ``snapshots``).
 
     With ``reload`` the given snapshots are loaded again even if finished
-    (late rows arrived); their partitions and manifest rows are replaced.
+    (late rows arrived); readers see their earlier rows until this run commits.
     Returns ``{"warehouse": path, "loaded": [load ids written]}``.
     """
     base = open_tables(spark, source_dir)
     store = WarehouseStore(spark, warehouse or warehouse_dir(spark, source_dir))
-    done = [] if reload else finished_loads(store)
-    cond = None
-    if done:
-        cond = ~F.col("snapshot_id").isin(done)
-    if snapshots is not None:
-        wanted = F.col("snapshot_id").isin(list(snapshots))
-        cond = wanted if cond is None else cond & wanted
-    t = _Restricted(base, cond)
-    pending = [r.snapshot_id for r in t.projects.select("snapshot_id").distinct().collect()]
+    t = _Restricted(base, None if snapshots is None else F.col("snapshot_id").isin(list(snapshots)))
+    if reload:
+        pending = [r.snapshot_id for r in t.projects.select("snapshot_id").distinct().collect()]
+    else:
+        pending = unfinished_loads(t.projects, store)
+    t = _Restricted(base, F.col("snapshot_id").isin(pending))
     if not pending:
         return {"warehouse": store.root, "loaded": []}
 
@@ -163,19 +157,18 @@ def run_load(spark: SparkSession, source_dir: str, warehouse: str | None = None,
 def read_manifest(spark: SparkSession, warehouse: str) -> DataFrame:
     """The manifest rows of finished loads (none for a warehouse that holds no finished load)."""
     store = WarehouseStore(spark, warehouse)
+    columns = ["load_id", "load_date", "tool_id", "project_original_id"]
     if not store.exists("load_manifest"):
-        return spark.createDataFrame([], MANIFEST_SCHEMA).select("load_id", "load_date", "tool_id",
-                                                                 "project_original_id")
-    return (store.read("load_manifest", MANIFEST_SCHEMA)
-            .select("load_id", "load_date", "tool_id", "project_original_id").distinct())
+        return spark.createDataFrame([], MANIFEST_SCHEMA).select(*columns)
+    return store.read_committed("load_manifest", MANIFEST_SCHEMA, committed_runs(spark, warehouse)).select(*columns).distinct()
 
 
 def committed_runs(spark: SparkSession, warehouse: str) -> DataFrame:
-    """``(load_id, run_id)``: the run that committed each finished load (one row per load)."""
+    """``(load_id, run_id)``: the newest run that committed each finished load (one row per load)."""
     store = WarehouseStore(spark, warehouse)
     if not store.exists("load_manifest"):
         return spark.createDataFrame([], "load_id INT, run_id STRING")
-    return store.read("load_manifest", MANIFEST_SCHEMA).select("load_id", "run_id").distinct()
+    return store.read("load_manifest", MANIFEST_SCHEMA).groupBy("load_id").agg(F.max("run_id").alias("run_id"))
 
 
 def read_dimension(spark: SparkSession, warehouse: str, name: str, schema: T.StructType,
@@ -216,7 +209,7 @@ STORED_TABLES = [*DIMENSIONS, "fact_tasks", "fact_issues", "task_tag", "user_rol
 def load_warehouse(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load every landed snapshot into the warehouse; return row counts per stored table and load.
 
-    Every snapshot is (re)loaded, replacing its partitions, so late rows that
+    Every snapshot is (re)loaded, replacing its earlier rows, so late rows that
     landed after an earlier run are taken in; use ``resume_load_after_stop``
     to load only the snapshots the manifest lacks.
     """
@@ -234,9 +227,9 @@ def load_manifest(spark: SparkSession, source_dir: str, warehouse: str | None =
 def resume_load_after_stop(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Finish a load that stopped part-way and return the manifest afterwards.
 
-    Snapshots listed in the manifest are kept as they are; every other
-    snapshot's partitions are rewritten whole, so partial files of the stopped
-    run are replaced and no row is stored twice.
+    Snapshots whose projects are all in the manifest are kept as they are;
+    every other one is loaded whole by a new run. Readers never see the files
+    that the stopped run left.
     """
     return load_manifest(spark, source_dir, warehouse or warehouse_dir(spark, source_dir, "resume_load"))
 
@@ -254,14 +247,11 @@ def append_snapshot(spark: SparkSession, source_dir: str, warehouse: str | None
     if snapshot_id is None:
         snapshot_id = base.projects.agg(F.max("snapshot_id")).first()[0]
     wh = warehouse or warehouse_dir(spark, source_dir, "append_snapshot")
-    store = WarehouseStore(spark, wh)
-    earlier = [s for s in finished_loads(store) if s < snapshot_id]
-    if not earlier:
-        # Bring the warehouse up to the snapshot before this one first.
-        before = [r.snapshot_id for r in base.projects.where(F.col("snapshot_id") < snapshot_id)
-                  .select("snapshot_id").distinct().collect()]
-        if before:
-            run_load(spark, source_dir, wh, snapshots=before)
+    # Bring the warehouse up to the snapshot before this one first, gaps included.
+    before = [r.snapshot_id for r in base.projects.where(F.col("snapshot_id") < snapshot_id)
+              .select("snapshot_id").distinct().collect()]
+    if before:
+        run_load(spark, source_dir, wh, snapshots=before)
     run_load(spark, source_dir, wh, snapshots=[snapshot_id])
     # One scalar: the appended load's date, from its manifest rows.
     load_date = (read_manifest(spark, wh).where(F.col("load_id") == snapshot_id)

@@ -79,9 +79,9 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-# Layout version of the stored warehouse (2: rows carry the writing run's id); a new
+# Layout version of the stored warehouse (3: partitioned by load and run); a new
 # layout starts in new folders rather than misreading tables written by an older one.
-WAREHOUSE_FORMAT = 2
+WAREHOUSE_FORMAT = 3
 
 
 def warehouse_dir(spark: SparkSession, source_dir: str, job: str = "main") -> str:

@@ -1,18 +1,16 @@
-"""The stored warehouse: Parquet tables partitioned by load.
-
-Every table is written per ``load_id`` partition with dynamic partition
-overwrite, so rewriting a load replaces that load's files only and never
-touches another load, and a table is never overwritten while a plan reads
-it. Each write also stamps its rows with the writer's ``run_id``: the load
-manifest, written last, records which run committed each load, and readers
-keep only those rows. A partition that a later run left untouched (because
-the run had no rows for it) therefore never shows stale rows, and nothing
-written by an earlier run has to be deleted. Readers pass the table's
-schema, so an empty or partial table still reads with its declared columns.
+"""The stored warehouse: Parquet tables partitioned by load and run.
+
+Every run writes partitions of its own, ``load_id`` and then ``run_id``, so
+it never overwrites rows that another run committed. The load manifest,
+written last, records which runs committed a load; readers keep the rows of
+the newest of them. Until a reload has committed, readers see the load as it
+was. Readers pass the table's schema, so an empty or partial table still
+reads with its declared columns.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,15 +31,16 @@ class WarehouseStore:
     def __init__(self, spark: SparkSession, root: str, run_id: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.run_id = run_id or uuid.uuid4().hex
+        # Ids of later runs are greater.
+        self.run_id = run_id or f"{time.time_ns():020d}-{uuid.uuid4().hex}"
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     def write_loads(self, df: DataFrame, table: str, partition: str = "load_id") -> None:
-        """Replace the partitions of the loads present in ``df``; other loads stay."""
+        """Write this run's rows of the loads present in ``df``; rows of other runs stay."""
         (df.withColumn("run_id", F.lit(self.run_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(self.path(table)))
+         .option("partitionOverwriteMode", "dynamic").partitionBy(partition, "run_id").parquet(self.path(table)))
 
     def replace(self, df: DataFrame, table: str) -> None:
         """Replace a whole (small, unpartitioned) table."""

@@ -1,5 +1,6 @@
 """The stored warehouse: a load stopped part-way and restarted equals one uninterrupted load."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -52,6 +53,35 @@ def test_resume_after_stop_equals_one_load(spark):
     assert _snapshot(store, spark, tables) == expected
 
 
+def test_stopped_reload_leaves_what_readers_had(spark, tmp_path):
+    src, root = data_dir("sf0.001"), str(tmp_path)
+    W.run_load(spark, src, root)
+    tables = [*W.STORED_TABLES, "load_manifest"]
+    before = _snapshot(WarehouseStore(spark, root), spark, tables)
+    # A reload stops after it has written a part of one table.
+    stopped = WarehouseStore(spark, root)
+    projects = W.dims.project_versions(open_tables(spark, src).projects).limit(1)
+    stopped.write_loads(projects.withColumn("load_id", F.col("snapshot_id").cast("int")), "projects")
+    assert _snapshot(stopped, spark, tables) == before
+    W.resume_load_after_stop(spark, src, root)
+    assert _snapshot(stopped, spark, tables) == before
+
+
+def test_late_project_and_gap_are_loaded(spark, tmp_path):
+    src, early = data_dir("sf0.001"), tmp_path / "early"
+    early.mkdir()
+    for name in os.listdir(src):
+        if name != "tracker_projects.parquet":
+            (early / name).symlink_to(f"{src}/{name}")
+    projects = spark.read.parquet(f"{src}/tracker_projects.parquet")
+    late = projects.agg(F.max("id")).first()[0]
+    projects.where((F.col("snapshot_id") != 3) | (F.col("id") != late)).write.parquet(f"{early}/tracker_projects.parquet")
+    wh = str(tmp_path / "warehouse")
+    W.run_load(spark, str(early), wh, snapshots=[1, 3])
+    W.append_snapshot(spark, src, wh, snapshot_id=6)
+    assert_same(W.read_manifest(spark, wh), src, W.LOAD_MANIFEST_SQL)
+
+
 def test_append_snapshot_closes_superseded_versions(spark):
     src = data_dir("sf0.001")
     wh = tempfile.mkdtemp(prefix="wh-append-")
