@@ -29,7 +29,7 @@ TOXIC_FROM = 0.5
 BEGINNINGS = (4, 5, 6)
 #: A word or beginning marks toxic words if it is in so many toxic documents and in so large a share of them,
 #: and so many times as frequent there as in others.
-LEAST_DOCUMENTS, LEAST_SHARE, LEAST_RATIO = 3, 0.015, 15
+LEAST_DOCUMENTS, LEAST_SHARE, LEAST_RATIO = 3, 0.015, 50
 
 
 class Field(NamedTuple):
