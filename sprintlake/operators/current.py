@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sprintlake.functions.dates import tracker_date
 from sprintlake.functions.ids import tracker_account_id
 from sprintlake.operators.latest import ITEM_ORDER, latest_per_key
-from sprintlake.operators.snapshots import in_project_last_snapshot, project_last_snapshot
+from sprintlake.operators.snapshots import in_project_last_snapshot, last_snapshots, project_last_snapshot
 from sprintlake.schemas import TRACKER_TOOL_ID
 
 
@@ -107,10 +107,23 @@ def _current(rows: DataFrame, projects: DataFrame, fields: dict[str, Column], ti
     staged = rows.select("id", *ITEM_ORDER, F.struct(*tie_break(*tie_columns, names)).alias("_tie"),
                          *[fields[n].alias(n) for n in carried], *raw,
                          *[c.alias(n) for n, c in (extra_inputs or {}).items()])
+    later = None
+    if not extra_aggs:
+        # Only a row of its project's newest snapshot can be current, so other snapshots aren't read but for
+        # the ids in them: an item of an ended project may live on elsewhere.
+        ends = last_snapshots(projects)
+        can_be = F.col("snapshot_id").isin(ends)
+        later = (rows.where((F.col("snapshot_id") > min(ends, default=0)) & ~can_be)
+                 .select(F.col("id").alias("_later_id"), F.col("snapshot_id").alias("_later_snapshot")))
+        staged = staged.where(can_be)
     latest = latest_per_key(staged, ["id"], (*ITEM_ORDER, "_tie"), [*carried, *raw], extra_aggs).drop("_tie")
     latest = latest.select(*[c for c in latest.columns if c not in raw],
                            *[parse(src).alias(n) for n, (src, parse) in derived.items()])
-    return in_project_last_snapshot(latest, projects).where(F.col("created_at").isNotNull())
+    current = in_project_last_snapshot(latest, projects).where(F.col("created_at").isNotNull())
+    if later is None:
+        return current
+    return current.join(later, (F.col("id") == F.col("_later_id")) & (F.col("_later_snapshot") > F.col("snapshot_id")),
+                        "left_anti")
 
 
 def current_tasks(tasks: DataFrame, projects: DataFrame,

@@ -22,6 +22,16 @@ def project_last_snapshot(projects: DataFrame) -> DataFrame:
             .agg(F.max("snapshot_id").alias("last_snapshot_id")))
 
 
+def last_snapshots(projects: DataFrame) -> list[int]:
+    """Every snapshot that is the newest of some project.
+
+    Collected, so that scans can skip the files of all others: the list holds
+    one id per load at most.
+    """
+    last = project_last_snapshot(projects).where(F.col("last_snapshot_id").isNotNull())
+    return sorted(r[0] for r in last.select("last_snapshot_id").distinct().collect())
+
+
 def in_project_last_snapshot(rows: DataFrame, projects: DataFrame) -> DataFrame:
     """Rows whose ``snapshot_id`` is the newest snapshot of their ``project``.
 

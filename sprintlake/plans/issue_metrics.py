@@ -19,14 +19,16 @@ from sprintlake.schemas import PRIORITIES, REPORTED_ISSUE_TYPES, SEVERITIES
 
 
 def named_current_issues(t) -> DataFrame:
-    cur = current_issues(t.issues, t.projects, ("type", "severity", "priority"))
+    """Current issues by project, type, severity and priority, counted (``n``) before their names are joined."""
+    cur = (current_issues(t.issues, t.projects, ("type", "severity", "priority"))
+           .groupBy("project", "type", "severity", "priority").agg(F.count(F.lit(1)).alias("n")))
     return name_issues(cur, issue_attribute_names(t.issue_attributes, t.projects))
 
 
 def issue_counts_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per project and type name, current issues; closed issues count too."""
     t = open_tables(spark, source_dir)
-    return (named_current_issues(t).groupBy("project", "type_name").agg(F.count(F.lit(1)).alias("issue_count"))
+    return (named_current_issues(t).groupBy("project", "type_name").agg(F.sum("n").alias("issue_count"))
             .select(id_text("project").alias("project_original_id"), "type_name", "issue_count"))
 
 
@@ -75,7 +77,7 @@ def issue_counts_by_severity_priority(spark: SparkSession, source_dir: str,
         raise ValueError(f"unknown priority {priority!r}; expected one of {PRIORITIES}")
     t = open_tables(spark, source_dir)
     picked = named_current_issues(t).where((F.col("severity_name") == severity) & (F.col("priority_name") == priority))
-    counts = picked.groupBy("project", "type_name").agg(F.count(F.lit(1)).alias("issue_count"))
+    counts = picked.groupBy("project", "type_name").agg(F.sum("n").alias("issue_count"))
     grid = _report_grid(t.projects, [(ty,) for ty in REPORTED_ISSUE_TYPES], ["type_name"])
     return (grid.join(counts, ["project", "type_name"], "left")
             .select(id_text("project").alias("project_original_id"), "type_name",
@@ -100,7 +102,7 @@ def issue_type_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     t = open_tables(spark, source_dir)
     named = named_current_issues(t)
     counts = (named.groupBy("project", "severity_name", "priority_name", "type_name")
-              .agg(F.count(F.lit(1)).alias("issue_count")))
+              .agg(F.sum("n").alias("issue_count")))
     cells = list(itertools.product(SEVERITIES, PRIORITIES, REPORTED_ISSUE_TYPES))
     grid = _report_grid(t.projects, cells, ["severity_name", "priority_name", "type_name"])
     return (grid.join(counts, ["project", "severity_name", "priority_name", "type_name"], "left")

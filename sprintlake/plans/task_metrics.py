@@ -137,8 +137,9 @@ def status_counts_per_user_project(spark: SparkSession, source_dir: str) -> Data
     """Per user, project and status name, the user's current tasks."""
     t = open_tables(spark, source_dir)
     cur = current_tasks(t.tasks, t.projects, ("status", "assigned_to")).where(F.col("assigned_to").isNotNull())
-    named = cur.join(task_status_names(t.tasks), ["project", "status"], "left")
-    per_assignee = named.groupBy("assigned_to", "project", "status_name").agg(F.count(F.lit(1)).alias("task_count"))
+    counts = cur.groupBy("assigned_to", "project", "status").agg(F.count(F.lit(1)).alias("n"))
+    named = counts.join(task_status_names(t.tasks), ["project", "status"], "left")
+    per_assignee = named.groupBy("assigned_to", "project", "status_name").agg(F.sum("n").alias("task_count"))
     users = dashboard_tracker_ids(t.app_users, t.app_accounts).where(F.col("tracker_id").isNotNull())
     return (users.join(per_assignee, F.col("tracker_id") == F.col("assigned_to"), "inner")
             .select("user_id", id_text("project").alias("project_original_id"), "status_name", "task_count"))
@@ -162,8 +163,9 @@ def status_counts(cur: DataFrame, names: DataFrame) -> DataFrame:
 
     Statuses of one project that share a name are one row.
     """
-    return (cur.join(names, ["project", "status"], "left")
-            .groupBy("project", "status_name").agg(F.count(F.lit(1)).alias("task_count"))
+    counts = cur.groupBy("project", "status").agg(F.count(F.lit(1)).alias("n"))
+    return (counts.join(names, ["project", "status"], "left")
+            .groupBy("project", "status_name").agg(F.sum("n").alias("task_count"))
             .select(id_text("project").alias("project_original_id"), "status_name", "task_count"))
 
 
@@ -431,8 +433,9 @@ def status_counts_all_versions(spark: SparkSession, source_dir: str) -> DataFram
     names = (named_rows.groupBy("project", "status", "snapshot_id")
              .agg(F.max(F.struct("fetched_at", F.col("status_extra_info.name").alias("n")))
                   .getField("n").alias("status_name")))
-    return (versions.join(names, ["project", "status", "snapshot_id"], "left")
-            .groupBy("project", "status_name").agg(F.count(F.lit(1)).alias("task_count"))
+    counts = versions.groupBy("project", "status", "snapshot_id").agg(F.count(F.lit(1)).alias("n"))
+    return (counts.join(names, ["project", "status", "snapshot_id"], "left")
+            .groupBy("project", "status_name").agg(F.sum("n").alias("task_count"))
             .select(id_text("project").alias("project_original_id"), "status_name", "task_count"))
 
 
