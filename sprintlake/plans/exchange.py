@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintlake.plans.warehouse import run_load
+from sprintlake.functions.dates import calendar
+from sprintlake.plans.common import open_tables
+from sprintlake.plans.warehouse import DIMENSIONS, committed_runs, read_dimension, run_load, table_counts
+from sprintlake.schemas import TRACKER_TOOL_ID
 from sprintlake.session import warehouse_dir
-from sprintlake.sources.jdbc import publication_plan, publish
+from sprintlake.sources.jdbc import Database
 from sprintlake.sources.payloads import endpoint_requests, fetch_pages, land_snapshot
+from sprintlake.sources.warehouse import WarehouseStore
+
+FACTS, BRIDGES = ("fact_tasks", "fact_issues"), ("task_tag", "user_role")
 
 
 def fetch_tracker_payloads(spark: SparkSession, projects: DataFrame, transport, landing_dir: str,
@@ -33,17 +39,51 @@ def fetch_tracker_payloads(spark: SparkSession, projects: DataFrame, transport,
     return counts
 
 
+def publication_plan(spark: SparkSession, warehouse: str, published_loads: list[int] = ()) -> DataFrame:
+    """``(table_name, write_mode, load_id, row_count)`` of the loads that a publication would write."""
+    counts = table_counts(spark, warehouse, [*DIMENSIONS, *FACTS, *BRIDGES])
+    appended = F.col("table_name").isin(*FACTS)
+    return (counts.where(~appended | ~F.col("load_id").isin(list(published_loads)))
+            .select("table_name", F.when(appended, "append").otherwise("replace").alias("write_mode"), "load_id", "row_count"))
+
+
+def publish(spark: SparkSession, source_dir: str, warehouse: str, database: Database) -> None:
+    """Bring the database to the state of the warehouse; a second run changes nothing.
+
+    Facts of loads that the database lacks are appended. Dimensions are
+    replaced, as a new version closes an older one, and so are bridges and
+    the calendar. A load whose append was cut off has to be deleted from the
+    database before the next run, since it counts as held.
+    """
+    t, store, committed = open_tables(spark, source_dir), WarehouseStore(spark, warehouse), committed_runs(spark, warehouse)
+
+    def stored(table: str) -> DataFrame:
+        rows = spark.read.parquet(store.path(table)).join(F.broadcast(committed), ["load_id", "run_id"], "left_semi")
+        return rows.drop("run_id", "tag_names")
+
+    database.replace(store.read("dates", calendar(spark).schema), "dates")
+    for name, (build, _, _) in DIMENSIONS.items():
+        versions = read_dimension(spark, warehouse, name, build(t).schema).drop("first_fetched_at", "snapshot_id")
+        database.replace(versions.withColumn("tool_id", F.lit(TRACKER_TOOL_ID)), name)
+    for name in FACTS:
+        database.append(stored(name).where(~F.col("load_id").isin(database.loads(name))), name)
+    for name in BRIDGES:
+        database.replace(stored(name), name)
+
+
 def publish_warehouse_to_database(spark: SparkSession, source_dir: str, url: str | None = None,
                                   properties: dict[str, str] | None = None, warehouse: str | None = None,
                                   published_loads: list[int] = ()) -> DataFrame:
     """Copy the stored warehouse into the dashboard database.
 
-    The load is run (or finished) first. With a JDBC ``url`` the versions and
-    facts of loads the database lacks are appended and the bridges replaced;
-    without one, nothing is written and the publication plan is returned:
-    ``(table_name, write_mode, load_id, row_count)``.
+    The load is run (or finished) first. With a JDBC ``url`` the database is
+    brought up to date and says itself which loads it holds. Without one,
+    nothing is written. Returns the plan of what is written to a database that
+    holds ``published_loads``: ``(table_name, write_mode, load_id, row_count)``.
     """
     wh = run_load(spark, source_dir, warehouse or warehouse_dir(spark, source_dir, "publish"))["warehouse"]
-    if url is None:
-        return publication_plan(spark, wh, published_loads)
-    return publish(spark, wh, url, properties or {}, published_loads)
+    if url is not None:
+        database = Database(spark, url, properties)
+        published_loads = database.loads("fact_tasks")
+        publish(spark, source_dir, wh, database)
+    return publication_plan(spark, wh, published_loads)

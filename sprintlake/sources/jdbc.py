@@ -1,20 +1,12 @@
-"""Publishing the stored warehouse to the dashboard's relational database over JDBC.
+"""The dashboard's relational database, reached over JDBC.
 
-Dimensions and facts are appended per load (only loads the database does not
-hold yet); the two bridges are replaced with ``TRUNCATE`` semantics so the
-database keeps their table definitions and constraints. Writes are batched and
-the number of parallel connections is capped, so a large cluster cannot
-overwhelm the database.
+Writes are batched and the number of parallel connections is capped, so a
+large cluster cannot overwhelm the database.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-APPEND_TABLES = ("projects", "users", "roles", "status", "issue_status", "tags", "epics", "stories",
-                 "issue_attributes", "fact_tasks", "fact_issues")
-REPLACE_TABLES = ("task_tag", "user_role")
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str, properties: dict[str, str],
@@ -36,37 +28,20 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
     return reader.load()
 
 
-def publication_plan(spark: SparkSession, warehouse: str, published_loads: list[int] = ()) -> DataFrame:
-    """``(table_name, write_mode, load_id, row_count)`` that a publication would write."""
-    from sprintlake.plans.warehouse import table_counts
-
-    counts = table_counts(spark, warehouse, [*APPEND_TABLES, *REPLACE_TABLES])
-    mode = F.when(F.col("table_name").isin(*REPLACE_TABLES), F.lit("replace")).otherwise(F.lit("append"))
-    plan = counts.withColumn("write_mode", mode)
-    if published_loads:
-        plan = plan.where((F.col("write_mode") == "replace") | ~F.col("load_id").isin(list(published_loads)))
-    return plan.select("table_name", "write_mode", "load_id", "row_count")
-
-
-def publish(spark: SparkSession, warehouse: str, url: str, properties: dict[str, str],
-            published_loads: list[int] = ()) -> DataFrame:
-    """Copy the stored warehouse into the database; return what was written."""
-    from sprintlake.sources.warehouse import WarehouseStore
+class Database:
+    """A database that a warehouse is published to."""
 
-    from sprintlake.plans.warehouse import committed_runs
+    def __init__(self, spark: SparkSession, url: str, properties: dict[str, str] | None = None):
+        self.spark, self.url, self.properties = spark, url, properties or {}
 
-    store = WarehouseStore(spark, warehouse)
-    committed = F.broadcast(committed_runs(spark, warehouse))
+    def loads(self, table: str) -> list[int]:
+        """The loads that a table holds rows of: one id per load."""
+        held = read_jdbc(self.spark, self.url, table, self.properties).select("load_id").distinct()
+        return [r.load_id for r in held.collect()]
 
-    def committed_rows(table: str) -> DataFrame:
-        # Only rows of the run that committed each load; the run stamp stays in the warehouse.
-        return spark.read.parquet(store.path(table)).join(committed, ["load_id", "run_id"], "left_semi").drop("run_id")
+    def append(self, rows: DataFrame, table: str) -> None:
+        write_jdbc(rows, self.url, table, "append", self.properties)
 
-    for table in APPEND_TABLES:
-        rows = committed_rows(table)
-        if published_loads:
-            rows = rows.where(~F.col("load_id").isin(list(published_loads)))
-        write_jdbc(rows, url, table, "append", properties)
-    for table in REPLACE_TABLES:
-        write_jdbc(committed_rows(table), url, table, "overwrite", properties)
-    return publication_plan(spark, warehouse, published_loads)
+    def replace(self, rows: DataFrame, table: str) -> None:
+        """Truncate the table, keeping its definition and constraints, and fill it."""
+        write_jdbc(rows, self.url, table, "overwrite", self.properties)

@@ -44,3 +44,38 @@ def test_publication_plan_lists_every_stored_load(spark):
     later = exchange.publish_warehouse_to_database(spark, src, warehouse=wh, published_loads=[1, 2])
     assert later.where("write_mode = 'append' AND load_id IN (1, 2)").count() == 0
     assert later.where("write_mode = 'replace' AND load_id = 1").count() > 0
+
+
+class RecordedDatabase:
+    """Keeps what is written to it in memory, in place of a database."""
+
+    def __init__(self):
+        self.rows, self.columns = {}, {}
+
+    def loads(self, table):
+        return sorted({r.load_id for r in self.rows.get(table, [])})
+
+    def append(self, rows, table):
+        self.columns[table] = rows.columns
+        self.rows[table] = self.rows.get(table, []) + rows.collect()
+
+    def replace(self, rows, table):
+        self.rows.pop(table, None)
+        self.append(rows, table)
+
+
+def test_publishing_twice_changes_nothing(spark):
+    src, wh, database = data_dir("sf0.001"), tempfile.mkdtemp(prefix="wh-publish-"), RecordedDatabase()
+    warehouse.run_load(spark, src, wh, snapshots=[1, 2])
+    exchange.publish(spark, src, wh, database)
+    assert database.loads("fact_tasks") == [1, 2]
+    warehouse.run_load(spark, src, wh, snapshots=[3])
+    exchange.publish(spark, src, wh, database)
+    counts = {table: len(rows) for table, rows in database.rows.items()}
+    exchange.publish(spark, src, wh, database)
+    assert counts == {table: len(rows) for table, rows in database.rows.items()}
+    assert database.loads("fact_tasks") == [1, 2, 3] and counts["dates"] == 29220
+    assert {"seq", "start_date", "end_date", "is_current", "tool_id"} <= set(database.columns["projects"])
+    assert "tag_names" not in database.columns["fact_tasks"]
+    # Versions that load 3 superseded are closed.
+    assert all(r.is_current == (r.end_date is None) for r in database.rows["projects"])
