@@ -1,8 +1,8 @@
 """Data-quality report: how many raw rows break each integrity rule the warehouse relies on.
 
-Each rule is an anti-join or a filter with a global count, so every rule
-yields exactly one row, zero included. Lookups are reduced to distinct keys
-before the anti-join, so no side carries more than one row per key.
+Each rule is a lookup or a filter with a global count, so every rule yields
+exactly one row, zero included. Lookups are reduced to distinct keys first, so
+no side carries more than one row per key.
 """
 
 from __future__ import annotations
@@ -29,6 +29,14 @@ def _missing(rows: DataFrame, keys: DataFrame, pairs: list[tuple[str, str]]) ->
     return rows.join(keys, cond, "left_anti")
 
 
+def _flag(rows: DataFrame, keys: DataFrame, pairs: list[tuple[str, str]], flag: str) -> DataFrame:
+    """The rows with a flag that is null where their key is missing; ``keys`` are distinct, so no row is multiplied."""
+    cond = F.lit(True)
+    for left, right in pairs:
+        cond = cond & (F.col(left) == F.col(right))
+    return rows.join(keys.withColumn(flag, F.lit(True)), cond, "left").drop(*[right for _, right in pairs])
+
+
 def violation_counts(t) -> DataFrame:
     tasks, projects, stories, epics = t.tasks, t.projects, t.stories, t.epics
     project_keys = projects.select(F.col("id").alias("p_id"), F.col("snapshot_id").alias("p_snap")).distinct()
@@ -41,15 +49,20 @@ def violation_counts(t) -> DataFrame:
                                           F.col("project").alias("a_project"),
                                           F.col("snapshot_id").alias("a_snap")).distinct()
 
-    rules = [
-        _count(tasks.where(tracker_date("created_date").isNull()), "tracker_tasks", "invalid_created_date"),
-        _count(_missing(tasks, project_keys, [("project", "p_id"), ("snapshot_id", "p_snap")]),
-               "tracker_tasks", "unknown_project"),
-        _count(_missing(tasks.where(F.col("user_story").isNotNull()), story_keys,
-                        [("user_story", "s_id"), ("snapshot_id", "s_snap")]), "tracker_tasks", "unknown_story"),
-        _count(_missing(tasks.where(F.col("assigned_to").isNotNull()), member_keys,
-                        [("assigned_to", "m_id"), ("snapshot_id", "m_snap")]), "tracker_tasks", "unknown_assignee"),
-    ]
+    # One pass over tasks for all rules on single rows.
+    flagged = _flag(tasks, project_keys, [("project", "p_id"), ("snapshot_id", "p_snap")], "_project_found")
+    flagged = _flag(flagged, story_keys, [("user_story", "s_id"), ("snapshot_id", "s_snap")], "_story_found")
+    flagged = _flag(flagged, member_keys, [("assigned_to", "m_id"), ("snapshot_id", "m_snap")], "_member_found")
+    broken = {
+        "invalid_created_date": tracker_date("created_date").isNull(),
+        "unknown_project": F.col("_project_found").isNull(),
+        "unknown_story": F.col("user_story").isNotNull() & F.col("_story_found").isNull(),
+        "unknown_assignee": F.col("assigned_to").isNotNull() & F.col("_member_found").isNull(),
+    }
+    counts = flagged.agg(*[F.count_if(is_broken).alias(rule) for rule, is_broken in broken.items()])
+    rules = [counts.select(F.explode(F.array(*[
+        F.struct(F.lit("tracker_tasks").alias("table_name"), F.lit(rule).alias("rule"), F.col(rule).alias("violations"))
+        for rule in broken])).alias("r")).select("r.*")]
     copies = (tasks.groupBy(*tasks.columns).agg(F.count(F.lit(1)).alias("n"))
               .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("violations"))
               .select(F.lit("tracker_tasks").alias("table_name"), F.lit("repeated_row").alias("rule"), "violations"))
