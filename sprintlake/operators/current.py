@@ -146,9 +146,10 @@ def current_tasks(tasks: DataFrame, projects: DataFrame,
 
 
 def current_issues(issues: DataFrame, projects: DataFrame,
-                   fields: Sequence[str] = ("type", "severity", "priority")) -> DataFrame:
+                   fields: Sequence[str] = ("type", "severity", "priority"),
+                   tie_columns: tuple = (ISSUE_TIE_BREAK, ISSUE_WIDE_TIE_BREAK)) -> DataFrame:
     """Current issues: ``id``, the order columns, ``project``, ``created_at`` and ``fields``."""
-    return _current(issues, projects, issue_fields(), (ISSUE_TIE_BREAK, ISSUE_WIDE_TIE_BREAK), fields)
+    return _current(issues, projects, issue_fields(), tie_columns, fields)
 
 
 def task_status_names(tasks: DataFrame) -> DataFrame:

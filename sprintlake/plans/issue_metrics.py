@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from sprintlake.functions.ids import id_text
 from sprintlake.operators.current import current_issues, issue_attribute_names, name_issues
-from sprintlake.plans.common import open_tables, sql_current
+from sprintlake.operators.groups import alike_word_sets, components
+from sprintlake.plans.common import open_tables, sql_current, sql_day
 from sprintlake.schemas import PRIORITIES, REPORTED_ISSUE_TYPES, SEVERITIES
+from sprintlake.session import saved
 
 
 def named_current_issues(t) -> DataFrame:
@@ -122,3 +124,49 @@ SELECT CAST(p.id AS VARCHAR) AS project_original_id, g.severity_name, g.priority
         AND n.severity_name = g.severity_name AND n.priority_name = g.priority_name) AS BIGINT) AS issue_count
 FROM (SELECT DISTINCT id FROM tracker_projects) p, grid g
 """
+
+
+def duplicate_issue_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current issues of a project whose subjects say nearly the same, by group, for triage to merge.
+
+    Subjects are compared by their distinct words, whatever their case, order
+    and punctuation: 80% of the words that two have together must be in both.
+    A group is named by its smallest issue id. Issues without words are in none.
+    """
+    t = open_tables(spark, source_dir)
+    words = F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower("subject"), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))))
+    issues = saved(current_issues(t.issues, t.projects, ("subject",), (("project", "subject", "created_date"), ()))
+                   .select("id", "project", words.alias("words")).where(F.size("words") > 0))
+    # Issues with the same words are one from here on, named by the smallest id.
+    sets = saved(issues.groupBy("project", "words").agg(F.min("id").alias("name"), F.count(F.lit(1)).alias("issues")))
+    groups = components(alike_word_sets(sets.select(F.col("name").alias("id"), "project", "words"), "project"))
+    named = sets.join(groups, F.col("name") == F.col("id"), "left").select(
+        "project", "words", "issues", F.coalesce("component", "name").alias("first"))
+    sizes = named.groupBy("first").agg(F.sum("issues").alias("group_size")).where("group_size > 1")
+    return (issues.join(named.join(sizes, "first"), ["project", "words"])
+            .select(id_text("project").alias("project_original_id"), id_text("id").alias("issue_original_id"),
+                    id_text("first").alias("group_original_id"), "group_size"))
+
+
+DUPLICATE_ISSUE_GROUPS_SQL = f"""
+WITH RECURSIVE latest AS (
+  SELECT * FROM tracker_issues
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY snapshot_id DESC, fetched_at DESC, modified_date DESC,
+    project DESC NULLS LAST, subject DESC NULLS LAST, created_date DESC NULLS LAST) = 1
+),
+issues AS (
+  SELECT id, project, list_distinct(regexp_extract_all(lower(subject), '[\\p{{L}}\\p{{Nd}}]+')) AS words
+  FROM latest l WHERE snapshot_id = (SELECT max(p.snapshot_id) FROM tracker_projects p WHERE p.id = l.project)
+    AND {sql_day('created_date')} IS NOT NULL
+),
+links AS (
+  SELECT x.id AS a, y.id AS b FROM issues x JOIN issues y ON x.project = y.project
+  WHERE len(x.words) > 0 AND len(y.words) > 0 AND 5 * len(list_intersect(x.words, y.words))
+    >= 4 * (len(x.words) + len(y.words) - len(list_intersect(x.words, y.words)))
+),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b),
+firsts AS (SELECT a AS id, min(b) AS first, count(*) AS group_size FROM reached GROUP BY a)
+SELECT CAST(i.project AS VARCHAR) AS project_original_id, CAST(i.id AS VARCHAR) AS issue_original_id,
+  CAST(f.first AS VARCHAR) AS group_original_id, f.group_size
+FROM issues i JOIN firsts f ON f.id = i.id WHERE f.group_size > 1
+"""
