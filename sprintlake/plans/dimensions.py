@@ -23,7 +23,6 @@ from sprintlake.session import warehouse_dir
 from sprintlake.sources.warehouse import WarehouseStore
 
 
-
 def _tool():
     return F.lit(TRACKER_TOOL_ID).cast("int")
 
@@ -136,6 +135,25 @@ def attribute_versions(attributes: DataFrame, projects: DataFrame) -> DataFrame:
     return _attach_project(versions, projects)
 
 
+# Stored dimension tables: name -> (version builder, business key, attributes).
+DIMENSIONS = {
+    "projects": (lambda t: project_versions(t.projects), ["original_id"], PROJECT_ATTRS),
+    "users": (lambda t: member_versions(t.projects), ["original_id"], ["user_name"]),
+    "roles": (lambda t: role_versions(t.projects), ["original_id"], ["role_name"]),
+    "status": (lambda t: status_versions(t.tasks, t.projects), ["project_original_id", "original_id"],
+               ["status_name"]),
+    "issue_status": (lambda t: status_versions(t.issues, t.projects), ["project_original_id", "original_id"],
+                     ["status_name"]),
+    "tags": (lambda t: tag_versions(t.tasks, t.projects), ["project_original_id", "original_id"], ["tag_name"]),
+    "epics": (lambda t: epic_versions(t.epics, t.projects), ["project_original_id", "original_id"],
+              ["epic_name", "is_finished"]),
+    "stories": (lambda t: story_versions(t.stories, t.epics, t.projects), ["project_original_id", "original_id"],
+                ["story_name", "is_finished", "epic_original_id"]),
+    "issue_attributes": (lambda t: attribute_versions(t.issue_attributes, t.projects),
+                         ["kind", "project_original_id", "original_id"], ["name"]),
+}
+
+
 # ---------------------------------------------------------------- jobs
 
 def _history(versions: DataFrame, keys, attrs, projects: DataFrame, changed_only: bool = False) -> DataFrame:

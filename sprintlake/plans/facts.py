@@ -13,6 +13,8 @@ measured size allows and falls back to a shuffle join otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +27,7 @@ from sprintlake.operators.history import last_version_in_snapshot
 from sprintlake.operators.latest import latest_per_key
 from sprintlake.operators.snapshots import project_snapshot_pairs
 from sprintlake.plans.common import open_tables, sql_day, sql_tie_break
-from sprintlake.plans.dimensions import (
-    attribute_versions, member_versions, project_keys_by_snapshot, role_versions,
-    status_versions, story_versions, tag_versions,
-)
+from sprintlake.plans.dimensions import DIMENSIONS
 from sprintlake.schemas import TRACKER_TOOL_ID
 from sprintlake.session import warehouse_dir
 from sprintlake.sources.warehouse import WarehouseStore
@@ -41,6 +40,21 @@ FACT_ISSUE_COLUMNS = ["issue_id", "tool_id", "original_id", "project_original_id
                       "load_id", "created_at", "completed_at", "issue_name"]
 
 
+# The surrogate column of each stored dimension.
+SURROGATES = {"projects": "project_id", "users": "user_id", "roles": "role_id", "status": "status_id",
+              "issue_status": "status_id", "tags": "tag_id", "epics": "epic_id", "stories": "story_id",
+              "issue_attributes": "attribute_id"}
+
+# Gives the versions of a dimension by its name: stored ones, or those derived from the landed tables.
+Versions = Callable[[str], DataFrame]
+
+
+def snapshot_keys(t, name: str, versions: Versions | None) -> DataFrame:
+    """The surrogates of a dimension's last versions per snapshot."""
+    build, keys, attrs = DIMENSIONS[name]
+    return last_version_in_snapshot(versions(name) if versions else build(t), keys, attrs, SURROGATES[name])
+
+
 def snapshot_rows(rows: DataFrame, tie_break) -> DataFrame:
     """The newest fetch of each (id, snapshot_id), all raw columns kept."""
     values = [c for c in rows.columns if c not in ("id", "snapshot_id", "fetched_at", "modified_date")]
@@ -72,7 +86,7 @@ def _resolve(df: DataFrame, keys: DataFrame, on: list[tuple[str, str]], surrogat
     return df.join(renamed, cond, "left").drop(*[f"_{alias}_{k}" for _, k in on])
 
 
-def task_fact_rows(t) -> tuple[DataFrame, DataFrame]:
+def task_fact_rows(t, versions: Versions | None = None) -> tuple[DataFrame, DataFrame]:
     """(fact rows with resolved surrogates, quarantined rows)."""
     rows = snapshot_rows(t.tasks, (*TASK_TIE_BREAK, *TASK_WIDE_TIE_BREAK))
     kept, quarantined = split_quarantine(rows, t.projects)
@@ -89,27 +103,20 @@ def task_fact_rows(t) -> tuple[DataFrame, DataFrame]:
         F.lit(None).cast("int").alias("story_points"), "is_blocked",
         F.col("user_story").isNull().alias("is_storyless"),
         F.array_distinct(tag_names("tags")).alias("tag_names"))
-    projects = project_keys_by_snapshot(t.projects)
-    facts = _resolve(facts, projects, [("project_original_id", "project_original_id"),
-                                       ("snapshot_id", "snapshot_id")], "project_id", "project_id")
-    statuses = last_version_in_snapshot(status_versions(t.tasks, t.projects),
-                                        ["project_original_id", "original_id"], ["status_name"], "status_id")
-    facts = _resolve(facts, statuses, [("project_original_id", "project_original_id"),
+    facts = _resolve(facts, snapshot_keys(t, "projects", versions),
+                     [("project_original_id", "original_id"), ("snapshot_id", "snapshot_id")], "project_id", "project_id")
+    facts = _resolve(facts, snapshot_keys(t, "status", versions), [("project_original_id", "project_original_id"),
                                        ("status_original_id", "original_id"), ("snapshot_id", "snapshot_id")],
                      "status_id", "status_id")
-    members = last_version_in_snapshot(member_versions(t.projects), ["original_id"], ["user_name"], "user_id")
-    facts = _resolve(facts, members, [("assignee_original_id", "original_id"), ("snapshot_id", "snapshot_id")],
+    facts = _resolve(facts, snapshot_keys(t, "users", versions), [("assignee_original_id", "original_id"), ("snapshot_id", "snapshot_id")],
                      "user_id", "assignee_id")
-    stories = last_version_in_snapshot(story_versions(t.stories, t.epics, t.projects),
-                                       ["project_original_id", "original_id"],
-                                       ["story_name", "is_finished", "epic_original_id"], "story_id")
-    facts = _resolve(facts, stories, [("project_original_id", "project_original_id"),
+    facts = _resolve(facts, snapshot_keys(t, "stories", versions), [("project_original_id", "project_original_id"),
                                       ("story_original_id", "original_id"), ("snapshot_id", "snapshot_id")],
                      "story_id", "story_id")
     return facts, quarantined
 
 
-def task_tag_rows(facts: DataFrame, t) -> DataFrame:
+def task_tag_rows(facts: DataFrame, t, versions: Versions | None = None) -> DataFrame:
     """Bridge rows: each fact row to the distinct tags it carried, in its own project.
 
     ``facts`` are fact rows with their ``tag_names`` (stored with the fact, so
@@ -118,14 +125,13 @@ def task_tag_rows(facts: DataFrame, t) -> DataFrame:
     pairs = facts.select("load_id", F.col("load_id").cast("long").alias("snapshot_id"),
                          F.col("original_id").alias("task_original_id"), "project_original_id", "task_id",
                          F.explode("tag_names").alias("tag_name"))
-    tags = last_version_in_snapshot(tag_versions(t.tasks, t.projects), ["project_original_id", "original_id"],
-                                    ["tag_name"], "tag_id")
+    tags = snapshot_keys(t, "tags", versions)
     return (_resolve(pairs, tags, [("project_original_id", "project_original_id"), ("tag_name", "original_id"),
                                    ("snapshot_id", "snapshot_id")], "tag_id", "tag_id")
             .select("load_id", "task_original_id", "project_original_id", "tag_name", "task_id", "tag_id"))
 
 
-def issue_fact_rows(t) -> tuple[DataFrame, DataFrame]:
+def issue_fact_rows(t, versions: Versions | None = None) -> tuple[DataFrame, DataFrame]:
     rows = snapshot_rows(t.issues, (*ISSUE_TIE_BREAK, *ISSUE_WIDE_TIE_BREAK))
     kept, quarantined = split_quarantine(rows, t.projects)
     facts = kept.select(
@@ -137,27 +143,22 @@ def issue_fact_rows(t) -> tuple[DataFrame, DataFrame]:
         F.col("snapshot_id").cast("int").alias("load_id"), "snapshot_id",
         date_key("_created").alias("created_at"), date_key(tracker_date("modified_date")).alias("completed_at"),
         F.col("subject").alias("issue_name"))
-    projects = project_keys_by_snapshot(t.projects)
-    facts = _resolve(facts, projects, [("project_original_id", "project_original_id"),
-                                       ("snapshot_id", "snapshot_id")], "project_id", "project_id")
-    statuses = last_version_in_snapshot(status_versions(t.issues, t.projects),
-                                        ["project_original_id", "original_id"], ["status_name"], "status_id")
-    facts = _resolve(facts, statuses, [("project_original_id", "project_original_id"),
+    facts = _resolve(facts, snapshot_keys(t, "projects", versions),
+                     [("project_original_id", "original_id"), ("snapshot_id", "snapshot_id")], "project_id", "project_id")
+    facts = _resolve(facts, snapshot_keys(t, "issue_status", versions), [("project_original_id", "project_original_id"),
                                        ("status_original_id", "original_id"), ("snapshot_id", "snapshot_id")],
                      "status_id", "status_id")
-    attrs = last_version_in_snapshot(attribute_versions(t.issue_attributes, t.projects),
-                                     ["kind", "project_original_id", "original_id"], ["name"], "attribute_id")
+    attrs = snapshot_keys(t, "issue_attributes", versions)
     for kind in ("type", "severity", "priority"):
         facts = _resolve(facts, attrs.where(F.col("kind") == kind),
                          [("project_original_id", "project_original_id"), (f"{kind}_original_id", "original_id"),
                           ("snapshot_id", "snapshot_id")], "attribute_id", f"{kind}_id")
-    members = last_version_in_snapshot(member_versions(t.projects), ["original_id"], ["user_name"], "user_id")
-    facts = _resolve(facts, members, [("assignee_original_id", "original_id"), ("snapshot_id", "snapshot_id")],
+    facts = _resolve(facts, snapshot_keys(t, "users", versions), [("assignee_original_id", "original_id"), ("snapshot_id", "snapshot_id")],
                      "user_id", "assignee_id")
     return facts, quarantined
 
 
-def user_role_rows(t) -> DataFrame:
+def user_role_rows(t, versions: Versions | None = None) -> DataFrame:
     """Distinct (snapshot, member, role) where the role is listed in that snapshot, with surrogates."""
     listed_roles = (t.projects.select("snapshot_id", F.explode("roles").alias("r"))
                     .select(F.col("r.id").alias("_role"), F.col("snapshot_id").alias("_role_snapshot"))
@@ -168,8 +169,7 @@ def user_role_rows(t) -> DataFrame:
     links = members.join(listed_roles, cond, "left_semi").select(
         F.col("snapshot_id").cast("int").alias("load_id"), "snapshot_id",
         id_text("member_id").alias("user_original_id"), id_text("role").alias("role_original_id"))
-    users = last_version_in_snapshot(member_versions(t.projects), ["original_id"], ["user_name"], "user_id")
-    roles = last_version_in_snapshot(role_versions(t.projects), ["original_id"], ["role_name"], "role_id")
+    users, roles = snapshot_keys(t, "users", versions), snapshot_keys(t, "roles", versions)
     links = _resolve(links, users, [("user_original_id", "original_id"), ("snapshot_id", "snapshot_id")],
                      "user_id", "user_id")
     links = _resolve(links, roles, [("role_original_id", "original_id"), ("snapshot_id", "snapshot_id")],
@@ -179,13 +179,13 @@ def user_role_rows(t) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def write_task_facts(store: WarehouseStore, t) -> DataFrame:
+def write_task_facts(store: WarehouseStore, t, versions: Versions | None = None) -> DataFrame:
     """Write the task fact (with tag names) and its quarantine per load; return the stored fact.
 
     The bridge is then built from the stored fact: the newest-row pick over
     the largest table runs once per load, and the stored table cuts the lineage.
     """
-    facts, quarantined = task_fact_rows(t)
+    facts, quarantined = task_fact_rows(t, versions)
     stored = facts.drop("snapshot_id")
     store.write_loads(stored, "fact_tasks")
     store.write_loads(quarantined.withColumn("load_id", F.col("snapshot_id").cast("int")), "quarantine_tasks")

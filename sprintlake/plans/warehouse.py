@@ -15,7 +15,10 @@ earlier load's files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +31,7 @@ from sprintlake.operators.snapshots import snapshot_dates
 from sprintlake.plans import dimensions as dims
 from sprintlake.plans import facts
 from sprintlake.plans.common import open_tables
+from sprintlake.plans.dimensions import DIMENSIONS
 from sprintlake.schemas import TRACKER_TOOL_ID
 from sprintlake.session import warehouse_dir
 from sprintlake.sources.tables import TrackerTables
@@ -39,24 +43,6 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
 ])
 
-# Dimension tables: name -> (version builder, business key, attributes).
-DIMENSIONS = {
-    "projects": (lambda t: dims.project_versions(t.projects), ["original_id"], dims.PROJECT_ATTRS),
-    "users": (lambda t: dims.member_versions(t.projects), ["original_id"], ["user_name"]),
-    "roles": (lambda t: dims.role_versions(t.projects), ["original_id"], ["role_name"]),
-    "status": (lambda t: dims.status_versions(t.tasks, t.projects), ["project_original_id", "original_id"],
-               ["status_name"]),
-    "issue_status": (lambda t: dims.status_versions(t.issues, t.projects), ["project_original_id", "original_id"],
-                     ["status_name"]),
-    "tags": (lambda t: dims.tag_versions(t.tasks, t.projects), ["project_original_id", "original_id"], ["tag_name"]),
-    "epics": (lambda t: dims.epic_versions(t.epics, t.projects), ["project_original_id", "original_id"],
-              ["epic_name", "is_finished"]),
-    "stories": (lambda t: dims.story_versions(t.stories, t.epics, t.projects), ["project_original_id", "original_id"],
-                ["story_name", "is_finished", "epic_original_id"]),
-    "issue_attributes": (lambda t: dims.attribute_versions(t.issue_attributes, t.projects),
-                         ["kind", "project_original_id", "original_id"], ["name"]),
-}
-
 
 def load_manifest_rows(projects: DataFrame, tool_id: int = 1) -> DataFrame:
     """``(load_id, load_date, tool_id, project_original_id)`` per snapshot and listed project."""
@@ -101,6 +87,17 @@ def unfinished_loads(projects: DataFrame, store: WarehouseStore) -> list[int]:
     return sorted(r.load_id for r in missing.select("load_id").distinct().collect())
 
 
+def check_surrogates(versions: Callable[[str], DataFrame]) -> None:
+    """Fail if two versions of a dimension have the same surrogate: keys are hashes, so this is possible."""
+    keys = None
+    for name in DIMENSIONS:
+        rows = versions(name).select(F.lit(name).alias("dimension"), F.col(facts.SURROGATES[name]).alias("key"))
+        keys = rows if keys is None else keys.unionByName(rows)
+    shared = keys.groupBy("dimension", "key").count().where("count > 1").first()
+    if shared:
+        raise ValueError(f"{shared['count']} versions of {shared.dimension} share the key {shared.key}")
+
+
 def run_load(spark: SparkSession, source_dir: str, warehouse: str | None = None,
              snapshots: list[int] | None = None, reload: bool = False, parallel_writes: int = 4) -> dict:
     """Load every landed snapshot that the manifest lacks (or only ``snapshots``).
@@ -123,30 +120,37 @@ def run_load(spark: SparkSession, source_dir: str, warehouse: str | None = None,
     def load_col(df):
         return df.withColumn("load_id", F.col("snapshot_id").cast("int"))
 
-    def write_dimension(name, build):
-        return lambda: store.write_loads(load_col(build(t)), name)
+    built = {name: build(t) for name, (build, _, _) in DIMENSIONS.items()}
+
+    def write_dimension(name):
+        return lambda: store.write_loads(load_col(built[name]), name)
+
+    def stored_versions(name):
+        return store.read_run(name, built[name].schema)
 
     def write_issue_facts():
-        issue_facts, issue_quarantine = facts.issue_fact_rows(t)
+        issue_facts, issue_quarantine = facts.issue_fact_rows(t, stored_versions)
         store.write_loads(issue_facts.drop("snapshot_id"), "fact_issues")
         store.write_loads(load_col(issue_quarantine), "quarantine_issues")
 
     def write_tasks_and_tags():
         # The bridge is built from the stored fact rows of the loads being written.
-        stored = facts.write_task_facts(store, t).where(F.col("load_id").isin([int(s) for s in pending]))
-        store.write_loads(facts.task_tag_rows(stored, t), "task_tag")
+        stored = facts.write_task_facts(store, t, stored_versions)
+        store.write_loads(facts.task_tag_rows(stored, t, stored_versions), "task_tag")
 
-    writers = [write_dimension(name, build) for name, (build, _, _) in DIMENSIONS.items()]
-    writers += [write_tasks_and_tags, write_issue_facts,
-                lambda: store.write_loads(facts.user_role_rows(t), "user_role")]
+    # The dimensions come first: the facts take their keys from the stored versions.
+    first = [write_dimension(name) for name in DIMENSIONS]
     if not store.exists("dates"):
-        writers.append(lambda: store.replace(calendar(spark), "dates"))
+        first.append(lambda: store.replace(calendar(spark), "dates"))
+    then = [write_tasks_and_tags, write_issue_facts, lambda: check_surrogates(stored_versions),
+            lambda: store.write_loads(facts.user_role_rows(t, stored_versions), "user_role")]
     # Independent tables are written as concurrent Spark jobs, so small tables
     # fill the cluster while the facts run; any failure stops the load before
     # its manifest rows exist.
     with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-        for future in [pool.submit(w) for w in writers]:
-            future.result()
+        for writers in (first, then):
+            for future in [pool.submit(w) for w in writers]:
+                future.result()
     # Commit: the manifest rows of these loads are written last.
     manifest = load_manifest_rows(t.projects, TRACKER_TOOL_ID).select(
         *[f.name for f in MANIFEST_SCHEMA.fields if f.name != "run_id"])
@@ -234,6 +238,23 @@ def resume_load_after_stop(spark: SparkSession, source_dir: str, warehouse: str
     return load_manifest(spark, source_dir, warehouse or warehouse_dir(spark, source_dir, "resume_load"))
 
 
+def versions_changed(store: WarehouseStore, name: str, committed: DataFrame, load_id: int) -> DataFrame:
+    """``(table_name, load_id, opened, closed)``: versions that a load opened in a dimension, and those these closed.
+
+    Of earlier loads, only the business keys are read.
+    """
+    _, keys, _ = DIMENSIONS[name]
+    stored = store.read_committed(name, T.StructType([T.StructField(k, T.StringType()) for k in keys]), committed)
+    new = stored.where(F.col("load_id") == load_id).groupBy(*keys).agg(F.count(F.lit(1)).alias("versions"))
+    earlier = stored.where(F.col("load_id") < load_id).select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    # Each version closes the one before it: in this load, or in the last earlier load that has the key.
+    changes = (new.select(F.col("versions").alias("opened"), (F.col("versions") - 1).alias("closed"))
+               .unionAll(new.join(earlier, same, "left_semi").select(F.lit(0), F.lit(1))))
+    return changes.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("opened", "closed")]).select(
+        F.lit(name).alias("table_name"), F.lit(load_id).cast("int").alias("load_id"), "opened", "closed")
+
+
 def append_snapshot(spark: SparkSession, source_dir: str, warehouse: str | None = None,
                     snapshot_id: int | None = None) -> DataFrame:
     """Merge one landed snapshot (default: the newest) into a warehouse holding the earlier ones.
@@ -253,17 +274,7 @@ def append_snapshot(spark: SparkSession, source_dir: str, warehouse: str | None
     if before:
         run_load(spark, source_dir, wh, snapshots=before)
     run_load(spark, source_dir, wh, snapshots=[snapshot_id])
-    # One scalar: the appended load's date, from its manifest rows.
-    load_date = (read_manifest(spark, wh).where(F.col("load_id") == snapshot_id)
-                 .agg(F.min("load_date")).first()[0])
-    parts = []
-    for name, (build, _, _) in DIMENSIONS.items():
-        hist = read_dimension(spark, wh, name, build(base).schema)
-        parts.append(hist.agg(
-            F.count_if(F.col("load_id") == snapshot_id).alias("opened"),
-            F.count_if(F.col("end_date") == F.lit(load_date)).alias("closed"))
-            .select(F.lit(name).alias("table_name"), F.lit(snapshot_id).cast("int").alias("load_id"),
-                    "opened", "closed"))
+    parts = [versions_changed(WarehouseStore(spark, wh), name, committed_runs(spark, wh), snapshot_id) for name in DIMENSIONS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

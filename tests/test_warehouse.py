@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from sprintlake.plans import warehouse as W
@@ -110,3 +111,23 @@ def test_lookup_user_keys_gives_current_versions(spark):
     got = {r.tracker_id: r.user_id for r in found.collect()}
     assert got.pop(999999999) is None
     assert got == current
+
+
+@pytest.mark.parametrize("source", ["sf0.001", "odd"])
+def test_appended_changes_equal_those_in_the_history(spark, tmp_path, source):
+    src, root = data_dir(source), str(tmp_path)
+    changes = {r.table_name: (r.opened, r.closed) for r in W.append_snapshot(spark, src, root).collect()}
+    t = open_tables(spark, src)
+    newest = t.projects.agg(F.max("snapshot_id")).first()[0]
+    day = W.read_manifest(spark, root).where(F.col("load_id") == newest).first().load_date
+    for name, (build, _, _) in W.DIMENSIONS.items():
+        history = W.read_dimension(spark, root, name, build(t).schema)
+        assert changes[name] == (history.where(F.col("load_id") == newest).count(), history.where(F.col("end_date") == day).count()), name
+
+
+def test_shared_surrogates_stop_a_load(spark):
+    versions = W.dims.project_versions(open_tables(spark, data_dir("sf0.001")).projects)
+    keys = {name: versions.select(F.col("project_id").alias(key)) for name, key in W.facts.SURROGATES.items()}
+    W.check_surrogates(keys.get)
+    with pytest.raises(ValueError, match="2 versions of tags share the key"):
+        W.check_surrogates((keys | {"tags": keys["tags"].unionAll(keys["tags"].limit(1))}).get)
