@@ -23,8 +23,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintlake.llm.common import keyed, read, saved
-from sprintlake.session import shared_dir
+from sprintlake.llm.common import keyed, read
+from sprintlake.session import saved, shared_dir
 
 #: Smaller payloads are always stored, as a reference to another copy saves nothing.
 LEAST_SHARED_BYTES = 100

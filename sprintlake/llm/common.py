@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintlake.session import shared_dir
-
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
@@ -31,16 +29,6 @@ def documents_of(documents: DataFrame) -> DataFrame:
     return keyed(documents, "doc_id", text="string")
 
 
-def saved(rows: DataFrame) -> DataFrame:
-    """The rows, written to the cluster's checkpoint folder and read from there.
-
-    What follows neither repeats the work before it nor depends on the
-    executors that did it.
-    """
-    shared_dir(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, which its owner sets by the size of the input."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintlake.llm import hashing
-from sprintlake.llm.common import documents_of, partitions, read, saved
+from sprintlake.llm.common import documents_of, partitions, read
+from sprintlake.session import saved
 
 #: Bytes of a passage that is removed where it repeats earlier text.
 LENGTH = 100

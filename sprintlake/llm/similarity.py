@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintlake.llm import hashing
-from sprintlake.llm.common import documents_of, partitions, read, saved
+from sprintlake.llm.common import documents_of, partitions, read
+from sprintlake.operators.groups import components
+from sprintlake.session import saved
 
 SHINGLE_WORDS = 5
 #: Similarity from which two documents are linked, as a ratio of whole numbers.
@@ -174,30 +176,6 @@ def linked(pairs: DataFrame, similar: tuple[int, int]) -> DataFrame:
     return pairs.where(F.col("both") * (up + down) >= up * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
-def _star(edges: DataFrame, upward: bool) -> DataFrame:
-    """Hang the neighbours b of every a below the smallest of them and a: only larger ones, or all and a itself."""
-    least = edges.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("low"))
-    moved = edges.join(least, "a").where("b > a" if upward else "true").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    out = moved if upward else moved.unionAll(least)
-    return out.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-
-
-def components(links: DataFrame) -> DataFrame:
-    """(doc_id, component): the smallest id that links (a, b) lead to, for every id in a link but these smallest.
-
-    The number of rounds grows with the logarithm of the longest chain of
-    links. Lists of neighbours are never gathered.
-    """
-    edges = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = state = None
-    while before is None or state != before:
-        before = state
-        both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        edges = saved(_star(_star(both, True), False))
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-    return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("component"))
-
-
 def unconnected(places: DataFrame, near: DataFrame, groups: DataFrame, similar: tuple[int, int]) -> DataFrame:
     """Pairs (a, b) that may be similar and that no chain of links connects yet.
 
@@ -209,7 +187,7 @@ def unconnected(places: DataFrame, near: DataFrame, groups: DataFrame, similar:
     up, down = similar
 
     def group(x: str) -> DataFrame:
-        return groups.select(F.col("doc_id").alias(x), F.col("component").alias(f"group_{x}"))
+        return groups.select(F.col("id").alias(x), F.col("component").alias(f"group_{x}"))
 
     sizes = places.select(F.col("doc_id").alias("a"), F.col("n").alias("size"), "largest").distinct()
     members = saved(near.join(group("a"), "a", "left").join(group("b"), "b", "left").join(sizes, "a").select(
@@ -263,7 +241,7 @@ def similar_groups(documents: DataFrame, size: int = SHINGLE_WORDS, similar: tup
     links = linked(near, similar)
     rest = saved(unconnected(places, near, components(links), similar))
     groups = components(links.unionAll(linked(compared(rest, sets), similar)))
-    joined = names.join(groups.withColumnRenamed("doc_id", "name"), "name", "left").select(
+    joined = names.join(groups.withColumnRenamed("id", "name"), "name", "left").select(
         "same", "n", F.coalesce("component", "name").alias("component_id"))
     return every.select("doc_id", "same", "n").join(joined, ["same", "n"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
