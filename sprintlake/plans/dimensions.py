@@ -11,14 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sprintlake.functions.ids import id_text, surrogate_key
 from sprintlake.operators.current import member_entries_of
 from sprintlake.operators.history import last_version_in_snapshot, version_rows, with_history
 from sprintlake.operators.snapshots import snapshot_dates
 from sprintlake.plans.common import open_tables
-from sprintlake.schemas import DEFAULT_EPIC_ID, DEFAULT_EPIC_NAME, TRACKER_TOOL_ID
+from sprintlake.schemas import DEFAULT_EPIC_ID, DEFAULT_EPIC_NAME, TOOL_NAMES, TRACKER_TOOL_ID
 from sprintlake.session import warehouse_dir
 from sprintlake.sources.warehouse import WarehouseStore
 
@@ -163,6 +162,36 @@ def _history(versions: DataFrame, keys, attrs, projects: DataFrame, changed_only
 HISTORY_COLUMNS = ["load_id", "seq", "start_date", "end_date", "is_current"]
 
 
+def tools_history(spark: SparkSession, source_dir: str, names: dict[int, str] = TOOL_NAMES,
+                  warehouse: str | None = None) -> DataFrame:
+    """Versioned dimension of the tools that dashboard users have accounts with.
+
+    Accounts hold only a tool's number; ``names`` gives its name, else it is
+    ``tool <number>``. Every run records the names it finds, and a changed
+    name opens a version.
+    """
+    t = open_tables(spark, source_dir)
+    store = WarehouseStore(spark, warehouse or warehouse_dir(spark, source_dir, "tools_history"))
+    name = F.coalesce(*[F.when(F.col("tool_id") == i, F.lit(x)) for i, x in names.items()],
+                      F.concat(F.lit("tool "), F.col("tool_id").cast("string")))
+    found = (t.app_accounts.select("tool_id").where(F.col("tool_id").isNotNull()).distinct()
+             .select("tool_id", name.alias("tool_name"), F.current_timestamp().alias("first_fetched_at"),
+                     F.unix_date(F.current_date()).cast("long").alias("snapshot_id")))
+    store.write_loads(found.withColumn("load_id", F.col("snapshot_id").cast("int")), "tools")
+    versions = store.read("tools", found.schema)
+    days = versions.select("snapshot_id", F.date_from_unix_date(F.col("snapshot_id").cast("int")).alias("snapshot_date")).distinct()
+    return (with_history(versions, ["tool_id"], ["tool_name"], days, changed_only=True)
+            .select("tool_id", "tool_name", "seq", "start_date", "end_date", "is_current"))
+
+
+def current_rows_of_tool(dimension: DataFrame, tools: DataFrame, name: str) -> DataFrame:
+    """The current rows of a dimension that belong to a tool, named whatever its case; an unknown name is an error."""
+    chosen = tools.where(F.col("is_current") & (F.lower("tool_name") == name.lower())).select("tool_id")
+    if chosen.isEmpty():
+        raise ValueError(f"no tool is named {name}")
+    return dimension.where("is_current").join(chosen, "tool_id", "left_semi")
+
+
 def projects_history(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Versioned project dimension, one version per project and snapshot.
 

@@ -28,7 +28,6 @@ from sprintlake.functions.dates import calendar
 from sprintlake.functions.ids import id_text
 from sprintlake.operators.history import with_history
 from sprintlake.operators.snapshots import snapshot_dates
-from sprintlake.plans import dimensions as dims
 from sprintlake.plans import facts
 from sprintlake.plans.common import open_tables
 from sprintlake.plans.dimensions import DIMENSIONS

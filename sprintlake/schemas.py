@@ -8,6 +8,8 @@ scan read only the columns a job uses.
 from __future__ import annotations
 
 TRACKER_TOOL_ID = 1
+# Names of the tools that dashboard users have accounts with.
+TOOL_NAMES = {TRACKER_TOOL_ID: "tracker"}
 
 TRACKER_PROJECTS = (
     "id BIGINT, snapshot_id BIGINT, fetched_at TIMESTAMP, name STRING, description STRING, "

@@ -303,11 +303,15 @@ def _fold_issues(batch: DataFrame, prev: int | None, version: int, state: Versio
         "counts": fold_items(state, "issues", prev, version, issues,
                              ["project", "type", "severity", "priority", "created_at"], [], contribution,
                              "issue_counts"),
-        "attributes": merge_small(state, "attributes", prev, version, attrs,
-                                  lambda d: fold_max(d, ["attr_kind", "project", "id", "snapshot_id"], "named")),
         "projects": merge_small(state, "projects", prev, version, projects,
                                 lambda d: fold_max(d, ["project"], "last_snapshot_id")),
     }
+    # Names of snapshots before a project's newest one can't be asked for again, so the state doesn't keep them.
+    last = parts["projects"].select(F.col("project").alias("_p"), F.col("last_snapshot_id").alias("_s"))
+    outdated = (F.col("project") == F.col("_p")) & (F.col("snapshot_id") < F.col("_s"))
+    parts["attributes"] = merge_small(
+        state, "attributes", prev, version, attrs,
+        lambda d: fold_max(d, ["attr_kind", "project", "id", "snapshot_id"], "named").join(last, outdated, "left_anti"))
     batch.unpersist()
     state.write(_issue_type_result(parts), "result", version)
 

@@ -41,6 +41,10 @@ class VersionedState:
                       if s.getPath().getName().startswith("v="))
 
     def last_committed_before(self, batch_id: int) -> int | None:
+        # Mostly the batch just before; only after a stop are all markers listed.
+        fs, p = self._fs(self.path("commits", batch_id - 1))
+        if fs.exists(p):
+            return batch_id - 1
         earlier = [v for v in self.committed() if v < batch_id]
         return earlier[-1] if earlier else None
 

@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from sprintlake.plans import dimensions
 from sprintlake.plans import warehouse as W
 from sprintlake.plans.common import open_tables
 from sprintlake.sources.warehouse import WarehouseStore
@@ -41,7 +42,7 @@ def test_resume_after_stop_equals_one_load(spark):
     facts, _ = W.facts.task_fact_rows(t)
     partial = facts.where((F.col("snapshot_id") == 3) & (F.col("original_id").substr(-1, 1) < "5"))
     store.write_loads(partial.drop("snapshot_id", "tags"), "fact_tasks")
-    projects = W.dims.project_versions(t.projects).where(F.col("snapshot_id") == 3)
+    projects = dimensions.project_versions(t.projects).where(F.col("snapshot_id") == 3)
     store.write_loads(projects.withColumn("load_id", F.col("snapshot_id").cast("int")), "projects")
 
     manifest = W.resume_load_after_stop(spark, src, stopped)
@@ -61,7 +62,7 @@ def test_stopped_reload_leaves_what_readers_had(spark, tmp_path):
     before = _snapshot(WarehouseStore(spark, root), spark, tables)
     # A reload stops after it has written a part of one table.
     stopped = WarehouseStore(spark, root)
-    projects = W.dims.project_versions(open_tables(spark, src).projects).limit(1)
+    projects = dimensions.project_versions(open_tables(spark, src).projects).limit(1)
     stopped.write_loads(projects.withColumn("load_id", F.col("snapshot_id").cast("int")), "projects")
     assert _snapshot(stopped, spark, tables) == before
     W.resume_load_after_stop(spark, src, root)
@@ -92,7 +93,7 @@ def test_append_snapshot_closes_superseded_versions(spark):
     n_projects = open_tables(spark, src).projects.where("snapshot_id = 6").select("id").distinct().count()
     assert changes["projects"].opened == n_projects
     assert changes["projects"].closed == n_projects
-    history = W.read_dimension(spark, wh, "projects", W.dims.project_versions(open_tables(spark, src).projects).schema)
+    history = W.read_dimension(spark, wh, "projects", dimensions.project_versions(open_tables(spark, src).projects).schema)
     current = history.where("is_current").groupBy("original_id").count()
     assert current.where("count > 1").count() == 0
     assert history.where("is_current").count() == n_projects
@@ -102,7 +103,7 @@ def test_lookup_user_keys_gives_current_versions(spark):
     src = data_dir("sf0.001")
     wh = tempfile.mkdtemp(prefix="wh-lookup-")
     W.run_load(spark, src, wh)
-    schema = W.dims.member_versions(open_tables(spark, src).projects).schema
+    schema = dimensions.member_versions(open_tables(spark, src).projects).schema
     users = W.read_dimension(spark, wh, "users", schema)
     ids = spark.createDataFrame([(r.original_id,) for r in users.select("original_id").distinct().collect()]
                                 + [("999999999",)], "tracker_id string").select(F.col("tracker_id").cast("long"))
@@ -126,7 +127,7 @@ def test_appended_changes_equal_those_in_the_history(spark, tmp_path, source):
 
 
 def test_shared_surrogates_stop_a_load(spark):
-    versions = W.dims.project_versions(open_tables(spark, data_dir("sf0.001")).projects)
+    versions = dimensions.project_versions(open_tables(spark, data_dir("sf0.001")).projects)
     keys = {name: versions.select(F.col("project_id").alias(key)) for name, key in W.facts.SURROGATES.items()}
     W.check_surrogates(keys.get)
     with pytest.raises(ValueError, match="2 versions of tags share the key"):
