@@ -1,8 +1,9 @@
 """Toxicity: a linear-chain conditional random field that tags toxic spans.
 
 Labels are given per document. Tokens are labelled from them first: in toxic
-documents, a word counts as toxic if it, or its beginning, occurs in toxic
-documents far more often than in others. The field is trained on these tags.
+documents, a word counts as toxic if there is enough evidence that it, or its
+beginning, belongs to toxic documents. How much is enough is tried on a part of
+the labelled documents. The field is trained on these tags.
 Marginal probabilities from a forward and a backward pass give each document's
 score and the offsets of its toxic spans.
 """
@@ -27,9 +28,13 @@ WEIGHTS = 1 << 18
 TOXIC_FROM = 0.5
 #: Bytes at a word's beginning that are features of their own, beside the whole word.
 BEGINNINGS = (4, 5, 6)
-#: A word or beginning marks toxic words if it is in so many toxic documents and in so large a share of them,
-#: and so many times as frequent there as in others.
-LEAST_DOCUMENTS, LEAST_SHARE, LEAST_RATIO = 3, 0.015, 50
+#: A word or beginning can mark toxic words if it is in so many toxic documents, and so many times as frequent there as in others.
+LEAST_DOCUMENTS, LEAST_RATIO = 3, 15
+#: Levels of evidence that are tried, as logarithms of likelihood ratios. They ask for numbers of documents, not for a
+#: share of all, so that a small language's words can reach them too.
+LEVELS = (10, 20, 40, 80)
+#: One labelled document in so many judges the levels.
+JUDGES = 3
 
 
 class Field(NamedTuple):
@@ -100,8 +105,16 @@ def marginals(found: Tokens, field: Field) -> tuple[np.ndarray, np.ndarray, np.n
     return odds / (1 + odds), ahead, behind
 
 
-def _tags(rows: list[tuple[Tokens, np.ndarray]]) -> list[np.ndarray]:
-    """Toxic words of the labelled documents: see the module's description."""
+def scores(found: Tokens, toxic: np.ndarray) -> np.ndarray:
+    """The largest probability of each document's words, 0 without words. Some document must have words."""
+    out = np.zeros(len(found.first) - 1)
+    some = np.flatnonzero(np.diff(found.first))
+    out[some] = np.maximum.reduceat(toxic, found.first[some])
+    return out
+
+
+def _evidence(rows: list[tuple[Tokens, np.ndarray]]) -> np.ndarray:
+    """For each word and beginning, how much likelier its documents' labels are if it has a toxic share of its own (a logarithm)."""
     counts = np.zeros((2, len(BEGINNINGS) + 1, WEIGHTS))
     sizes = np.ones(2)
     for found, labels in rows:
@@ -110,18 +123,25 @@ def _tags(rows: list[tuple[Tokens, np.ndarray]]) -> list[np.ndarray]:
             own = np.unique(text * WEIGHTS + found.features[k])
             np.add.at(counts, (labels[own // WEIGHTS], k, own % WEIGHTS), 1)
         sizes += np.bincount(labels, minlength=2)
-    marks = (counts[1] >= LEAST_DOCUMENTS + LEAST_SHARE * sizes[1]) & (counts[1] / sizes[1] >= LEAST_RATIO * (counts[0] + 0.5) / sizes[0])
+    expected = counts.sum(0) * (sizes / sizes.sum())[:, None, None]
+    evidence = (counts * np.log(np.maximum(counts, 1) / np.where(counts > 0, expected, 1))).sum(0)
+    able = (counts[1] >= LEAST_DOCUMENTS) & (counts[1] / sizes[1] >= LEAST_RATIO * (counts[0] + 0.5) / sizes[0])
+    return np.where(able, evidence, 0)
+
+
+def _tags(rows: list[tuple[Tokens, np.ndarray]], marks: np.ndarray) -> list[np.ndarray]:
+    """Toxic words of the labelled documents: see the module's description."""
     return [np.any([marks[k][found.features[k]] for k in range(len(marks))], 0) & (np.repeat(labels, np.diff(found.first)) == 1)
             for found, labels in rows]
 
 
-def _fit(rows: list[tuple[Tokens, np.ndarray]]) -> Field:
+def _fit(rows: list[tuple[Tokens, np.ndarray]], marks: np.ndarray, passes: int = PASSES) -> Field:
     """Gradient ascent on the likelihood of the tags, with a step size per weight."""
     field = Field(np.zeros(WEIGHTS + 1), np.zeros((2, 2)))
     field.emission[-1] = -3
     squares, link_squares = np.full(WEIGHTS + 1, 1e-2), np.full((2, 2), 1e-2)
-    tagged = list(zip(rows, _tags(rows), strict=True))
-    for _ in range(PASSES):
+    tagged = list(zip(rows, _tags(rows, marks), strict=True))
+    for _ in range(passes):
         for (found, _labels), tags in tagged:
             if not len(tags):
                 continue
@@ -147,12 +167,31 @@ def _fit(rows: list[tuple[Tokens, np.ndarray]]) -> Field:
     return field
 
 
+def _level(learnt: list[tuple[Tokens, np.ndarray]], judges: list[tuple[Tokens, np.ndarray]]) -> int:
+    """The level of evidence with the smallest sum of two shares: toxic judges that are missed, and clean ones taken for toxic."""
+    evidence, errors = _evidence(learnt), []
+    for level in LEVELS:
+        field, wrong, sizes = _fit(learnt, evidence >= level, 1), np.zeros(2), np.ones(2)
+        for found, labels in judges:
+            if not found.first[-1]:
+                continue
+            toxic = scores(found, marginals(found, field)[0]) >= TOXIC_FROM
+            wrong += np.bincount(labels[toxic != labels], minlength=2)
+            sizes += np.bincount(labels, minlength=2)
+        errors.append((wrong / sizes).sum())
+    return LEVELS[int(np.argmin(errors))]
+
+
 def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = []
+    learnt, judges = [], []
     for batch in batches:
-        labels = batch["label"].to_numpy()
-        rows += [(found, labels[at : at + len(found.first) - 1]) for at, found in tokens(batch["text"])]
-    field = _fit(rows)
+        judging = np.arange(batch.num_rows) % JUDGES == JUDGES - 1
+        for rows, own in ((learnt, ~judging), (judges, judging)):
+            part = batch.filter(pa.array(own))
+            labels = part["label"].to_numpy()
+            rows += [(found, labels[at : at + len(found.first) - 1]) for at, found in tokens(part["text"])]
+    rows = learnt + judges
+    field = _fit(rows, _evidence(rows) >= _level(learnt, judges))
     yield pa.RecordBatch.from_arrays([pa.array([field.emission.astype(np.float32).tobytes()], pa.binary()),
                                       pa.array([field.links.tobytes()], pa.binary())], ["emission", "links"])
 
@@ -181,8 +220,7 @@ def toxic_spans(documents: DataFrame, field: Field, toxic_from: float = TOXIC_FR
                 places = np.zeros(0, np.int64)
                 if found.first[-1]:
                     toxic = marginals(found, sent.value)[0]
-                    some = np.flatnonzero(np.diff(found.first))
-                    score[some] = np.maximum.reduceat(toxic, found.first[some])
+                    score = scores(found, toxic)
                     places = np.flatnonzero(toxic >= toxic_from)
                     size = np.searchsorted(places, found.first).astype(np.int32)
                 spans = pa.StructArray.from_arrays([pa.array(found.starts[places]), pa.array(found.ends[places])], fields=list(kind.value_type))

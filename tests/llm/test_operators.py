@@ -149,6 +149,21 @@ def test_classifiers_tell_held_out_documents_apart(spark, texts, label):
     assert np.mean(held_out) > 0.95
 
 
+def test_toxic_words_of_a_small_topic(spark, texts):
+    """One toxic document in 80 has a word of its own. The marked words are invented for the test."""
+    chance = random.Random(4)
+    plain, rows = words(texts[109]), []
+    for i in range(4000):
+        own = chance.choices(plain, k=20)
+        if i % 5 == 0:
+            own[3] = "qqsnarl" if i % 400 == 0 else "zzgrumble"
+        rows.append((i, " ".join(own), int(i % 5 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = result(toxicity.toxic_spans(table, toxicity.train(table, table)).select("doc_id", "score"))
+    assert all(scores[i][0] >= 0.5 for i in range(0, 4000, 400))
+    assert sum(scores[i][0] >= 0.5 for i, _, y in rows if not y) < 32
+
+
 def test_classifiers_without_labels(spark, documents):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert quality.quality_scores(documents, quality.train(documents, none)).where("score = 0.5").count() > 100
