@@ -7,7 +7,8 @@ the passages are sorted by their text into a Burrows-Wheeler transform, of which
 only the ends of its runs are kept with samples. Streaming every stretch of text
 backwards through it gives its matching statistics: inside a run, a match with
 earlier text carries over from one byte to the one before; at the ends of runs, a
-sample decides.
+sample decides. An anchor that many different stretches share would make a group that
+grows with the corpus: their passages are spread one by one, by their own hashes.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,8 @@ LENGTH = 100
 ANCHOR_BYTES = 24
 #: A run of passages with one anchor; text is the hash of the bytes they cover.
 _STRETCH = np.dtype([("anchor", "<u8"), ("text", "<u8"), ("doc_id", "<i8"), ("start", "<i8"), ("passages", "<i4")])
+#: An anchor with more different stretches is frequent; related stretches then have SPLIT in its place.
+FREQUENT, SPLIT = 1_000, 0
 #: What is known of a stretch: its text also starts earlier, or only its anchor is found elsewhere.
 COPY, RELATED = 1, 2
 _PARTS = "bucket int, part long, copies binary, related binary"
@@ -116,7 +120,7 @@ def _parts(rows: list[tuple]) -> pa.Table:
     return pa.table([pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], ["bucket", "part", "copies", "related"])
 
 
-def _compare(table: pa.Table) -> pa.Table:
+def _compare(table: pa.Table, frequent: int) -> pa.Table:
     """Of the stretches in a bucket, copies of earlier ones, and first ones whose anchor other texts have too."""
     table = table.select(["bucket", "part", "copies", "related"])
     if table["bucket"][0].as_py() < 0:
@@ -125,11 +129,13 @@ def _compare(table: pa.Table) -> pa.Table:
     rows = np.concatenate(each)
     first = _first(rows)
     _, group, texts = np.unique(rows["anchor"], return_inverse=True, return_counts=True)
-    related = first & (np.bincount(group[first], minlength=len(texts))[group] > 1)
+    different = np.bincount(group[first], minlength=len(texts))[group]
+    related = first & (different > 1)
     out, at = [], 0
     for part, own in zip(table["part"].to_pylist(), each, strict=True):
         mine = slice(at, at + len(own))
         at += len(own)
+        own["anchor"][different[mine] > frequent] = SPLIT
         if (~first[mine] | related[mine]).any():
             out.append((0, part, pack(own[~first[mine]]), pack(own[related[mine]])))
     return _parts(out)
@@ -148,7 +154,7 @@ def _by_document(table: pa.Table) -> pa.Table:
 
 
 def _texts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The bytes of related stretches, with the byte before each."""
+    """The bytes of related stretches, or of each of their passages if the anchor is frequent."""
     for batch in batches:
         for part in (batch.slice(i, 200) for i in range(0, batch.num_rows, 200)):
             rows, texts = [], []
@@ -157,8 +163,43 @@ def _texts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
                 rows.append(own)
                 texts += [text[a : a + n + length - 1] for a, n in zip(own["start"].tolist(), own["passages"].tolist(), strict=True)]
             rows = np.concatenate(rows)
-            yield pa.RecordBatch.from_arrays([pa.array(rows["anchor"].astype(np.int64)), pa.array(rows["doc_id"]),
-                                              pa.array(rows["start"]), pa.array(texts, pa.binary())], ["anchor", "doc_id", "start", "text"])
+            split = rows["anchor"] == SPLIT
+            whole = rows[~split]
+            yield _located(whole["anchor"], whole, length, pa.array([x for x, y in zip(texts, split, strict=True) if not y], pa.binary()))
+            if split.any():
+                yield from _passages(rows[split], b"".join(x for x, y in zip(texts, split, strict=True) if y), length)
+
+
+def _located(keys: np.ndarray, rows: np.ndarray, length: int, texts: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(keys.astype(np.int64)), pa.array(rows["doc_id"]), pa.array(rows["start"]),
+         pa.array(rows["start"] + rows["passages"] + length - 1), texts], ["key", "doc_id", "start", "end", "text"])
+
+
+def _passages(rows: np.ndarray, texts: bytes, length: int, most: int = 50_000) -> Iterator[pa.RecordBatch]:
+    """The passages of stretches, whose texts stand back to back. Those that repeat others of them have no text."""
+    data, counts = np.frombuffer(texts, np.uint8), rows["passages"].astype(np.int64)
+    inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = np.arange(len(inner)) + np.repeat(np.arange(len(rows)) * (length - 1), counts)
+    own = np.repeat(rows, counts)
+    own["start"] += inner
+    own["passages"] = 1
+    own["text"] = hashing.stretch(hashing.prefix_sums(data), at, at + length)
+    first = _first(own)
+    repeats = own[~first]
+    if len(repeats):
+        # Passages that follow each other become one row.
+        cuts = np.flatnonzero(np.append(True, (np.diff(repeats["start"]) != 1) | (np.diff(repeats["doc_id"]) != 0)))
+        joined = repeats[cuts]
+        joined["passages"] = np.diff(np.append(cuts, len(repeats)))
+        yield _located(joined["text"], joined, length, pa.nulls(len(joined), pa.binary()))
+    own, at = own[first], at[first]
+    windows = np.lib.stride_tricks.sliding_window_view(data, length)
+    for i in range(0, len(own), most):
+        some = own[i : i + most]
+        ends = np.arange(len(some) + 1, dtype=np.int32) * np.int32(length)
+        yield _located(some["text"], some, length, pa.Array.from_buffers(
+            pa.binary(), len(some), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(windows[at[i : i + most]]))]))
 
 
 def earlier_matches(texts: list[bytes], length: int) -> np.ndarray:
@@ -194,17 +235,22 @@ def earlier_matches(texts: list[bytes], length: int) -> np.ndarray:
 
 
 def _mark(table: pa.Table, length: int) -> pa.Table:
-    """(doc_id, start, end) of the bytes that repeat earlier text, in a group of related stretches."""
+    """(doc_id, start, end) of the bytes that repeat earlier text, in a group of related stretches. Without a text, all of them do."""
+    known = table.filter(pc.is_null(table["text"])).select(["doc_id", "start", "end"])
+    table = table.filter(pc.is_valid(table["text"]))
+    if not len(table):
+        return known
     table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     found = earlier_matches(table["text"].to_pylist(), length)
     turn = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     (text, begin), (_, end) = np.nonzero(turn == 1), np.nonzero(turn == -1)
     start = table["start"].to_numpy()[text]
-    return pa.table({"doc_id": table["doc_id"].to_numpy()[text], "start": start + begin, "end": start + end + length - 1})
+    found = pa.table({"doc_id": table["doc_id"].to_numpy()[text], "start": start + begin, "end": start + end + length - 1})
+    return pa.concat_tables([known.cast(found.schema), found])
 
 
 def with_repeats_removed(documents: DataFrame, result: Callable[[bytes, np.ndarray, int], tuple], fields: dict[str, str],
-                         length: int = LENGTH, anchor: int = ANCHOR_BYTES) -> DataFrame:
+                         length: int = LENGTH, anchor: int = ANCHOR_BYTES, frequent: int = FREQUENT) -> DataFrame:
     """A row per document: doc_id and what result(text, kept bytes as booleans, number of removed spans) returns.
 
     A byte goes if `length` bytes around it also start earlier: in a document
@@ -212,13 +258,13 @@ def with_repeats_removed(documents: DataFrame, result: Callable[[bytes, np.ndarr
     """
     rows, buckets = documents_of(documents), 2 * partitions(documents.sparkSession)
     known = (rows.mapInArrow(lambda b: _spread(b, length, anchor, buckets), _PARTS)
-             .groupBy("bucket", F.when(F.col("bucket") < 0, F.col("part"))).applyInArrow(lambda t: _compare(t), _PARTS)
+             .groupBy("bucket", F.when(F.col("bucket") < 0, F.col("part"))).applyInArrow(lambda t: _compare(t, frequent), _PARTS)
              .groupBy("part").applyInArrow(lambda t: _by_document(t), "doc_id long, copies binary, related binary"))
     known = saved(known)
     marks = (rows.join(known.where("related is not null").select("doc_id", "related"), "doc_id")
-             .mapInArrow(lambda b: _texts(b, length), "anchor long, doc_id long, start long, text binary")
-             .groupBy(F.pmod("anchor", F.lit(4 * buckets))).applyInArrow(
-                 lambda t: _mark(t.select(["doc_id", "start", "text"]), length), "doc_id long, start long, end long")
+             .mapInArrow(lambda b: _texts(b, length), "key long, doc_id long, start long, end long, text binary")
+             .groupBy(F.pmod("key", F.lit(4 * buckets))).applyInArrow(
+                 lambda t: _mark(t.select(["doc_id", "start", "end", "text"]), length), "doc_id long, start long, end long")
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("marks")))
     spans = known.select("doc_id", "copies").join(marks, "doc_id", "left")
     names, types = ["doc_id", *fields], [pa.string() if x == "string" else pa.int64() for x in fields.values()]

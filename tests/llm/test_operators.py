@@ -9,8 +9,10 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sprintlake.llm import (archives, contamination, licences, lines, packing, quality, repeats, similarity, top_k,
@@ -55,7 +57,8 @@ def result(frame):
     return {r[0]: tuple(r)[1:] for r in frame.collect()}
 
 
-def test_long_repeated_passages(documents, texts):
+@pytest.mark.parametrize("frequent", [repeats.FREQUENT, 1])
+def test_long_repeated_passages(documents, texts, frequent):
     seen, wanted = set(), {}
     for i, text in texts.items():
         data = (text or "").encode()
@@ -66,10 +69,22 @@ def test_long_repeated_passages(documents, texts):
             seen.add(data[at : at + 100])
         wanted[i] = (np.frombuffer(data, np.uint8)[keep].tobytes(), int((~keep).sum()))
     got = repeats.with_repeats_removed(documents, lambda t, keep, n: (hashlib.sha256(repeats._kept(t, keep)).hexdigest(), int((~keep).sum())),
-                                       {"kept": "string", "n_removed": "long"})
+                                       {"kept": "string", "n_removed": "long"}, frequent=frequent)
     assert result(got) == {i: (hashlib.sha256(k).hexdigest(), n) for i, (k, n) in wanted.items()}
 
 
+def test_a_frequent_line_does_not_make_one_large_group():
+    """An invented line stands in every document, in different surroundings."""
+    chance = random.Random(6)
+    line = "this line of sixty bytes stands in every one of the documents"
+    texts = ["".join(chance.choices("abcdefgh ", k=90)) + line + "".join(chance.choices("abcdefgh ", k=90)) for _ in range(1500)]
+    documents = pa.table({"doc_id": range(1500), "text": texts})
+    spread = pa.Table.from_batches(repeats._spread(iter(documents.to_batches()), 100, 24, 1))
+    related = repeats._by_document(repeats._compare(spread, repeats.FREQUENT))
+    places = pa.Table.from_batches(repeats._texts(iter(documents.join(related, "doc_id").combine_chunks().to_batches()), 100))
+    assert len(places) > 1500 and max(Counter(places["key"].to_pylist()).values()) <= repeats.FREQUENT
+
+
 def test_licences(documents, texts):
     wanted = {}
     for i, text in texts.items():
