@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintlake.llm import hashing
-from sprintlake.llm.common import documents_of, keyed, read
+from sprintlake.llm.common import documents_of, read
 
 #: Words of a test passage that must appear in a row; a shorter item must appear whole.
 WINDOW = 13
@@ -28,13 +28,16 @@ _FOUND = ("doc_id long, n_words long, spans array<struct<start:long,end:long>>,
 
 
 class Suffixes(NamedTuple):
-    """The test suffixes to search for: keys of their words, lengths, items, and hashes of their first words."""
+    """The test suffixes to search for: keys of their words, lengths, rows of test items, and hashes of their first words.
+
+    names: the id of each row of test items, None if it has none.
+    """
 
     low: np.ndarray
     high: np.ndarray
     length: np.ndarray
     item: np.ndarray
-    names: list[str]
+    names: list[str | None]
     heads: dict[int, np.ndarray]
 
 
@@ -76,7 +79,7 @@ def suffixes(items: pa.Table, window: int) -> Suffixes:
     if not low:
         return Suffixes(*[np.zeros(0, np.int64)] * 4, [], {})
     return Suffixes(_keys(np.concatenate(low)), _keys(np.concatenate(high), 255), np.concatenate(length),
-                    np.concatenate(item), [str(x) for x in items["item_id"].to_pylist()],
+                    np.concatenate(item), [None if x is None else str(x) for x in items["item_id"].to_pylist()],
                     {d: np.unique(np.concatenate(x)) for d, x in heads.items()})
 
 
@@ -130,7 +133,8 @@ def search(texts: pa.ChunkedArray, tests: Suffixes, window: int) -> Iterator[tup
                     a, k = max(a, to), k + 1
             text = np.searchsorted(first, where, "right") - 1
             for k, i in np.unique(np.stack([text, tests.item[which]], 1), axis=0) if len(text) else ():
-                items[k].append(tests.names[i])
+                if tests.names[i] is not None and tests.names[i] not in items[k]:
+                    items[k].append(tests.names[i])
         yield at, counts, spans, items
 
 
@@ -140,15 +144,19 @@ def verbatim_matches(documents: DataFrame, benchmark: DataFrame, window: int = W
 
     Texts are compared by their words, A-Z lower-cased. Null and empty texts
     have no words and match nothing, as do items without words. Without test
-    items, no document has matches.
+    items, no document has matches. Every text of the benchmark is searched for:
+    those that share an id count as one item, and those without an id are in
+    spans but not in items.
     """
     spark = documents.sparkSession
-    rows, tests = documents_of(documents), keyed(benchmark, "item_id", text="string").where("text is not null")
+    rows = documents_of(documents)
+    tests = benchmark.select(benchmark["item_id"].cast("long").alias("item_id"), benchmark["text"].cast("string").alias("text"))
+    tests = tests.where("text is not null").distinct()
     size = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // block_bytes) + 1
     parts = []
     for block in range(blocks):
-        chosen = tests.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
+        chosen = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         sent = spark.sparkContext.broadcast(suffixes(chosen.toArrow(), window))
 
         def find(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
@@ -167,7 +175,7 @@ def verbatim_matches(documents: DataFrame, benchmark: DataFrame, window: int = W
         found = found.unionAll(part)
     return found.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.flatten(F.collect_list("items")).alias("items"))
+        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -143,6 +143,18 @@ def test_contamination(spark, documents, texts, block_bytes):
     assert {r.doc_id: ({j for s in r.spans for j in range(s.start, s.end)}, set(r["items"])) for r in found} == wanted
 
 
+@pytest.mark.parametrize("block_bytes", [10**6, 20])
+def test_every_benchmark_text_is_searched(spark, block_bytes):
+    """Invented items: two test sets number theirs from 1, one text is missing and one has no id."""
+    items = [(1, None), (1, "one two three"), (1, "four five six"), (2, "seven eight"), (None, "nine ten")]
+    texts = ["x one two three y four five six", "four five six", "seven eight", "z nine ten", "other words"]
+    documents = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = contamination.contamination(documents, spark.createDataFrame(items, "item_id long, text string"))
+    assert result(found.select("doc_id", "n_hit", "n_items")) == {0: (6, 1), 1: (3, 1), 2: (2, 1), 3: (2, 0), 4: (0, 0)}
+    matches = contamination.verbatim_matches(documents, spark.createDataFrame(items, "item_id long, text string"), block_bytes=block_bytes)
+    assert result(matches.select("doc_id", "items")) == {0: (["1"],), 1: (["1"],), 2: (["2"],), 3: ([],), 4: ([],)}
+
+
 @pytest.mark.parametrize("label", ["quality", "toxic"])
 def test_classifiers_tell_held_out_documents_apart(spark, texts, label):
     """The marked words are invented for the test."""
