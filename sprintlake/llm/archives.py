@@ -19,11 +19,11 @@ from typing import NamedTuple
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintlake.llm.common import keyed, read
+from sprintlake.llm.files import open_folder
 from sprintlake.session import saved, shared_dir
 
 #: Smaller payloads are always stored, as a reference to another copy saves nothing.
@@ -103,7 +103,7 @@ def write_archives(pages: DataFrame, folder: str, captured: str = "1970-01-01T00
     A task that runs again writes a file of its own; only captures of tasks that ended are returned.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = fs.FileSystem.from_uri(folder)
+        system, path = open_folder(folder)
         name, at, out = f"{path}/{uuid.uuid4().hex}.warc.gz", 0, None
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
@@ -118,8 +118,8 @@ def write_archives(pages: DataFrame, folder: str, captured: str = "1970-01-01T00
         if out:
             out.close()
 
-    fs_, path = fs.FileSystem.from_uri(folder)
-    fs_.create_dir(path)
+    system, path = open_folder(folder)
+    system.create_dir(path)
     return saved(pages.mapInArrow(write, _CAPTURES))
 
 
@@ -130,7 +130,7 @@ def _schema(fields: str) -> pa.Schema:
 def write_index(captures: DataFrame, folder: str, block: int = BLOCK_CAPTURES) -> list[tuple[str, int, str]]:
     """Write the captures' index; returns the first key and page of each index file, and its path."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = fs.FileSystem.from_uri(folder)
+        system, path = open_folder(folder)
         name, at, directory, rows, out = f"{path}/{uuid.uuid4().hex}.index", 0, [], [], None
         for batch in [*batches, None]:
             rows += [] if batch is None else zip(*(x.to_pylist() for x in batch.columns), strict=True)
@@ -157,7 +157,7 @@ class Archives:
     """Look-ups in archives through their index. The last directory and block stay in memory, as look-ups come in order."""
 
     def __init__(self, folder: str, files: list[tuple[str, int, str]]) -> None:
-        self.system, self.files = fs.FileSystem.from_uri(folder)[0], files
+        self.system, self.files = open_folder(folder)[0], files
         self.kept: dict[str, tuple] = {}
         self.open: dict[str, pa.NativeFile] = {}
 

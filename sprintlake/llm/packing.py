@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintlake.llm.common import documents_of, read
+from sprintlake.llm.tokens import Encoder, definition_of
 from sprintlake.session import saved
 
 CAPACITY = 1024
@@ -33,6 +35,7 @@ ISLAND_PIECES = 20_000
 POPULATION, CROSSOVERS = 4, 10
 _SPECIAL = {"<|endoftext|>": 50256}
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_SPACE = re.compile(r"\s{10000}")
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -43,19 +46,27 @@ def tokenizer(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=rank, special_tokens=_SPECIAL)
 
 
-def pieces(documents: DataFrame, ranks: bytes, capacity: int = CAPACITY) -> DataFrame:
+def pieces(documents: DataFrame, ranks: bytes, capacity: int = CAPACITY, definition: bytes | None = None) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): every document's tokens and an end mark, cut if longer than capacity.
 
     All pieces but the first are full. A null or empty text is its end mark alone.
+    ``ranks`` and ``definition`` (by default from the folder that TOKENIZER_DIR
+    names) state one vocabulary for two libraries: the faster one can't split
+    very long runs of white space, so texts with such runs go to the other.
     """
-    sent = documents.sparkSession.sparkContext.broadcast(ranks)
+    sent = documents.sparkSession.sparkContext.broadcast((ranks, definition or definition_of()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(sent.value).encode
+        encode, other = tokenizer(sent.value[0]).encode, None
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = np.array([*encode(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT], "<u4")
+                text = text.as_py() or ""
+                if _LONG_SPACE.search(text):
+                    other = other or Encoder(sent.value[1])
+                    ids = np.append(np.frombuffer(other.encode(text), np.uint32), np.uint32(END_OF_DOCUMENT)).astype("<u4")
+                else:
+                    ids = np.array([*encode(text, allowed_special="all"), END_OF_DOCUMENT], "<u4")
                 ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                 rows += [(doc_id, i, max(0, end - capacity), end - max(0, end - capacity),
                           zlib.crc32(ids[max(0, end - capacity) : end].tobytes())) for i, end in enumerate(ends)]

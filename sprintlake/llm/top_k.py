@@ -29,7 +29,7 @@ def whole_vectors(table: DataFrame, key: str = "vec_id", vector: str = "embeddin
     return rows.select(F.col(key).alias("id"), F.expr(f"transform({vector}, x -> cast(floor({scale}D * x) as long))").alias("v"))
 
 
-def _matrix(rows: pa.Table, width: int) -> np.ndarray:
+def matrix(rows: pa.Table, width: int) -> np.ndarray:
     """The vectors as rows; shorter ones are filled up with zeros."""
     out = np.zeros((len(rows), width), np.int64)
     vectors = rows["v"].combine_chunks()
@@ -42,10 +42,10 @@ def _matrix(rows: pa.Table, width: int) -> np.ndarray:
 def search_shard(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     """The k best rows of a shard for each query, itself left out; equal scores go to the smaller id."""
     width = max([len(x) for t in (queries, rows) for x in t["v"]], default=0)
-    vectors, ids = _matrix(rows, width), rows["id"].to_numpy()
+    vectors, ids = matrix(rows, width), rows["id"].to_numpy()
     order = np.argsort(vectors, axis=0, kind="stable")
     out = []
-    for query_id, query in zip(queries["id"].to_pylist(), _matrix(queries, width), strict=True):
+    for query_id, query in zip(queries["id"].to_pylist(), matrix(queries, width), strict=True):
         used = np.flatnonzero(query)
         lists = np.where(query[used] > 0, order[::-1, used], order[:, used])
         new = ids != query_id
