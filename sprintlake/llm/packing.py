@@ -9,23 +9,18 @@ lengths, and evolves again with them as a parent.
 
 from __future__ import annotations
 
-import base64
-import os
 import random
-import re
 import zlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintlake.llm.common import documents_of, read
-from sprintlake.llm.tokens import Encoder, definition_of
+from sprintlake.llm.tokens import Encoder, Vocabulary, vocabulary_of
 from sprintlake.session import saved
 
 CAPACITY = 1024
@@ -33,40 +28,22 @@ END_OF_DOCUMENT = 2
 ISLAND_PIECES = 20_000
 #: Packings kept on an island, and crossovers between two migrations.
 POPULATION, CROSSOVERS = 4, 10
-_SPECIAL = {"<|endoftext|>": 50256}
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_LONG_SPACE = re.compile(r"\s{10000}")
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-@cache
-def tokenizer(ranks: bytes) -> tiktoken.Encoding:
-    """A byte-level tokenizer from the lines of its rank file."""
-    rank = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=rank, special_tokens=_SPECIAL)
-
-
-def pieces(documents: DataFrame, ranks: bytes, capacity: int = CAPACITY, definition: bytes | None = None) -> DataFrame:
+def pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): every document's tokens and an end mark, cut if longer than capacity.
 
     All pieces but the first are full. A null or empty text is its end mark alone.
-    ``ranks`` and ``definition`` (by default from the folder that TOKENIZER_DIR
-    names) state one vocabulary for two libraries: the faster one can't split
-    very long runs of white space, so texts with such runs go to the other.
     """
-    sent = documents.sparkSession.sparkContext.broadcast((ranks, definition or definition_of()))
+    sent = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, other = tokenizer(sent.value[0]).encode, None
+        encode = Encoder(sent.value).encode
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                text = text.as_py() or ""
-                if _LONG_SPACE.search(text):
-                    other = other or Encoder(sent.value[1])
-                    ids = np.append(np.frombuffer(other.encode(text), np.uint32), np.uint32(END_OF_DOCUMENT)).astype("<u4")
-                else:
-                    ids = np.array([*encode(text, allowed_special="all"), END_OF_DOCUMENT], "<u4")
+                ids = np.append(encode(text.as_py()), np.uint32(END_OF_DOCUMENT))
                 ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                 rows += [(doc_id, i, max(0, end - capacity), end - max(0, end - capacity),
                           zlib.crc32(ids[max(0, end - capacity) : end].tobytes())) for i, end in enumerate(ends)]
@@ -184,12 +161,6 @@ def pack(parts: DataFrame, capacity: int = CAPACITY, island_pieces: int = ISLAND
                         (F.col("island") * 2**32 + F.col("bin")).alias("sequence_id"), "offset")
 
 
-def ranks_of(folder: str | None = None) -> bytes:
-    """The rank file of the byte-level tokenizer in a folder, by default the one TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        return file.read()
-
-
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents in sequences of 1024 tokens."""
-    return pack(pieces(read(spark, source_dir, "documents"), ranks_of()))
+    return pack(pieces(read(spark, source_dir, "documents"), vocabulary_of()))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from sprintlake.llm.common import documents_of, partitions, read
 from sprintlake.llm.files import open_folder
-from sprintlake.llm.tokens import Encoder, definition_of
+from sprintlake.llm.tokens import Encoder, Vocabulary, vocabulary_of
 from sprintlake.session import saved, shared_dir
 
 END_OF_DOCUMENT = 0
@@ -155,7 +155,7 @@ class _Writer:
         self._out.close()
 
 
-def write_tokens(documents: DataFrame, folder: str, definition: bytes, end: int = END_OF_DOCUMENT) -> DataFrame:
+def write_tokens(documents: DataFrame, folder: str, vocabulary: Vocabulary, end: int = END_OF_DOCUMENT) -> DataFrame:
     """Write all documents as token files and return (file, start), start being the number of ids in all files before.
 
     Documents are in ascending order of doc_id, within files and from file to
@@ -167,17 +167,17 @@ def write_tokens(documents: DataFrame, folder: str, definition: bytes, end: int
     system, path = open_folder(folder)
     system.create_dir(path)
     context = documents.sparkSession.sparkContext
-    sent = context.broadcast(definition)
+    sent = context.broadcast(vocabulary)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, writer, name = Encoder(sent.value), None, f"{uuid.uuid4().hex}.ids"
-        kind = "<u2" if max(encoder.vocabulary_size, end + 1) <= 1 << 16 else "<u4"
+        kind = "<u2" if max(encoder.size, end + 1) <= 1 << 16 else "<u4"
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 if writer is None:
                     system, path = open_folder(folder)
                     writer = _Writer(system, f"{path}/{name}", kind)
-                writer.add(doc_id.as_py(), np.append(np.frombuffer(encoder.encode(text.as_py()), np.uint32), np.uint32(end)))
+                writer.add(doc_id.as_py(), np.append(encoder.encode(text.as_py()), np.uint32(end)))
         if writer:
             writer.close()
             yield pa.RecordBatch.from_pydict({"file": [name], "first_id": [writer.names[0]],
@@ -211,4 +211,4 @@ def read_tokens(files: DataFrame, folder: str) -> DataFrame:
 def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all documents as token files in the shared folder and read every document back."""
     folder = f"{shared_dir(spark)}/sprintlake/tokens/{uuid.uuid4().hex}"
-    return read_tokens(write_tokens(read(spark, source_dir, "documents"), folder, definition_of()), folder)
+    return read_tokens(write_tokens(read(spark, source_dir, "documents"), folder, vocabulary_of()), folder)

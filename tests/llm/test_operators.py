@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sprintlake.llm import (archives, contamination, licences, lines, packing, quality, repeats, similarity, top_k,
+from sprintlake.llm import (archives, contamination, licences, lines, packing, quality, repeats, similarity, tokens, top_k,
                             toxicity)
 
 WORD = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -198,9 +198,9 @@ def test_classifiers_without_labels(spark, documents):
 
 
 def test_packing_round_trip(documents, texts):
-    ranks = packing.ranks_of(os.environ.get("TOKENIZER_DIR"))
-    rows = packing.pack(packing.pieces(documents, ranks, 64), 64, island_pieces=100).collect()
-    encode, sequences = packing.tokenizer(ranks).encode_ordinary, {}
+    vocabulary = tokens.vocabulary_of(os.environ.get("TOKENIZER_DIR"))
+    rows = packing.pack(packing.pieces(documents, vocabulary, 64), 64, island_pieces=100).collect()
+    encode, sequences = tokens.tokenizer(vocabulary.ranks).encode_ordinary, {}
     for i, text in texts.items():
         ids, at = np.array([*encode(text or ""), packing.END_OF_DOCUMENT], "<u4"), 0
         for r in sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece):
@@ -247,5 +247,5 @@ def test_empty_tables(spark, documents):
     tests = spark.createDataFrame([], "item_id long, text string")
     assert contamination.contamination(documents, tests).where("n_hit > 0").isEmpty()
     for frame in (repeats.without_repeats(none), licences.scan(none), lines.without_repeated_lines(none), similarity.similar_groups(none),
-                  packing.pack(packing.pieces(none, packing.ranks_of())), archives.with_references(pages)):
+                  packing.pack(packing.pieces(none, tokens.vocabulary_of())), archives.with_references(pages)):
         assert frame.isEmpty()

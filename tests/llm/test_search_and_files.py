@@ -137,11 +137,11 @@ def test_a_walk_ends_early_where_vectors_form_clusters(monkeypatch, large):
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    return Tokenizer.from_buffer(tokens.definition_of())
+    return Tokenizer.from_buffer(tokens.vocabulary_of().definition)
 
 
 def test_token_files_give_back_every_document(spark, documents, texts, tokenizer, tmp_path):
-    found = token_files.write_tokens(documents, str(tmp_path), tokens.definition_of())
+    found = token_files.write_tokens(documents, str(tmp_path), tokens.vocabulary_of())
     rows = {r[0]: tuple(r)[1:] for r in token_files.read_tokens(found, str(tmp_path)).collect()}
     at = 0
     for i, text in sorted(texts.items()):
@@ -157,7 +157,7 @@ def test_token_files_give_back_every_document(spark, documents, texts, tokenizer
 
 
 def test_token_files_of_no_documents(spark, documents, tmp_path):
-    found = token_files.write_tokens(documents.limit(0), str(tmp_path), tokens.definition_of())
+    found = token_files.write_tokens(documents.limit(0), str(tmp_path), tokens.vocabulary_of())
     assert not token_files.read_tokens(found, str(tmp_path)).count()
 
 
@@ -177,8 +177,8 @@ ODD_TEXTS = ["", " ", "  a", "it's  'll 12 3\x1c!\x1f \x85\x85a\xa0 \u3000b  ",
 @pytest.mark.parametrize("text", [*ODD_TEXTS, " " * 2_000_000 + "word", "\n" * 2_000_000 + "word", "ab " * 800_000], ids=range(10))
 def test_ids_equal_those_of_the_whole_text(spark, tokenizer, text):
     ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "u4")
-    assert np.frombuffer(tokens.Encoder(tokens.definition_of()).encode(text), "u4").tolist() == ids.tolist()
-    pieces = packing.pieces(spark.createDataFrame([(1, text)], "doc_id long, text string"), packing.ranks_of(), 2**30).collect()
+    assert tokens.Encoder(tokens.vocabulary_of()).encode(text).tolist() == ids.tolist()
+    pieces = packing.pieces(spark.createDataFrame([(1, text)], "doc_id long, text string"), tokens.vocabulary_of(), 2**30).collect()
     assert [(x.length, x.ids_crc32) for x in pieces] == [(len(ids) + 1, zlib.crc32(np.append(ids, 2).astype("<u4").tobytes()))]
 
 
