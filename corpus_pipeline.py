@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sprintlake.llm import contamination, lines, packing, similarity, toxicity
 from sprintlake.llm.common import read
+from sprintlake.llm.tokens import vocabulary_of
 from sprintlake.session import shared_dir
 
 
@@ -45,7 +46,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The places of all remaining documents in sequences of 1024 tokens."""
-    return packing.pack(packing.pieces(docs, packing.ranks_of()))
+    return packing.pack(packing.pieces(docs, vocabulary_of()))
 
 
 STAGES = [
