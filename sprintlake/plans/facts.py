@@ -29,7 +29,7 @@ from sprintlake.operators.snapshots import project_snapshot_pairs
 from sprintlake.plans.common import open_tables, sql_day, sql_tie_break
 from sprintlake.plans.dimensions import DIMENSIONS
 from sprintlake.schemas import TRACKER_TOOL_ID
-from sprintlake.session import warehouse_dir
+from sprintlake.session import saved, warehouse_dir
 from sprintlake.sources.warehouse import WarehouseStore
 
 FACT_TASK_COLUMNS = ["task_id", "tool_id", "original_id", "project_original_id", "status_original_id",
@@ -63,20 +63,24 @@ def snapshot_rows(rows: DataFrame, tie_break) -> DataFrame:
 
 
 def split_quarantine(rows: DataFrame, projects: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(kept, quarantined): rows with a valid creation day and a listed project, and the rest with a reason."""
+    """(kept, quarantined): rows with a valid creation day and a listed project, and the rest with a reason.
+
+    The judged rows are stored for both, so that what comes before (the pick of
+    the newest rows) runs once.
+    """
     pairs = project_snapshot_pairs(projects).withColumn("_listed", F.lit(True))
     cond = (F.col("project") == F.col("pair_project")) & (F.col("snapshot_id") == F.col("pair_snapshot_id"))
     flagged = (rows.join(pairs, cond, "left").drop("pair_project", "pair_snapshot_id")
                .withColumn("_created", tracker_date("created_date")))
     reason = (F.when(F.col("_created").isNull(), F.lit("invalid_created_date"))
               .when(F.col("_listed").isNull(), F.lit("unknown_project")))
-    flagged = flagged.withColumn("quarantine_reason", reason).drop("_listed")
+    flagged = saved(flagged.withColumn("quarantine_reason", reason).drop("_listed"))
     kept = flagged.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason")
     quarantined = flagged.where(F.col("quarantine_reason").isNotNull()).drop("_created")
     return kept, quarantined
 
 
-def _resolve(df: DataFrame, keys: DataFrame, on: list[tuple[str, str]], surrogate: str, alias: str) -> DataFrame:
+def resolve(df: DataFrame, keys: DataFrame, on: list[tuple[str, str]], surrogate: str, alias: str) -> DataFrame:
     """Left-join a (key, snapshot) -> surrogate lookup under the name ``alias``."""
     renamed = keys.select(*[F.col(k).alias(f"_{alias}_{k}") for _, k in on], F.col(surrogate).alias(alias))
     cond = None
@@ -103,14 +107,14 @@ def task_fact_rows(t, versions: Versions | None = None) -> tuple[DataFrame, Data
         F.lit(None).cast("int").alias("story_points"), "is_blocked",
         F.col("user_story").isNull().alias("is_storyless"),
         F.array_distinct(tag_names("tags")).alias("tag_names"))
-    facts = _resolve(facts, snapshot_keys(t, "projects", versions),
+    facts = resolve(facts, snapshot_keys(t, "projects", versions),
                      [("project_original_id", "original_id"), ("snapshot_id", "snapshot_id")], "project_id", "project_id")
-    facts = _resolve(facts, snapshot_keys(t, "status", versions), [("project_original_id", "project_original_id"),
+    facts = resolve(facts, snapshot_keys(t, "status", versions), [("project_original_id", "project_original_id"),
                                        ("status_original_id", "original_id"), ("snapshot_id", "snapshot_id")],
                      "status_id", "status_id")
-    facts = _resolve(facts, snapshot_keys(t, "users", versions), [("assignee_original_id", "original_id"), ("snapshot_id", "snapshot_id")],
+    facts = resolve(facts, snapshot_keys(t, "users", versions), [("assignee_original_id", "original_id"), ("snapshot_id", "snapshot_id")],
                      "user_id", "assignee_id")
-    facts = _resolve(facts, snapshot_keys(t, "stories", versions), [("project_original_id", "project_original_id"),
+    facts = resolve(facts, snapshot_keys(t, "stories", versions), [("project_original_id", "project_original_id"),
                                       ("story_original_id", "original_id"), ("snapshot_id", "snapshot_id")],
                      "story_id", "story_id")
     return facts, quarantined
@@ -126,7 +130,7 @@ def task_tag_rows(facts: DataFrame, t, versions: Versions | None = None) -> Data
                          F.col("original_id").alias("task_original_id"), "project_original_id", "task_id",
                          F.explode("tag_names").alias("tag_name"))
     tags = snapshot_keys(t, "tags", versions)
-    return (_resolve(pairs, tags, [("project_original_id", "project_original_id"), ("tag_name", "original_id"),
+    return (resolve(pairs, tags, [("project_original_id", "project_original_id"), ("tag_name", "original_id"),
                                    ("snapshot_id", "snapshot_id")], "tag_id", "tag_id")
             .select("load_id", "task_original_id", "project_original_id", "tag_name", "task_id", "tag_id"))
 
@@ -143,17 +147,17 @@ def issue_fact_rows(t, versions: Versions | None = None) -> tuple[DataFrame, Dat
         F.col("snapshot_id").cast("int").alias("load_id"), "snapshot_id",
         date_key("_created").alias("created_at"), date_key(tracker_date("modified_date")).alias("completed_at"),
         F.col("subject").alias("issue_name"))
-    facts = _resolve(facts, snapshot_keys(t, "projects", versions),
+    facts = resolve(facts, snapshot_keys(t, "projects", versions),
                      [("project_original_id", "original_id"), ("snapshot_id", "snapshot_id")], "project_id", "project_id")
-    facts = _resolve(facts, snapshot_keys(t, "issue_status", versions), [("project_original_id", "project_original_id"),
+    facts = resolve(facts, snapshot_keys(t, "issue_status", versions), [("project_original_id", "project_original_id"),
                                        ("status_original_id", "original_id"), ("snapshot_id", "snapshot_id")],
                      "status_id", "status_id")
     attrs = snapshot_keys(t, "issue_attributes", versions)
     for kind in ("type", "severity", "priority"):
-        facts = _resolve(facts, attrs.where(F.col("kind") == kind),
+        facts = resolve(facts, attrs.where(F.col("kind") == kind),
                          [("project_original_id", "project_original_id"), (f"{kind}_original_id", "original_id"),
                           ("snapshot_id", "snapshot_id")], "attribute_id", f"{kind}_id")
-    facts = _resolve(facts, snapshot_keys(t, "users", versions), [("assignee_original_id", "original_id"), ("snapshot_id", "snapshot_id")],
+    facts = resolve(facts, snapshot_keys(t, "users", versions), [("assignee_original_id", "original_id"), ("snapshot_id", "snapshot_id")],
                      "user_id", "assignee_id")
     return facts, quarantined
 
@@ -170,9 +174,9 @@ def user_role_rows(t, versions: Versions | None = None) -> DataFrame:
         F.col("snapshot_id").cast("int").alias("load_id"), "snapshot_id",
         id_text("member_id").alias("user_original_id"), id_text("role").alias("role_original_id"))
     users, roles = snapshot_keys(t, "users", versions), snapshot_keys(t, "roles", versions)
-    links = _resolve(links, users, [("user_original_id", "original_id"), ("snapshot_id", "snapshot_id")],
+    links = resolve(links, users, [("user_original_id", "original_id"), ("snapshot_id", "snapshot_id")],
                      "user_id", "user_id")
-    links = _resolve(links, roles, [("role_original_id", "original_id"), ("snapshot_id", "snapshot_id")],
+    links = resolve(links, roles, [("role_original_id", "original_id"), ("snapshot_id", "snapshot_id")],
                      "role_id", "role_id")
     return links.select("load_id", "user_original_id", "role_original_id", "user_id", "role_id")
 

@@ -8,17 +8,16 @@ load from the newest run listed there. A load or reload stopped at any point
 leaves readers with what they had; running it again loads exactly the
 snapshots whose projects the manifest lacks, and after that changes nothing.
 
-History columns of the dimensions (seq, start/end date, is_current) are not
-stored; they are derived on read, so appending a snapshot never rewrites an
-earlier load's files.
+Appending a snapshot never rewrites an earlier load's files: what it opens and
+closes is a table of its own (see ``versions``), from which current rows are
+read. Whole histories get their columns (seq, start/end date, is_current) on
+read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-from operator import and_
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +30,9 @@ from sprintlake.operators.snapshots import snapshot_dates
 from sprintlake.plans import facts
 from sprintlake.plans.common import open_tables
 from sprintlake.plans.dimensions import DIMENSIONS
+from sprintlake.plans.versions import VERSIONS, committed_changes, described, give_keys, with_keys, write_changes
 from sprintlake.schemas import TRACKER_TOOL_ID
-from sprintlake.session import warehouse_dir
+from sprintlake.session import saved, warehouse_dir
 from sprintlake.sources.tables import TrackerTables
 from sprintlake.sources.warehouse import WarehouseStore
 
@@ -86,15 +86,8 @@ def unfinished_loads(projects: DataFrame, store: WarehouseStore) -> list[int]:
     return sorted(r.load_id for r in missing.select("load_id").distinct().collect())
 
 
-def check_surrogates(versions: Callable[[str], DataFrame]) -> None:
-    """Fail if two versions of a dimension have the same surrogate: keys are hashes, so this is possible."""
-    keys = None
-    for name in DIMENSIONS:
-        rows = versions(name).select(F.lit(name).alias("dimension"), F.col(facts.SURROGATES[name]).alias("key"))
-        keys = rows if keys is None else keys.unionByName(rows)
-    shared = keys.groupBy("dimension", "key").count().where("count > 1").first()
-    if shared:
-        raise ValueError(f"{shared['count']} versions of {shared.dimension} share the key {shared.key}")
+def _stored_rows(t: TrackerTables, name: str) -> DataFrame:
+    return saved(described(name, DIMENSIONS[name][0](t)))
 
 
 def run_load(spark: SparkSession, source_dir: str, warehouse: str | None = None,
@@ -116,40 +109,38 @@ def run_load(spark: SparkSession, source_dir: str, warehouse: str | None = None,
     if not pending:
         return {"warehouse": store.root, "loaded": []}
 
-    def load_col(df):
-        return df.withColumn("load_id", F.col("snapshot_id").cast("int"))
-
-    built = {name: build(t) for name, (build, _, _) in DIMENSIONS.items()}
-
-    def write_dimension(name):
-        return lambda: store.write_loads(load_col(built[name]), name)
+    committed, runs = committed_runs(spark, store.root), all_runs(spark, store.root)
 
     def stored_versions(name):
-        return store.read_run(name, built[name].schema)
+        return store.read_run(name, keyed[name].schema)
 
     def write_issue_facts():
         issue_facts, issue_quarantine = facts.issue_fact_rows(t, stored_versions)
         store.write_loads(issue_facts.drop("snapshot_id"), "fact_issues")
-        store.write_loads(load_col(issue_quarantine), "quarantine_issues")
+        store.write_loads(issue_quarantine.withColumn("load_id", F.col("snapshot_id").cast("int")), "quarantine_issues")
 
     def write_tasks_and_tags():
         # The bridge is built from the stored fact rows of the loads being written.
         stored = facts.write_task_facts(store, t, stored_versions)
         store.write_loads(facts.task_tag_rows(stored, t, stored_versions), "task_tag")
 
-    # The dimensions come first: the facts take their keys from the stored versions.
-    first = [write_dimension(name) for name in DIMENSIONS]
-    if not store.exists("dates"):
-        first.append(lambda: store.replace(calendar(spark), "dates"))
-    then = [write_tasks_and_tags, write_issue_facts, lambda: check_surrogates(stored_versions),
-            lambda: store.write_loads(facts.user_role_rows(t, stored_versions), "user_role")]
     # Independent tables are written as concurrent Spark jobs, so small tables
     # fill the cluster while the facts run; any failure stops the load before
     # its manifest rows exist.
     with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-        for writers in (first, then):
-            for future in [pool.submit(w) for w in writers]:
-                future.result()
+        def together(*jobs):
+            return [future.result() for future in [pool.submit(job) for job in jobs]]
+
+        built = dict(zip(DIMENSIONS, together(*[partial(_stored_rows, t, name) for name in DIMENSIONS]), strict=True))
+        give_keys(store, built, pending)
+        keyed = with_keys(store, built)
+        # The dimensions come first: the facts take their keys from the stored versions.
+        first = [partial(store.write_loads, rows, name) for name, rows in keyed.items()]
+        if not store.exists("dates"):
+            first.append(lambda: store.replace(calendar(spark), "dates"))
+        together(*first)
+        together(write_tasks_and_tags, write_issue_facts, lambda: write_changes(store, pending, committed, runs),
+                 lambda: store.write_loads(facts.user_role_rows(t, stored_versions), "user_role"))
     # Commit: the manifest rows of these loads are written last.
     manifest = load_manifest_rows(t.projects, TRACKER_TOOL_ID).select(
         *[f.name for f in MANIFEST_SCHEMA.fields if f.name != "run_id"])
@@ -174,6 +165,30 @@ def committed_runs(spark: SparkSession, warehouse: str) -> DataFrame:
     return store.read("load_manifest", MANIFEST_SCHEMA).groupBy("load_id").agg(F.max("run_id").alias("run_id"))
 
 
+def all_runs(spark: SparkSession, warehouse: str) -> DataFrame:
+    """``(run_id)`` of every run that committed any load."""
+    store = WarehouseStore(spark, warehouse)
+    if not store.exists("load_manifest"):
+        return spark.createDataFrame([], "run_id STRING")
+    return store.read("load_manifest", MANIFEST_SCHEMA).select("run_id").distinct()
+
+
+def current_dimension(spark: SparkSession, warehouse: str, name: str, schema: T.StructType) -> DataFrame:
+    """The current versions of a stored dimension, with their history columns.
+
+    They are the versions that no load has closed; the histories they end are
+    not gone through.
+    """
+    store, own = WarehouseStore(spark, warehouse), facts.SURROGATES[name]
+    changes = committed_changes(spark, store, all_runs(spark, warehouse)).where(F.col("dimension") == name)
+    opened = (changes.where("seq is not null").join(changes.where("seq is null").select("key"), "key", "left_anti")
+              .select(F.col("key").alias(own), "seq"))
+    days = read_manifest(spark, warehouse).select("load_id", F.col("load_date").alias("start_date")).distinct()
+    return (store.read_committed(name, schema, committed_runs(spark, warehouse)).join(opened, own)
+            .join(F.broadcast(days), "load_id")
+            .withColumns({"end_date": F.lit(None).cast("date"), "is_current": F.lit(True)}))
+
+
 def read_dimension(spark: SparkSession, warehouse: str, name: str, schema: T.StructType,
                    changed_only: bool = False) -> DataFrame:
     """A stored dimension with its history columns, over finished loads only."""
@@ -237,23 +252,6 @@ def resume_load_after_stop(spark: SparkSession, source_dir: str, warehouse: str
     return load_manifest(spark, source_dir, warehouse or warehouse_dir(spark, source_dir, "resume_load"))
 
 
-def versions_changed(store: WarehouseStore, name: str, committed: DataFrame, load_id: int) -> DataFrame:
-    """``(table_name, load_id, opened, closed)``: versions that a load opened in a dimension, and those these closed.
-
-    Of earlier loads, only the business keys are read.
-    """
-    _, keys, _ = DIMENSIONS[name]
-    stored = store.read_committed(name, T.StructType([T.StructField(k, T.StringType()) for k in keys]), committed)
-    new = stored.where(F.col("load_id") == load_id).groupBy(*keys).agg(F.count(F.lit(1)).alias("versions"))
-    earlier = stored.where(F.col("load_id") < load_id).select(*[F.col(k).alias(f"_{k}") for k in keys])
-    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
-    # Each version closes the one before it: in this load, or in the last earlier load that has the key.
-    changes = (new.select(F.col("versions").alias("opened"), (F.col("versions") - 1).alias("closed"))
-               .unionAll(new.join(earlier, same, "left_semi").select(F.lit(0), F.lit(1))))
-    return changes.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("opened", "closed")]).select(
-        F.lit(name).alias("table_name"), F.lit(load_id).cast("int").alias("load_id"), "opened", "closed")
-
-
 def append_snapshot(spark: SparkSession, source_dir: str, warehouse: str | None = None,
                     snapshot_id: int | None = None) -> DataFrame:
     """Merge one landed snapshot (default: the newest) into a warehouse holding the earlier ones.
@@ -273,11 +271,13 @@ def append_snapshot(spark: SparkSession, source_dir: str, warehouse: str | None
     if before:
         run_load(spark, source_dir, wh, snapshots=before)
     run_load(spark, source_dir, wh, snapshots=[snapshot_id])
-    parts = [versions_changed(WarehouseStore(spark, wh), name, committed_runs(spark, wh), snapshot_id) for name in DIMENSIONS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    changes = committed_changes(spark, WarehouseStore(spark, wh), all_runs(spark, wh)).where(F.col("load_id") == snapshot_id)
+    names = spark.createDataFrame([(name,) for name in DIMENSIONS], "table_name STRING")
+    counts = changes.groupBy(F.col("dimension").alias("table_name")).agg(
+        F.count("seq").alias("opened"), F.count_if(F.col("seq").isNull()).alias("closed"))
+    return names.join(counts, "table_name", "left").select(
+        "table_name", F.lit(snapshot_id).cast("int").alias("load_id"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("opened", "closed")])
 
 
 def lookup_user_keys(spark: SparkSession, warehouse: str, tracker_ids: DataFrame,
@@ -286,7 +286,7 @@ def lookup_user_keys(spark: SparkSession, warehouse: str, tracker_ids: DataFrame
 
     One left join against the current versions, instead of one query per id.
     """
-    current = (read_dimension(spark, warehouse, "users", schema).where("is_current")
+    current = (current_dimension(spark, warehouse, "users", schema)
                .select(F.col("original_id").alias("_original_id"), "user_id"))
     return tracker_ids.join(current, id_text("tracker_id") == F.col("_original_id"), "left").drop("_original_id")
 

@@ -126,9 +126,31 @@ def test_appended_changes_equal_those_in_the_history(spark, tmp_path, source):
         assert changes[name] == (history.where(F.col("load_id") == newest).count(), history.where(F.col("end_date") == day).count()), name
 
 
-def test_shared_surrogates_stop_a_load(spark):
-    versions = dimensions.project_versions(open_tables(spark, data_dir("sf0.001")).projects)
-    keys = {name: versions.select(F.col("project_id").alias(key)) for name, key in W.facts.SURROGATES.items()}
-    W.check_surrogates(keys.get)
-    with pytest.raises(ValueError, match="2 versions of tags share the key"):
-        W.check_surrogates((keys | {"tags": keys["tags"].unionAll(keys["tags"].limit(1))}).get)
+def test_keys_are_dense_unique_and_kept(spark, tmp_path):
+    src, root = data_dir("odd"), str(tmp_path)
+    W.run_load(spark, src, root, snapshots=[1, 2, 3])
+    tables = [*W.DIMENSIONS, "fact_tasks"]
+    first = _snapshot(WarehouseStore(spark, root), spark, tables)
+    W.run_load(spark, src, root)
+    store = WarehouseStore(spark, root)
+    keys = [r.key for r in store.read("versions", W.VERSIONS).select("key").collect()]
+    assert sorted(keys) == list(range(1, len(keys) + 1))
+    # A reload gives the same keys, in dimensions and in all references to them.
+    W.run_load(spark, src, root, snapshots=[1, 2, 3], reload=True)
+    both = _snapshot(store, spark, tables)
+    assert all(set(first[name]) <= set(both[name]) for name in tables)
+
+
+@pytest.mark.parametrize("order", [[[1, 2, 3, 4, 5, 6]], [[1], [4, 6], [2, 3], [5]]], ids=["at once", "with gaps"])
+def test_current_rows_equal_those_of_the_history(spark, tmp_path, order):
+    """Also where earlier loads come late, or again."""
+    src, root = data_dir("odd"), str(tmp_path)
+    for snapshots in order:
+        W.run_load(spark, src, root, snapshots=snapshots)
+    W.run_load(spark, src, root, snapshots=[4], reload=True)
+    t = open_tables(spark, src)
+    for name, (build, _, _) in W.DIMENSIONS.items():
+        schema = build(t).schema
+        history = W.read_dimension(spark, root, name, schema).where("is_current")
+        current = W.current_dimension(spark, root, name, schema)
+        assert normalize(current.select(*sorted(history.columns)).collect()) == normalize(history.select(*sorted(history.columns)).collect()), name
