@@ -8,7 +8,7 @@ that vanished from a later snapshot, are not current.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,9 +76,9 @@ DERIVED_FIELDS = {
 
 
 def tie_break(narrow: Sequence[str], wide: Sequence[str], wanted: Sequence[str] = ()) -> list[str]:
-    """The tie-break columns for a job reading ``wanted`` fields."""
+    """The tie-break columns for a job reading ``wanted`` fields: the wide ones up to the last that it reads."""
     needed = {_WIDE_SOURCES[f] for f in wanted if f in _WIDE_SOURCES}
-    return [*narrow, *[c for c in wide if c in needed]]
+    return [*narrow, *wide[: max((i + 1 for i, c in enumerate(wide) if c in needed), default=0)]]
 
 
 def issue_fields() -> dict[str, Column]:
@@ -128,20 +128,21 @@ def _current(rows: DataFrame, projects: DataFrame, fields: dict[str, Column], ti
 
 def current_tasks(tasks: DataFrame, projects: DataFrame,
                   fields: Sequence[str] = ("status", "assigned_to", "finished_at"),
-                  with_rework: bool = False) -> DataFrame:
+                  with_rework: bool = False, finished: Callable[[str], Column] = F.col) -> DataFrame:
     """Current tasks: ``id``, the order columns, ``project``, ``created_at`` and ``fields``.
 
     With ``with_rework`` a boolean ``is_rework`` is added: the newest row has
-    no finish date while an earlier row had one. It needs no window: the
-    newest row is unfinished, so any finished row of the task is earlier.
+    no finish date while an earlier row had one, as ``finished`` reads it from
+    the raw text. It needs no window: the newest row is unfinished, so any
+    finished row of the task is earlier.
     """
     if not with_rework:
         return _current(tasks, projects, task_fields(), (TASK_TIE_BREAK, TASK_WIDE_TIE_BREAK), fields)
     wanted = [*fields, "finished_date"]
     out = _current(tasks, projects, task_fields(), (TASK_TIE_BREAK, TASK_WIDE_TIE_BREAK), wanted,
                    extra_aggs=[F.count("_finished_any").alias("_finished_rows")],
-                   extra_inputs={"_finished_any": F.col("finished_date")})
-    out = out.withColumn("is_rework", F.col("finished_date").isNull() & (F.col("_finished_rows") > 0))
+                   extra_inputs={"_finished_any": finished("finished_date")})
+    out = out.withColumn("is_rework", finished("finished_date").isNull() & (F.col("_finished_rows") > 0))
     return out.drop("_finished_rows")
 
 

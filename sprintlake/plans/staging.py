@@ -44,7 +44,7 @@ def ingest_counts(raw: DataFrame, distinct: DataFrame, quarantined: DataFrame |
                       F.coalesce("quarantined_rows", F.lit(0)).cast("long").alias("quarantined_rows"))
 
 
-def _write(spark, source_dir, warehouse, staged: DataFrame, name: str, raw: DataFrame,
+def write_staged(spark, source_dir, warehouse, staged: DataFrame, name: str, raw: DataFrame,
            distinct: DataFrame | None = None, quarantined: DataFrame | None = None,
            side: dict[str, DataFrame] | None = None) -> DataFrame:
     """Write staged rows, quarantine, side tables and the report; return the staged rows.
@@ -88,7 +88,7 @@ def ingest_task_snapshots(spark: SparkSession, source_dir: str, warehouse: str |
     staged = typed.where(F.col("created_at").isNotNull()).drop("_raw_created_date")
     quarantined = (typed.where(F.col("created_at").isNull())
                    .withColumn("quarantine_reason", F.lit("invalid_created_date")))
-    return _write(spark, source_dir, warehouse, staged, "tasks", raw, quarantined=quarantined)
+    return write_staged(spark, source_dir, warehouse, staged, "tasks", raw, quarantined=quarantined)
 
 
 INGEST_TASK_SNAPSHOTS_SQL = f"""
@@ -124,7 +124,7 @@ def ingest_project_snapshots(spark: SparkSession, source_dir: str, warehouse: st
              .select("project_original_id", "snapshot_id", id_text("r.id").alias("role_original_id"),
                      F.col("r.name").alias("role_name"))
              .distinct())
-    return _write(spark, source_dir, warehouse, staged, "projects", raw,
+    return write_staged(spark, source_dir, warehouse, staged, "projects", raw,
                   side={"project_members": members, "project_roles": roles})
 
 
@@ -145,7 +145,7 @@ def ingest_story_snapshots(spark: SparkSession, source_dir: str, warehouse: str
     staged = distinct.select(id_text("id").alias("story_original_id"), "snapshot_id", "fetched_at",
                              id_text("project").alias("project_original_id"), id_text("epic").alias("epic_original_id"),
                              F.col("subject").alias("story_name"), F.col("is_closed").alias("is_finished"))
-    return _write(spark, source_dir, warehouse, staged, "stories", raw)
+    return write_staged(spark, source_dir, warehouse, staged, "stories", raw)
 
 
 INGEST_STORY_SNAPSHOTS_SQL = """
@@ -162,7 +162,7 @@ def ingest_epic_snapshots(spark: SparkSession, source_dir: str, warehouse: str |
     distinct = raw.distinct()
     staged = distinct.select(id_text("id").alias("epic_original_id"), "snapshot_id", "fetched_at",
                              id_text("project").alias("project_original_id"), F.col("subject").alias("epic_name"))
-    return _write(spark, source_dir, warehouse, staged, "epics", raw)
+    return write_staged(spark, source_dir, warehouse, staged, "epics", raw)
 
 
 INGEST_EPIC_SNAPSHOTS_SQL = """
@@ -190,7 +190,7 @@ def ingest_issue_snapshots(spark: SparkSession, source_dir: str, warehouse: str
     staged = typed.where(F.col("created_at").isNotNull())
     quarantined = (typed.where(F.col("created_at").isNull())
                    .withColumn("quarantine_reason", F.lit("invalid_created_date")))
-    return _write(spark, source_dir, warehouse, staged, "issues", raw, quarantined=quarantined)
+    return write_staged(spark, source_dir, warehouse, staged, "issues", raw, quarantined=quarantined)
 
 
 INGEST_ISSUE_SNAPSHOTS_SQL = f"""
@@ -215,7 +215,7 @@ def ingest_issue_attributes(spark: SparkSession, source_dir: str, warehouse: str
                       id_text("_project").alias("project_original_id"), "snapshot_id", "name", "fetched_at"))
     quarantined = (raw.where(~known | F.col("kind").isNull())
                    .withColumn("quarantine_reason", F.lit("unknown_kind")))
-    return _write(spark, source_dir, warehouse, staged, "issue_attributes", raw, distinct=raw.distinct(),
+    return write_staged(spark, source_dir, warehouse, staged, "issue_attributes", raw, distinct=raw.distinct(),
                   quarantined=quarantined)
 
 

@@ -331,10 +331,11 @@ GROUP BY ALL
 def reworks_per_project(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per listed project (zero-filled), current tasks finished once but not now.
 
-    Counts tasks, not reopenings: done, open, done again is no rework.
+    Counts tasks, not reopenings: done, open, done again is no rework. A finish
+    date that is no date means unfinished.
     """
     t = open_tables(spark, source_dir)
-    cur = current_tasks(t.tasks, t.projects, (), with_rework=True)
+    cur = current_tasks(t.tasks, t.projects, (), with_rework=True, finished=tracker_date)
     counts = cur.groupBy("project").agg(F.count_if("is_rework").alias("total"))
     projects = t.projects.select(F.col("id").alias("project")).distinct()
     return (projects.join(counts, "project", "left")
@@ -346,8 +347,8 @@ REWORKS_PER_PROJECT_SQL = f"""
 WITH {sql_current('tracker_tasks', 'current_tasks')},
 reworked AS (
   SELECT c.id, c.project FROM current_tasks c
-  WHERE c.finished_date IS NULL
-    AND EXISTS (SELECT 1 FROM tracker_tasks e WHERE e.id = c.id AND e.finished_date IS NOT NULL
+  WHERE {sql_day('c.finished_date')} IS NULL
+    AND EXISTS (SELECT 1 FROM tracker_tasks e WHERE e.id = c.id AND {sql_day('e.finished_date')} IS NOT NULL
                 AND (e.snapshot_id, e.fetched_at, e.modified_date) < (c.snapshot_id, c.fetched_at, c.modified_date))
 )
 SELECT CAST(p.id AS VARCHAR) AS project_original_id, CAST(count(r.id) AS BIGINT) AS total

@@ -44,6 +44,13 @@ ISSUE_ATTRIBUTES = (
     "id BIGINT, snapshot_id BIGINT, fetched_at TIMESTAMP, project BIGINT, kind STRING, name STRING"
 )
 
+TRACKER_TASK_CHANGES = (
+    "id BIGINT, snapshot_id BIGINT, fetched_at TIMESTAMP, project BIGINT, task BIGINT, changed_at TIMESTAMP, "
+    "from_status BIGINT, to_status BIGINT, to_is_closed BOOLEAN"
+)
+# Profiles stay JSON text: their fields come and go.
+TRACKER_USERS = "id BIGINT, snapshot_id BIGINT, fetched_at TIMESTAMP, body STRING"
+
 APP_USERS = (
     "user_id BIGINT, username STRING, email STRING, created_at TIMESTAMP"
 )
@@ -62,6 +69,8 @@ TABLE_SCHEMAS: dict[str, str] = {
     "tracker_epics": TRACKER_EPICS,
     "tracker_issues": TRACKER_ISSUES,
     "issue_attributes": ISSUE_ATTRIBUTES,
+    "tracker_task_changes": TRACKER_TASK_CHANGES,
+    "tracker_users": TRACKER_USERS,
     "app_users": APP_USERS,
     "app_accounts": APP_ACCOUNTS,
     "app_user_roles": APP_USER_ROLES,

@@ -57,6 +57,14 @@ class TrackerTables:
     def issue_attributes(self) -> DataFrame:
         return self.table("issue_attributes")
 
+    @property
+    def task_changes(self) -> DataFrame:
+        return self.table("tracker_task_changes")
+
+    @property
+    def users(self) -> DataFrame:
+        return self.table("tracker_users")
+
     @property
     def app_users(self) -> DataFrame:
         return self.table("app_users")

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "tracker_projects", "tracker_tasks", "tracker_stories", "tracker_epics", "tracker_issues",
-    "issue_attributes", "app_users", "app_accounts", "app_user_roles", "app_roles",
+    "issue_attributes", "tracker_task_changes", "tracker_users", "app_users", "app_accounts", "app_user_roles", "app_roles",
     "app_permissions", "app_role_permissions",
 )
 
