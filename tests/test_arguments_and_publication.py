@@ -3,6 +3,7 @@
 import tempfile
 
 import pytest
+from pyspark.sql import types as T
 
 from sprintlake.plans import exchange, issue_metrics, task_metrics, warehouse
 from tests.oracle import data_dir
@@ -49,15 +50,22 @@ def test_publication_plan_lists_every_stored_load(spark):
 class RecordedDatabase:
     """Keeps what is written to it in memory, in place of a database."""
 
-    def __init__(self):
-        self.rows, self.columns = {}, {}
+    def __init__(self, targets=()):
+        self.rows, self.names, self.held, self.targets = {}, {}, {}, dict(targets)
 
     def loads(self, table):
-        return sorted({r.load_id for r in self.rows.get(table, [])})
+        return sorted(self.held.get(table, []))
 
-    def append(self, rows, table):
-        self.columns[table] = rows.columns
-        self.rows[table] = self.rows.get(table, []) + rows.collect()
+    def columns(self, table):
+        return self.targets.get(table)
+
+    def append(self, rows, table, loads=()):
+        arriving = rows.collect()
+        if table == getattr(self, "stops_at", None):
+            raise ConnectionError(table)
+        self.names[table] = rows.columns
+        self.rows[table] = self.rows.get(table, []) + arriving
+        self.held.setdefault(table, set()).update(loads)
 
     def replace(self, rows, table):
         self.rows.pop(table, None)
@@ -75,7 +83,44 @@ def test_publishing_twice_changes_nothing(spark):
     exchange.publish(spark, src, wh, database)
     assert counts == {table: len(rows) for table, rows in database.rows.items()}
     assert database.loads("fact_tasks") == [1, 2, 3] and counts["dates"] == 29220
-    assert {"seq", "start_date", "end_date", "is_current", "tool_id"} <= set(database.columns["projects"])
-    assert "tag_names" not in database.columns["fact_tasks"]
+    assert {"seq", "start_date", "end_date", "is_current", "tool_id"} <= set(database.names["projects"])
+    assert "tag_names" not in database.names["fact_tasks"]
     # Versions that load 3 superseded are closed.
     assert all(r.is_current == (r.end_date is None) for r in database.rows["projects"])
+
+
+def test_a_publication_that_stopped_is_finished_by_the_next(spark, tmp_path):
+    src, wh, database = data_dir("sf0.001"), str(tmp_path), RecordedDatabase()
+    warehouse.run_load(spark, src, wh, snapshots=[1, 2])
+    database.stops_at = "fact_issues"
+    with pytest.raises(ConnectionError):
+        exchange.publish(spark, src, wh, database)
+    assert database.loads("fact_tasks") == [1, 2] and not database.loads("fact_issues")
+    tasks, database.stops_at = len(database.rows["fact_tasks"]), None
+    exchange.publish(spark, src, wh, database)
+    assert database.loads("fact_issues") == [1, 2] and len(database.rows["fact_tasks"]) == tasks
+    counts = {r.table_name: r.n for r in warehouse.table_counts(spark, wh, ["fact_tasks", "fact_issues"]).groupBy("table_name").agg({"row_count": "sum"})
+              .toDF("table_name", "n").collect()}
+    assert counts == {x: len(database.rows[x]) for x in counts}
+
+
+def test_what_the_database_would_refuse_is_named_before_anything_is_written(spark, tmp_path):
+    """The recorded columns are made up for the test."""
+    src, wh = data_dir("sf0.001"), str(tmp_path)
+    warehouse.run_load(spark, src, wh, snapshots=[1])
+    short = {"__CHAR_VARCHAR_TYPE_STRING": "varchar(3)"}
+    rows = spark.read.parquet(f"{wh}/user_role").drop("run_id")
+    fields = {f.name: f for f in rows.schema.fields}
+    role = T.StructType([fields["user_id"], fields["role_id"], T.StructField("LOAD_ID", T.LongType()), fields["role_original_id"],
+                         T.StructField("user_original_id", T.StringType(), True, short)])
+    dates = T.StructType([T.StructField("date_id", T.StringType()), T.StructField("holiday", T.BooleanType())])
+    database = RecordedDatabase({"user_role": role, "dates": dates})
+    with pytest.raises(ValueError) as error:
+        exchange.publish(spark, src, wh, database)
+    for found in ("dates: holiday is missing", "dates: month is not in the target", "dates: date_id is int, the target takes string",
+                  "user_role: user_original_id is longer than 3 characters in"):
+        assert found in str(error.value)
+    assert not database.rows
+    database.targets = {"user_role": T.StructType([*role.fields[:4], T.StructField("user_original_id", T.StringType())])}
+    exchange.publish(spark, src, wh, database)
+    assert database.names["user_role"] == ["user_id", "role_id", "LOAD_ID", "role_original_id", "user_original_id"]
