@@ -1,30 +1,28 @@
 """Dashboard metrics kept current as landed tracker rows stream in.
 
-The landed tables are read as file streams (new files in a table's folder
-are new rows), unioned into one stream of narrow events. Every micro-batch
-folds its rows into state and updates the metric incrementally:
-
-* per-item state (newest row of each task or issue) is split into hash
-  buckets, and a batch reads and rewrites only the buckets of its own items;
-* the metric is kept as a small count table keyed by (project, snapshot,
-  status, ...): each changed item takes back its old row's contribution and
-  adds its new one;
-* small lookups (newest snapshot per project, status and attribute names)
-  are rewritten whole.
-
-The result after the last batch equals the batch job over everything seen,
-whatever the order and batching of the rows. Late rows of an older snapshot
-never replace a newer row: "latest" is a max over (snapshot, fetch time,
-change text).
+The landed tables are read as file streams (new files in a table's folder are
+new rows) and become one stream of entries: what a row counts for, under a key
+such as its task. Spark's state store remembers each key's newest entry. When
+a newer row changes it, the old entry is taken back (-1) and the new one added
+(+1). These changes, summed up per batch, are all that is written, so a batch
+costs in proportion to its own rows.
+
+The metric is worked out from the sum of all changes, which is small: one row
+per project, snapshot and status, not per task. After the last batch it equals
+the batch job over everything seen, whatever the order and batching of the
+rows. A row of an older snapshot never replaces a newer one.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Iterator
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sprintlake.functions.dates import tracker_date
 from sprintlake.functions.ids import id_text
@@ -32,9 +30,10 @@ from sprintlake.operators.current import ISSUE_TIE_BREAK, TASK_TIE_BREAK
 from sprintlake.schemas import TABLE_SCHEMAS
 from sprintlake.session import apply_job_conf, shared_dir
 from sprintlake.sources.tables import table_path
-from sprintlake.streaming.state import VersionedState
 
-ORDER = ["snapshot_id", "fetched_at", "modified_date", "_tie"]
+#: Keys that a value shared by very many rows, such as a status name, is spread over.
+SPREAD = 32
+_CHANGES = "kind STRING, entry STRING, n BIGINT"
 
 
 def stream_source(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -55,290 +54,157 @@ def stream_source(spark: SparkSession, source_dir: str, name: str, max_files: in
     return reader.parquet(path)
 
 
-# Layout version of the stream state; a new layout starts new streams rather than misreading old state.
-STATE_FORMAT = 2
+# Layout version of the streams' folders; a new layout starts new streams rather than misreading old ones.
+STREAM_FORMAT = 3
 
 
 def stream_dir(spark: SparkSession, source_dir: str, job: str) -> str:
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/sprintlake/streams/f{STATE_FORMAT}/{job}-{tag}"
+    return f"{shared_dir(spark)}/sprintlake/streams/f{STREAM_FORMAT}/{job}-{tag}"
 
 
-def events(sources: dict[str, DataFrame], columns: dict[str, str]) -> DataFrame:
-    """Union differently shaped streams into one stream of ``kind`` plus ``columns``.
+def rank_text(rows: DataFrame, *columns: str) -> Column:
+    """The columns as one text that sorts as they do, one after another, nulls lowest."""
+    def text(name: str, kind: str) -> Column:
+        value = F.unix_micros(name) if kind == "timestamp" else F.to_json(name) if kind.startswith(("struct", "array")) else F.col(name)
+        if kind in ("bigint", "int", "timestamp"):
+            # Numbers from -10**18 on, with leading zeros.
+            value = F.lpad((value + F.lit(10**18)).cast("string"), 19, "0")
+        return F.coalesce(F.concat(F.lit("\x01"), value.cast("string")), F.lit(""))
 
-    Each source provides some of the columns; the others are null.
-    """
-    out = None
-    for kind, df in sources.items():
-        picked = df.select(F.lit(kind).alias("kind"),
-                           *[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c)
-                             for c, t in columns.items()])
-        out = picked if out is None else out.unionByName(picked)
-    return out
-
-
-def fold_latest(rows: DataFrame, values: list[str], sums: list[str] = ()) -> DataFrame:
-    """One row per id: the latest ``values`` by ``ORDER`` and the sums of ``sums``."""
-    packed = F.max(F.struct(*ORDER, *values)).alias("_latest")
-    agg = rows.groupBy("id").agg(packed, *[F.sum(c).cast("long").alias(c) for c in sums])
-    return agg.select("id", *[F.col(f"_latest.{c}").alias(c) for c in ORDER + values], *sums)
+    return F.concat_ws("\x00", *[text(x, rows.schema[x].dataType.simpleString()) for x in columns])
 
 
-def fold_max(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.max(value).alias(value))
+def entries(rows: DataFrame, kind: str, key: list[str], order: list[str], values: list[str], counts: Column | None = None,
+            marks: Column | None = None) -> DataFrame:
+    """``(kind, key, rank, entry, mark)``: of each key, the entry of highest rank counts.
 
-
-def run_stream(spark: SparkSession, stream: DataFrame, root: str,
-               fold: Callable[[DataFrame, int | None, int, VersionedState], None]) -> VersionedState:
-    """Process all available rows in micro-batches, then stop; return the state store.
-
-    ``fold(batch, previous_version, version, state)`` writes state version
-    ``version`` from ``previous_version`` and the batch. The checkpoint makes a
-    rerun continue after the last committed batch.
+    An entry counts only where ``counts`` holds and some row of its key was
+    marked; both are true by default.
+    """
+    entry = F.to_json(F.struct(*values))
+    return rows.select(F.lit(kind).alias("kind"), F.to_json(F.struct(*key)).alias("key"), rank_text(rows, *order).alias("rank"),
+                       (entry if counts is None else F.when(counts, entry)).alias("entry"),
+                       (F.lit(True) if marks is None else marks).alias("mark"))
+
+
+def changed_entries(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep a key's newest entry; give back the one that it replaces."""
+    rank, entry, marked = state.get if state.exists else ("", None, False)
+    before = entry if marked else None
+    for rows in frames:
+        best = max(range(len(rows)), key=rows["rank"].tolist().__getitem__)
+        if rows["rank"].iat[best] >= rank:
+            rank, entry = rows["rank"].iat[best], rows["entry"].iat[best]
+        marked = marked or bool(rows["mark"].any())
+    state.update((rank, entry, marked))
+    after = entry if marked else None
+    if before != after:
+        both = [(key[0], x, n) for x, n in ((before, -1), (after, 1)) if x is not None]
+        yield pd.DataFrame(both, columns=["kind", "entry", "n"])
+
+
+def run_stream(spark: SparkSession, sources: list[DataFrame], root: str) -> DataFrame:
+    """Take in all rows that have landed, in micro-batches, then stop; return all entries that count, with their number.
+
+    A rerun goes on after the last finished batch. A batch that runs again
+    replaces its own changes.
     """
-    state = VersionedState(spark, f"{root}/state")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    changes = reduce(DataFrame.unionByName, sources).groupBy("kind", "key").applyInPandasWithState(
+        changed_entries, _CHANGES, "rank STRING, entry STRING, marked BOOLEAN", "update", GroupStateTimeout.NoTimeout)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        fold(batch, state.last_committed_before(batch_id), batch_id, state)
-        state.commit(batch_id)
+        (batch.groupBy("kind", "entry").agg(F.sum("n").alias("n")).where("n <> 0")
+         .write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}"))
 
-    query = (stream.writeStream.foreachBatch(on_batch)
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start())
+    query = (changes.writeStream.foreachBatch(on_batch).outputMode("update")
+             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    return state
+    return (spark.read.schema(f"{_CHANGES}, batch BIGINT").option("basePath", f"{root}/changes").parquet(f"{root}/changes")
+            .groupBy("kind", "entry").agg(F.sum("n").alias("n")).where("n <> 0"))
 
 
-def merge_small(state: VersionedState, part: str, prev: int | None, version: int, delta: DataFrame,
-                reduce) -> DataFrame:
-    """A small state part: previous version plus this batch's delta, reduced per key, written whole."""
-    return state.write(reduce(state.read(part, prev, delta.schema).unionByName(delta)), part, version)
+def _of(found: DataFrame, kind: str, fields: str) -> DataFrame:
+    """The entries of one kind as columns, with their number ``n``."""
+    return found.where(F.col("kind") == kind).select(F.from_json("entry", fields).alias("e"), "n").select("e.*", "n")
 
 
-def fold_items(state: VersionedState, part: str, prev: int | None, version: int, rows: DataFrame,
-               values: list[str], sums: list[str], contribution, counts_part: str) -> DataFrame:
-    """Fold a batch of item rows into bucketed per-item state and incremental counts.
-
-    ``rows`` holds ``id``, the order columns, ``values`` and ``sums``. Only the
-    hash buckets of the ids in the batch are read and rewritten. For every
-    item the batch changed, its old state row (if any) takes back its
-    contribution (-1) and its new row adds one (+1) to the count table, keyed
-    by the columns ``contribution`` selects; so the counts always equal the
-    contributions of all items' newest rows. Returns the count table of
-    ``version``: ``(keys..., n)``.
-    """
-    delta = fold_latest(rows, values, sums)
-    schema = delta.schema
-    delta = delta.withColumn("_bucket", state.bucket_of("id"))
-    # The bucket ids of one batch: at most ``state.buckets`` values.
-    touched = [r._bucket for r in delta.select("_bucket").distinct().collect()]
-    before_map = state.bucket_map(part, prev)
-    before = state.read_buckets(part, before_map, touched, schema)
-    merged = fold_latest(before.unionByName(delta.drop("_bucket")), values, sums)
-    after_map = state.write_buckets(merged.withColumn("_bucket", state.bucket_of("id")), part, version,
-                                    before_map, touched)
-    after = state.read_buckets(part, after_map, touched, schema)
-    changed = delta.select("id").distinct()
-    old = contribution(before.join(changed, "id", "left_semi")).withColumn("n", F.lit(-1).cast("long"))
-    new = contribution(after.join(changed, "id", "left_semi")).withColumn("n", F.lit(1).cast("long"))
-    keys = [c for c in new.columns if c != "n"]
-    adjust = new.unionByName(old).groupBy(*keys).agg(F.sum("n").alias("n"))
-    counts = (state.read(counts_part, prev, adjust.schema).unionByName(adjust)
-              .groupBy(*keys).agg(F.sum("n").cast("long").alias("n")).where(F.col("n") != 0))
-    return state.write(counts, counts_part, version)
-
-
-def _current_counts(counts: DataFrame, projects: DataFrame) -> DataFrame:
-    """Count rows of items whose newest row is in their project's newest snapshot."""
-    cond = (F.col("project") == F.col("_p")) & (F.col("snapshot_id") == F.col("_s"))
-    last = projects.select(F.col("project").alias("_p"), F.col("last_snapshot_id").alias("_s"))
-    return counts.join(last, cond, "left_semi")
-
-
-# ---------------------------------------------------------------- task metrics
-
-TASK_EVENT_COLUMNS = {
-    "id": "bigint", "snapshot_id": "bigint", "fetched_at": "timestamp", "modified_date": "string",
-    "project": "bigint", "status": "bigint", "status_name": "string", "created_at": "date",
-    "finished_date": "string",
-}
-
-
-def _task_stream(spark: SparkSession, source_dir: str, max_files: int | None) -> DataFrame:
-    tasks = stream_source(spark, source_dir, "tracker_tasks", max_files).select(
-        "id", "snapshot_id", "fetched_at", "modified_date", F.struct(*TASK_TIE_BREAK).alias("_tie"), "project",
-        "status", F.col("status_extra_info.name").alias("status_name"),
-        tracker_date("created_date").alias("created_at"), "finished_date")
-    projects = stream_source(spark, source_dir, "tracker_projects", max_files).withColumn("project", F.col("id"))
-    tie_type = tasks.schema["_tie"].dataType.simpleString()
-    return events({"task": tasks, "project": projects}, {**TASK_EVENT_COLUMNS, "_tie": tie_type})
-
-
-def _task_contribution(kind: str):
-    def status(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("created_at").isNotNull()).select("project", "snapshot_id", "status")
-
-    def rework(rows: DataFrame) -> DataFrame:
-        reworked = F.col("created_at").isNotNull() & F.col("finished_date").isNull() & (F.col("finished_rows") > 0)
-        return rows.where(reworked).select("project", "snapshot_id")
-
-    return {"status": status, "rework": rework}[kind]
-
-
-def _fold_tasks(kind: str, result) -> Callable:
-    def fold(batch: DataFrame, prev: int | None, version: int, state: VersionedState) -> None:
-        batch = batch.persist()
-        tasks = (batch.where(F.col("kind") == "task")
-                 .select("id", *ORDER, "project", "status", "created_at", "finished_date",
-                         F.col("finished_date").isNotNull().cast("long").alias("finished_rows")))
-        projects = (batch.where(F.col("kind") == "project")
-                    .groupBy("project").agg(F.max("snapshot_id").alias("last_snapshot_id")))
-        names = (batch.where((F.col("kind") == "task") & F.col("status_name").isNotNull())
-                 .groupBy("project", "status")
-                 .agg(F.max(F.struct("snapshot_id", "fetched_at", "status_name")).alias("named")))
-        counts = fold_items(state, "tasks", prev, version, tasks,
-                            ["project", "status", "created_at", "finished_date"], ["finished_rows"],
-                            _task_contribution(kind), f"{kind}_counts")
-        parts = {
-            "counts": counts,
-            "projects": merge_small(state, "projects", prev, version, projects,
-                                    lambda d: fold_max(d, ["project"], "last_snapshot_id")),
-            "status_names": merge_small(state, "status_names", prev, version, names,
-                                        lambda d: fold_max(d, ["project", "status"], "named")),
-        }
-        batch.unpersist()
-        state.write(result(parts), "result", version)
-    return fold
-
-
-def _status_result(parts: dict[str, DataFrame]) -> DataFrame:
-    cur = _current_counts(parts["counts"], parts["projects"])
-    named = parts["status_names"].select("project", "status", F.col("named.status_name").alias("status_name"))
-    return (cur.join(named, ["project", "status"], "left").groupBy("project", "status_name")
-            .agg(F.sum("n").cast("long").alias("task_count"))
-            .select(id_text("project").alias("project_original_id"), "status_name", "task_count"))
+def _projects(spark: SparkSession, source_dir: str, max_files: int | None) -> DataFrame:
+    rows = stream_source(spark, source_dir, "tracker_projects", max_files).select(F.col("id").alias("project"), "snapshot_id")
+    return entries(rows, "project", ["project"], ["snapshot_id"], ["project", "snapshot_id"])
 
 
-def _rework_result(parts: dict[str, DataFrame]) -> DataFrame:
-    cur = _current_counts(parts["counts"], parts["projects"])
-    counts = cur.groupBy("project").agg(F.sum("n").alias("total"))
-    return (parts["projects"].select("project").join(counts, "project", "left")
-            .select(id_text("project").alias("project_original_id"),
-                    F.coalesce("total", F.lit(0)).cast("long").alias("total")))
+def _in_newest_snapshot(rows: DataFrame, found: DataFrame) -> DataFrame:
+    return rows.join(_of(found, "project", "project BIGINT, snapshot_id BIGINT").drop("n"), ["project", "snapshot_id"], "left_semi")
 
 
-def _latest_result(spark: SparkSession, state: VersionedState, schema: str) -> DataFrame:
-    """The result of the last committed batch; empty while no batch has run."""
-    latest = state.latest()
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(state.path("result", latest))
+def _tasks(spark: SparkSession, source_dir: str, max_files: int | None) -> DataFrame:
+    return stream_source(spark, source_dir, "tracker_tasks", max_files).withColumns({
+        "status_name": F.col("status_extra_info.name"), "part": F.pmod("id", F.lit(SPREAD))})
 
 
-STATUS_RESULT = "project_original_id STRING, status_name STRING, task_count BIGINT"
-REWORK_RESULT = "project_original_id STRING, total BIGINT"
-ISSUE_TYPE_RESULT = "project_original_id STRING, type_name STRING, issue_count BIGINT"
+_TASK_ORDER = ["snapshot_id", "fetched_at", "modified_date", *TASK_TIE_BREAK]
 
 
 def stream_status_counts_per_project(spark: SparkSession, source_dir: str,
                                      max_files_per_batch: int | None = None) -> DataFrame:
-    """Per project and status name, current tasks, updated after every batch.
+    """Per project and status name, current tasks.
 
-    Returns the result of the last committed batch; rerunning resumes from
-    the stream checkpoint without reading committed rows again.
+    Rerunning goes on from the stream's checkpoint without reading rows again.
     """
     apply_job_conf(spark)
-    root = stream_dir(spark, source_dir, "status_counts_per_project")
-    state = run_stream(spark, _task_stream(spark, source_dir, max_files_per_batch), root,
-                       _fold_tasks("status", _status_result))
-    return _latest_result(spark, state, STATUS_RESULT)
+    tasks = _tasks(spark, source_dir, max_files_per_batch)
+    named = tasks.where("status_name is not null").withColumn("at", rank_text(tasks, "snapshot_id", "fetched_at", "status_name"))
+    found = run_stream(spark, [
+        _projects(spark, source_dir, max_files_per_batch),
+        entries(tasks, "task", ["id"], _TASK_ORDER, ["project", "snapshot_id", "status"], tracker_date("created_date").isNotNull()),
+        entries(named, "name", ["project", "status", "part"], ["at"], ["project", "status", "at", "status_name"]),
+    ], stream_dir(spark, source_dir, "status_counts_per_project"))
+    tasks = _in_newest_snapshot(_of(found, "task", "project BIGINT, snapshot_id BIGINT, status BIGINT"), found)
+    names = (_of(found, "name", "project BIGINT, status BIGINT, at STRING, status_name STRING").groupBy("project", "status")
+             .agg(F.max_by("status_name", "at").alias("status_name")))
+    return (tasks.join(names, ["project", "status"], "left").groupBy("project", "status_name").agg(F.sum("n").alias("task_count"))
+            .select(id_text("project").alias("project_original_id"), "status_name", "task_count"))
 
 
 def stream_reworks_per_project(spark: SparkSession, source_dir: str,
                                max_files_per_batch: int | None = None) -> DataFrame:
-    """Per listed project, current tasks finished once but not now, updated after every batch."""
+    """Per listed project, current tasks finished once but not now."""
     apply_job_conf(spark)
-    root = stream_dir(spark, source_dir, "reworks_per_project")
-    state = run_stream(spark, _task_stream(spark, source_dir, max_files_per_batch), root,
-                       _fold_tasks("rework", _rework_result))
-    return _latest_result(spark, state, REWORK_RESULT)
-
-
-# ---------------------------------------------------------------- issue metrics
-
-ISSUE_EVENT_COLUMNS = {
-    "id": "bigint", "snapshot_id": "bigint", "fetched_at": "timestamp", "modified_date": "string",
-    "project": "bigint", "type": "bigint", "severity": "bigint", "priority": "bigint", "created_at": "date",
-    "attr_kind": "string", "name": "string",
-}
-
-
-def _issue_stream(spark: SparkSession, source_dir: str, max_files: int | None) -> DataFrame:
-    issues = stream_source(spark, source_dir, "tracker_issues", max_files).select(
-        "id", "snapshot_id", "fetched_at", "modified_date", F.struct(*ISSUE_TIE_BREAK).alias("_tie"), "project",
-        "type", "severity", "priority", tracker_date("created_date").alias("created_at"))
-    attributes = stream_source(spark, source_dir, "issue_attributes", max_files).withColumnRenamed("kind", "attr_kind")
-    projects = stream_source(spark, source_dir, "tracker_projects", max_files).withColumn("project", F.col("id"))
-    tie_type = issues.schema["_tie"].dataType.simpleString()
-    return events({"issue": issues, "attribute": attributes, "project": projects},
-                  {**ISSUE_EVENT_COLUMNS, "_tie": tie_type})
-
-
-def _fold_issues(batch: DataFrame, prev: int | None, version: int, state: VersionedState) -> None:
-    batch = batch.persist()
-    issues = (batch.where(F.col("kind") == "issue")
-              .select("id", *ORDER, "project", "type", "severity", "priority", "created_at"))
-    attrs = (batch.where(F.col("kind") == "attribute")
-             .groupBy("attr_kind", "project", "id", "snapshot_id")
-             .agg(F.max(F.struct("fetched_at", "name")).alias("named")))
-    projects = (batch.where(F.col("kind") == "project")
-                .groupBy("project").agg(F.max("snapshot_id").alias("last_snapshot_id")))
-
-    def contribution(rows: DataFrame) -> DataFrame:
-        return (rows.where(F.col("created_at").isNotNull())
-                .select("project", "snapshot_id", "type", "severity", "priority"))
-
-    parts = {
-        "counts": fold_items(state, "issues", prev, version, issues,
-                             ["project", "type", "severity", "priority", "created_at"], [], contribution,
-                             "issue_counts"),
-        "projects": merge_small(state, "projects", prev, version, projects,
-                                lambda d: fold_max(d, ["project"], "last_snapshot_id")),
-    }
-    # Names of snapshots before a project's newest one can't be asked for again, so the state doesn't keep them.
-    last = parts["projects"].select(F.col("project").alias("_p"), F.col("last_snapshot_id").alias("_s"))
-    outdated = (F.col("project") == F.col("_p")) & (F.col("snapshot_id") < F.col("_s"))
-    parts["attributes"] = merge_small(
-        state, "attributes", prev, version, attrs,
-        lambda d: fold_max(d, ["attr_kind", "project", "id", "snapshot_id"], "named").join(last, outdated, "left_anti"))
-    batch.unpersist()
-    state.write(_issue_type_result(parts), "result", version)
-
-
-def _issue_type_result(parts: dict[str, DataFrame]) -> DataFrame:
-    cur = _current_counts(parts["counts"], parts["projects"])
-    last = parts["projects"].select(F.col("project").alias("_p"), F.col("last_snapshot_id").alias("_s"))
-    names = (parts["attributes"]
-             .join(last, (F.col("project") == F.col("_p")) & (F.col("snapshot_id") == F.col("_s")), "left_semi")
-             .select("attr_kind", "project", F.col("id").alias("attribute"), F.col("named.name").alias("name")))
-    for kind in ("type", "severity", "priority"):
-        lookup = names.where(F.col("attr_kind") == kind).select(
-            F.col("project").alias(f"_{kind}_p"), F.col("attribute").alias(f"_{kind}_a"),
-            F.col("name").alias(f"{kind}_name"))
-        cur = cur.join(lookup, (F.col("project") == F.col(f"_{kind}_p")) & (F.col(kind) == F.col(f"_{kind}_a")),
-                       "inner")
-    return (cur.groupBy("project", "type_name").agg(F.sum("n").cast("long").alias("issue_count"))
-            .select(id_text("project").alias("project_original_id"), "type_name", "issue_count"))
+    tasks = _tasks(spark, source_dir, max_files_per_batch)
+    found = run_stream(spark, [
+        _projects(spark, source_dir, max_files_per_batch),
+        entries(tasks, "task", ["id"], _TASK_ORDER, ["project", "snapshot_id"],
+                tracker_date("created_date").isNotNull() & F.col("finished_date").isNull(), marks=F.col("finished_date").isNotNull()),
+    ], stream_dir(spark, source_dir, "reworks_per_project"))
+    reworked = _in_newest_snapshot(_of(found, "task", "project BIGINT, snapshot_id BIGINT"), found).groupBy("project").agg(F.sum("n").alias("total"))
+    return _of(found, "project", "project BIGINT").select("project").join(reworked, "project", "left").select(
+        id_text("project").alias("project_original_id"), F.coalesce("total", F.lit(0)).alias("total"))
 
 
 def stream_issue_counts_by_type(spark: SparkSession, source_dir: str,
                                 max_files_per_batch: int | None = None) -> DataFrame:
-    """Per project and issue type name, current issues, updated after every batch."""
+    """Per project and issue type name, current issues."""
     apply_job_conf(spark)
-    root = stream_dir(spark, source_dir, "issue_counts_by_type")
-    state = run_stream(spark, _issue_stream(spark, source_dir, max_files_per_batch), root, _fold_issues)
-    return _latest_result(spark, state, ISSUE_TYPE_RESULT)
+    issues = stream_source(spark, source_dir, "tracker_issues", max_files_per_batch)
+    kinds = ("type", "severity", "priority")
+    attributes = stream_source(spark, source_dir, "issue_attributes", max_files_per_batch)
+    found = run_stream(spark, [
+        _projects(spark, source_dir, max_files_per_batch),
+        entries(issues, "issue", ["id"], ["snapshot_id", "fetched_at", "modified_date", *ISSUE_TIE_BREAK],
+                ["project", "snapshot_id", *kinds], tracker_date("created_date").isNotNull()),
+        entries(attributes, "attribute", ["kind", "project", "id"], ["snapshot_id", "fetched_at", "name"],
+                ["kind", "project", "id", "snapshot_id", "name"]),
+    ], stream_dir(spark, source_dir, "issue_counts_by_type"))
+    issues = _in_newest_snapshot(_of(found, "issue", "project BIGINT, snapshot_id BIGINT, type BIGINT, severity BIGINT, priority BIGINT"), found)
+    names = _in_newest_snapshot(_of(found, "attribute", "kind STRING, project BIGINT, id BIGINT, snapshot_id BIGINT, name STRING"), found)
+    for kind in kinds:
+        issues = issues.join(names.where(F.col("kind") == kind).select("project", F.col("id").alias(kind), F.col("name").alias(f"{kind}_name")),
+                             ["project", kind])
+    return (issues.groupBy("project", "type_name").agg(F.sum("n").alias("issue_count"))
+            .select(id_text("project").alias("project_original_id"), "type_name", "issue_count"))
 
 
 # Reference SQL: after every row has arrived a stream equals its batch job.
