@@ -45,6 +45,9 @@ SURROGATES = {"projects": "project_id", "users": "user_id", "roles": "role_id",
               "issue_status": "status_id", "tags": "tag_id", "epics": "epic_id", "stories": "story_id",
               "issue_attributes": "attribute_id"}
 
+# What decides first between rows that were fetched and changed at the same time: whether, and where, a row is kept.
+FIRST_TIES = ("project", "created_date")
+
 # Gives the versions of a dimension by its name: stored ones, or those derived from the landed tables.
 Versions = Callable[[str], DataFrame]
 
@@ -92,7 +95,7 @@ def resolve(df: DataFrame, keys: DataFrame, on: list[tuple[str, str]], surrogate
 
 def task_fact_rows(t, versions: Versions | None = None) -> tuple[DataFrame, DataFrame]:
     """(fact rows with resolved surrogates, quarantined rows)."""
-    rows = snapshot_rows(t.tasks, (*TASK_TIE_BREAK, *TASK_WIDE_TIE_BREAK))
+    rows = snapshot_rows(t.tasks, dict.fromkeys([*FIRST_TIES, "tags", *TASK_TIE_BREAK, *TASK_WIDE_TIE_BREAK]))
     kept, quarantined = split_quarantine(rows, t.projects)
     facts = kept.select(
         fact_key(F.lit(TRACKER_TOOL_ID), id_text("id"), "snapshot_id").alias("task_id"),
@@ -136,7 +139,7 @@ def task_tag_rows(facts: DataFrame, t, versions: Versions | None = None) -> Data
 
 
 def issue_fact_rows(t, versions: Versions | None = None) -> tuple[DataFrame, DataFrame]:
-    rows = snapshot_rows(t.issues, (*ISSUE_TIE_BREAK, *ISSUE_WIDE_TIE_BREAK))
+    rows = snapshot_rows(t.issues, dict.fromkeys([*FIRST_TIES, *ISSUE_TIE_BREAK, *ISSUE_WIDE_TIE_BREAK]))
     kept, quarantined = split_quarantine(rows, t.projects)
     facts = kept.select(
         fact_key(F.lit(TRACKER_TOOL_ID), id_text("id"), "snapshot_id").alias("issue_id"),
@@ -249,11 +252,13 @@ OPEN_VALUE_COLUMNS = {
 
 
 def _sql_fact_rows(table: str) -> str:
+    first = [*FIRST_TIES, "tags"] if table == "tracker_tasks" else FIRST_TIES
+    ties = ", ".join(f"{c} DESC NULLS LAST" for c in first)
     return f"""
 rows AS (
   SELECT x.* FROM {table} x
   QUALIFY row_number() OVER (PARTITION BY id, snapshot_id ORDER BY fetched_at DESC, modified_date DESC,
-                                                                  {sql_tie_break(table)}) = 1
+                                                                  {ties}, {sql_tie_break(table)}) = 1
 ),
 kept AS (
   SELECT * FROM rows r WHERE {sql_day('r.created_date')} IS NOT NULL

@@ -17,7 +17,7 @@ read.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +28,10 @@ from sprintlake.functions.ids import id_text
 from sprintlake.operators.history import with_history
 from sprintlake.operators.snapshots import snapshot_dates
 from sprintlake.plans import facts
-from sprintlake.plans.common import open_tables
+from sprintlake.plans.common import open_tables, sql_day
 from sprintlake.plans.dimensions import DIMENSIONS
 from sprintlake.plans.versions import VERSIONS, committed_changes, described, give_keys, with_keys, write_changes
-from sprintlake.schemas import TRACKER_TOOL_ID
+from sprintlake.schemas import ISSUE_ATTRIBUTE_KINDS, TRACKER_TABLES, TRACKER_TOOL_ID
 from sprintlake.session import saved, warehouse_dir
 from sprintlake.sources.tables import TrackerTables
 from sprintlake.sources.warehouse import WarehouseStore
@@ -86,6 +86,28 @@ def unfinished_loads(projects: DataFrame, store: WarehouseStore) -> list[int]:
     return sorted(r.load_id for r in missing.select("load_id").distinct().collect())
 
 
+LANDED = T.StructType([T.StructField("load_id", T.IntegerType()), T.StructField("table_name", T.StringType()),
+                       T.StructField("landed_rows", T.LongType()), T.StructField("newest", T.TimestampType())])
+
+
+def landed_rows(t: TrackerTables) -> DataFrame:
+    """``(load_id, table_name, landed_rows, newest)``: what has landed of each snapshot, told by two narrow columns."""
+    parts = [t.table(name).groupBy(F.col("snapshot_id").cast("int").alias("load_id")).agg(
+        F.count("*").alias("landed_rows"), F.max("fetched_at").alias("newest")).select(
+        "load_id", F.lit(name).alias("table_name"), "landed_rows", "newest") for name in TRACKER_TABLES]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def changed_loads(t: TrackerTables, store: WarehouseStore) -> list[int]:
+    """Snapshots of which rows have landed since they were loaded, or that never were. One id per snapshot."""
+    listed = t.projects.select(F.col("snapshot_id").cast("int").alias("load_id")).distinct()
+    landed = landed_rows(t).join(listed, "load_id", "left_semi")
+    if store.exists("landed"):
+        known = store.read_committed("landed", LANDED, committed_runs(store.spark, store.root))
+        landed = landed.join(known, LANDED.fieldNames(), "left_anti")
+    return sorted(r.load_id for r in landed.select("load_id").distinct().collect())
+
+
 def _stored_rows(t: TrackerTables, name: str) -> DataFrame:
     return saved(described(name, DIMENSIONS[name][0](t)))
 
@@ -110,6 +132,8 @@ def run_load(spark: SparkSession, source_dir: str, warehouse: str | None = None,
         return {"warehouse": store.root, "loaded": []}
 
     committed, runs = committed_runs(spark, store.root), all_runs(spark, store.root)
+    # Counted first, so that rows which land during the load count as new afterwards. One row per table and snapshot.
+    landed = spark.createDataFrame(landed_rows(t).collect(), LANDED)
 
     def stored_versions(name):
         return store.read_run(name, keyed[name].schema)
@@ -141,6 +165,7 @@ def run_load(spark: SparkSession, source_dir: str, warehouse: str | None = None,
         together(*first)
         together(write_tasks_and_tags, write_issue_facts, lambda: write_changes(store, pending, committed, runs),
                  lambda: store.write_loads(facts.user_role_rows(t, stored_versions), "user_role"))
+    store.write_loads(landed, "landed")
     # Commit: the manifest rows of these loads are written last.
     manifest = load_manifest_rows(t.projects, TRACKER_TOOL_ID).select(
         *[f.name for f in MANIFEST_SCHEMA.fields if f.name != "run_id"])
@@ -227,13 +252,82 @@ STORED_TABLES = [*DIMENSIONS, "fact_tasks", "fact_issues", "task_tag", "user_rol
 def load_warehouse(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load every landed snapshot into the warehouse; return row counts per stored table and load.
 
-    Every snapshot is (re)loaded, replacing its earlier rows, so late rows that
-    landed after an earlier run are taken in; use ``resume_load_after_stop``
-    to load only the snapshots the manifest lacks.
+    A snapshot that is loaded already is loaded again only if rows of it have
+    landed since, so late rows are taken in.
     """
-    result = run_load(spark, source_dir, warehouse or warehouse_dir(spark, source_dir, "load_warehouse"),
-                      reload=True)
-    return table_counts(spark, result["warehouse"], STORED_TABLES)
+    store = WarehouseStore(spark, warehouse or warehouse_dir(spark, source_dir, "load_warehouse"))
+    changed = changed_loads(open_tables(spark, source_dir), store)
+    if changed:
+        run_load(spark, source_dir, store.root, snapshots=changed, reload=True)
+    return table_counts(spark, store.root, STORED_TABLES)
+
+
+# Stored tables by the columns that name a row in them, without its version.
+GROWTH_KEYS = {**{name: keys for name, (_, keys, _) in DIMENSIONS.items()}, "fact_tasks": ["original_id"], "fact_issues": ["original_id"],
+               "task_tag": ["task_original_id", "tag_name"], "user_role": ["user_original_id", "role_original_id"]}
+
+
+def warehouse_growth_per_load(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rows that each load added to every stored table, and how many of them are new versions of known things.
+
+    Counted from the key columns of the stored tables, after the load has been brought up to date.
+    """
+    store = WarehouseStore(spark, warehouse or warehouse_dir(spark, source_dir, "growth"))
+    if changed := changed_loads(open_tables(spark, source_dir), store):
+        run_load(spark, source_dir, store.root, snapshots=changed, reload=True)
+    committed, parts = committed_runs(spark, store.root), []
+    for table, keys in GROWTH_KEYS.items():
+        rows = store.read_committed(table, T.StructType([T.StructField(k, T.StringType()) for k in keys]), committed)
+        name = F.concat(F.lit("issue_"), "kind") if table == "issue_attributes" else F.lit(table)
+        added = rows.groupBy(name.alias("table_name"), *keys, "load_id").agg(F.count("*").alias("n"))
+        first = added.groupBy("table_name", *keys).agg(F.min("load_id").alias("load_id")).groupBy("table_name", "load_id").agg(F.count("*").alias("new"))
+        parts.append(added.groupBy("table_name", "load_id").agg(F.sum("n").alias("n")).join(first, ["table_name", "load_id"], "left"))
+    counts = reduce(DataFrame.unionByName, parts)
+    names = [x for x in GROWTH_KEYS if x != "issue_attributes"] + [f"issue_{x}" for x in ISSUE_ATTRIBUTE_KINDS]
+    every = committed.select("load_id", F.explode(F.array(*map(F.lit, names))).alias("table_name"))
+    added = F.coalesce("n", F.lit(0))
+    return every.join(counts, ["load_id", "table_name"], "left").select(
+        "load_id", "table_name", added.alias("rows_added"), (added - F.coalesce("new", F.lit(0))).alias("versions_added"))
+
+
+_SQL_KEPT = """SELECT x.* FROM {0} x JOIN listed l ON l.id = x.project AND l.snapshot_id = x.snapshot_id"""
+_SQL_FACTS = """SELECT * FROM (SELECT * FROM {0} QUALIFY row_number() OVER (PARTITION BY id, snapshot_id
+  ORDER BY fetched_at DESC, modified_date DESC, project DESC, created_date DESC{1}) = 1) x
+  WHERE {2} IS NOT NULL AND EXISTS (SELECT 1 FROM listed l WHERE l.id = x.project AND l.snapshot_id = x.snapshot_id)"""
+
+WAREHOUSE_GROWTH_PER_LOAD_SQL = f"""
+WITH listed AS (SELECT DISTINCT id, snapshot_id FROM tracker_projects),
+tasks AS ({_SQL_KEPT.format('tracker_tasks')}), issues AS ({_SQL_KEPT.format('tracker_issues')}),
+fact_tasks AS ({_SQL_FACTS.format('tracker_tasks', ', tags DESC NULLS LAST', sql_day('x.created_date'))}),
+fact_issues AS ({_SQL_FACTS.format('tracker_issues', '', sql_day('x.created_date'))}),
+things AS (
+  SELECT 'projects' AS table_name, snapshot_id, [CAST(id AS VARCHAR)] AS key,
+    [CASE WHEN trim(coalesce(name, '')) = '' THEN description ELSE name END, description] AS attrs FROM tracker_projects
+  UNION SELECT 'users', snapshot_id, [CAST(m.id AS VARCHAR)], [m.full_name] FROM tracker_projects, unnest(members) AS u(m) WHERE m.id IS NOT NULL
+  UNION SELECT 'roles', snapshot_id, [CAST(r.id AS VARCHAR)], [r.name] FROM tracker_projects, unnest(roles) AS u(r) WHERE r.id IS NOT NULL
+  UNION SELECT 'user_role', p.snapshot_id, [CAST(m.id AS VARCHAR), CAST(m.role AS VARCHAR)], [] FROM tracker_projects p, unnest(members) AS u(m)
+    WHERE m.id IS NOT NULL AND EXISTS (SELECT 1 FROM tracker_projects q, unnest(q.roles) AS v(r) WHERE q.snapshot_id = p.snapshot_id AND r.id = m.role)
+  UNION SELECT 'epics', snapshot_id, [CAST(project AS VARCHAR), CAST(id AS VARCHAR)], [subject] FROM ({_SQL_KEPT.format('tracker_epics')})
+  UNION SELECT 'epics', snapshot_id, [CAST(id AS VARCHAR), 'default'], [] FROM listed
+  UNION SELECT 'stories', s.snapshot_id, [CAST(s.project AS VARCHAR), CAST(s.id AS VARCHAR)], [s.subject, CAST(s.is_closed AS VARCHAR), CAST(e.id AS VARCHAR)]
+    FROM ({_SQL_KEPT.format('tracker_stories')}) s LEFT JOIN tracker_epics e ON e.id = s.epic AND e.project = s.project AND e.snapshot_id = s.snapshot_id
+  UNION SELECT 'status', snapshot_id, [CAST(project AS VARCHAR), CAST(status AS VARCHAR)], [status_extra_info.name] FROM tasks WHERE status_extra_info.name IS NOT NULL
+  UNION SELECT 'issue_status', snapshot_id, [CAST(project AS VARCHAR), CAST(status AS VARCHAR)], [status_extra_info.name] FROM issues WHERE status_extra_info.name IS NOT NULL
+  UNION SELECT 'tags', snapshot_id, [CAST(project AS VARCHAR), tag[1]], [] FROM tasks, unnest(tags) AS u(tag) WHERE len(tag) > 0 AND tag[1] IS NOT NULL
+  UNION SELECT 'issue_' || kind, snapshot_id, [CAST(project AS VARCHAR), CAST(id AS VARCHAR)], [name] FROM ({_SQL_KEPT.format('issue_attributes')})
+    WHERE kind IN ('type', 'severity', 'priority')
+  UNION SELECT 'fact_tasks', snapshot_id, [CAST(id AS VARCHAR)], [] FROM fact_tasks
+  UNION SELECT 'fact_issues', snapshot_id, [CAST(id AS VARCHAR)], [] FROM fact_issues
+  UNION SELECT 'task_tag', snapshot_id, [CAST(id AS VARCHAR), tag[1]], [] FROM fact_tasks, unnest(tags) AS u(tag) WHERE len(tag) > 0 AND tag[1] IS NOT NULL
+),
+added AS (SELECT table_name, snapshot_id, count(*) AS n FROM things GROUP BY ALL),
+firsts AS (SELECT table_name, snapshot_id, count(*) AS n FROM (
+  SELECT table_name, key, min(snapshot_id) AS snapshot_id FROM things GROUP BY table_name, key) GROUP BY ALL)
+SELECT CAST(l.snapshot_id AS INTEGER) AS load_id, t.table_name, coalesce(a.n, 0) AS rows_added, coalesce(a.n, 0) - coalesce(f.n, 0) AS versions_added
+FROM (SELECT DISTINCT snapshot_id FROM listed) l CROSS JOIN (SELECT DISTINCT table_name FROM things) t
+LEFT JOIN added a ON a.table_name = t.table_name AND a.snapshot_id = l.snapshot_id
+LEFT JOIN firsts f ON f.table_name = t.table_name AND f.snapshot_id = l.snapshot_id
+"""
 
 
 def load_manifest(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:

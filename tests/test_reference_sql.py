@@ -12,7 +12,7 @@ import pytest
 from tests.oracle import assert_same, data_dir
 
 MODULES = ["task_metrics", "issue_metrics", "access", "item_reports", "dashboards", "quality",
-           "dimensions", "facts", "staging", "progress"]
+           "dimensions", "facts", "staging", "progress", "profiles", "flow", "summaries", "exchange"]
 
 
 def _pairs():

@@ -154,3 +154,13 @@ def test_current_rows_equal_those_of_the_history(spark, tmp_path, order):
         history = W.read_dimension(spark, root, name, schema).where("is_current")
         current = W.current_dimension(spark, root, name, schema)
         assert normalize(current.select(*sorted(history.columns)).collect()) == normalize(history.select(*sorted(history.columns)).collect()), name
+
+
+def test_growth_counts_what_is_stored(spark, tmp_path):
+    src = data_dir("odd")
+    assert_same(W.warehouse_growth_per_load(spark, src, str(tmp_path)), src, W.WAREHOUSE_GROWTH_PER_LOAD_SQL)
+    # Nothing has landed since, so nothing is loaded again.
+    assert not W.changed_loads(open_tables(spark, src), WarehouseStore(spark, str(tmp_path)))
+    runs = W.all_runs(spark, str(tmp_path)).count()
+    W.load_warehouse(spark, src, str(tmp_path))
+    assert W.all_runs(spark, str(tmp_path)).count() == runs == 1
