@@ -1,10 +1,10 @@
 """Licence scan by a positional index of rare words.
 
-For each licence text, the words that are rarest in the corpus are looked up in
-every file. The place of such a word, less its place in the licence text, says
-where the text would begin; there all its words are compared. A licence is found
-if enough words agree and its key phrase is complete. Short phrases must agree
-in every word, which finds all places where they stand.
+For each licence text, the word of its key phrase that is rarest in the corpus is
+looked up in every file. The place of this word, less its place in the licence
+text, says where the text would begin; there all its words are compared. A
+licence is found if enough words agree and its key phrase is complete, so no
+place can be missed. Short phrases must agree in every word.
 """
 
 from __future__ import annotations
@@ -50,8 +50,6 @@ NOTICES = {
 }
 #: Share of a notice's words that must agree.
 LEAST_SHARE = 0.8
-#: Rarest words of a notice that are looked up.
-RARE_WORDS = 3
 
 
 class Template(NamedTuple):
@@ -105,10 +103,9 @@ def document_frequencies(documents: DataFrame, words: np.ndarray) -> dict[int, i
 
 
 def _places(words: np.ndarray, first: np.ndarray, postings: dict[int, np.ndarray], one: Template,
-            rare: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            rare: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where a template begins, the text this lies in, and the share of its words that agree there."""
-    begins = [postings[int(one.words[i])] - i for i in rare if int(one.words[i]) in postings]
-    begin = np.unique(np.concatenate(begins)) if begins else np.zeros(0, np.int64)
+    begin = postings.get(int(one.words[rare]), np.zeros(0, np.int64)) - rare
     begin = begin[(begin >= 0) & (begin < len(words))]
     text = np.searchsorted(first, begin, "right") - 1
     at = begin[:, None] + np.arange(len(one.words))
@@ -130,9 +127,9 @@ def scan(documents: DataFrame, phrases: dict[str, str] = PHRASES,
     known = templates(phrases, notices)
     vocabulary = np.unique(np.concatenate([x.words for x in known]))
     frequency = document_frequencies(documents, vocabulary)
-    # One rare word is enough for a phrase, as all its words must agree.
-    rarest = [np.argsort([frequency.get(int(w), 0) for w in x.words], kind="stable")[: 1 if x.base else RARE_WORDS] for x in known]
-    looked_up = np.unique(np.concatenate([x.words[i] for x, i in zip(known, rarest, strict=True)]))
+    # One word of a key phrase is enough, as all of them must agree.
+    rarest = [min(np.flatnonzero(x.key).tolist(), key=lambda i, x=x: frequency.get(int(x.words[i]), 0)) for x in known]
+    looked_up = np.unique([x.words[i] for x, i in zip(known, rarest, strict=True)])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -96,6 +96,21 @@ def test_licences(documents, texts):
     assert found.where("base_labels = 'apache,mit'").count() == 1
 
 
+def test_notices_with_changed_words(spark):
+    """Every notice is found while four fifths of its words and its key phrase are there. The other words are made up."""
+    chance, rows = random.Random(8), []
+    for label, (text, phrase) in licences.NOTICES.items():
+        own, key = text.split(), phrase.split()
+        at = next(i for i in range(len(own)) if own[i : i + len(key)] == key)
+        free = [i for i in range(len(own)) if not at <= i < at + len(key)]
+        for n in [len(own) // 5] * 20 + [len(own) // 5 + 1]:
+            if n <= len(free):
+                changed = chance.sample(free, n)
+                rows.append((len(rows), " ".join(["before", *("other" if i in changed else x for i, x in enumerate(own)), "after"]), label, n <= len(own) // 5))
+    found = result(licences.scan(spark.createDataFrame(rows, "doc_id long, text string, label string, good boolean")).select("doc_id", "labels"))
+    assert all((label in found[i][0].split(",")) == good for i, _, label, good in rows)
+
+
 def test_repeated_lines(documents, texts):
     def key(line):
         return line.strip(" \t\n\r\x0b\x0c").encode().lower().decode()
