@@ -13,7 +13,7 @@ from sprintlake.sources.warehouse import WarehouseStore
 from tests.oracle import assert_same, data_dir, normalize
 
 
-def _snapshot(store, spark, tables):
+def _snapshot(store, spark, tables, with_keys=True):
     """The committed rows of each table, without run stamps; a table with no data files holds no rows."""
     committed = W.committed_runs(spark, store.root)
     out = {}
@@ -24,6 +24,8 @@ def _snapshot(store, spark, tables):
             out[name] = []
             continue
         df = df.join(committed, ["load_id", "run_id"], "left_semi").drop("run_id")
+        if not with_keys:
+            df = df.drop(*[c for c, kind in df.dtypes if c.endswith("_id") and c != "snapshot_id" and kind == "bigint"])
         out[name] = normalize(df.select(*sorted(df.columns)).collect())
     return out
 
