@@ -21,24 +21,37 @@ from sprintlake.llm.common import documents_of, read
 
 #: Words of a test passage that must appear in a row; a shorter item must appear whole.
 WINDOW = 13
-#: Text of test items that is searched for at a time; a larger test set is taken in blocks.
-BLOCK_BYTES = 32_000_000
+#: Most memory that the table of test items may take on each executor; larger test sets are searched for in several passes.
+TABLE_BYTES = 128_000_000
+#: A word of a test item takes its hash, the hash of the words from it on, its place, and its share of the filter.
+_BYTES_PER_WORD = 8 + 8 + 8 + 8
+#: Suffixes of a longer item are dealt to pieces, so that passes are of nearly equal size.
+_PIECE = 4096
+_AT_ONCE = 1 << 16
 _LOOKAHEAD = 4
+_PIECES = "item_id long, words array<long>"
 _FOUND = ("doc_id long, n_words long, spans array<struct<start:long,end:long>>, items array<string>")
 
 
+class Heads(NamedTuple):
+    """Sorted hashes of the first words of test suffixes, the suffixes' places, and a filter by the hashes' last bits."""
+
+    hashes: np.ndarray
+    places: np.ndarray
+    seen: np.ndarray
+
+
 class Suffixes(NamedTuple):
-    """The test suffixes to search for: keys of their words, lengths, rows of test items, and hashes of their first words.
+    """The test suffixes to search for, as word hashes: pieces back to back with their bounds, ids and first words.
 
-    names: the id of each row of test items, None if it has none.
+    item: for each piece a place in names, or -1 without an id. heads: by the number of words hashed.
     """
 
-    low: np.ndarray
-    high: np.ndarray
-    length: np.ndarray
+    words: np.ndarray
+    bounds: np.ndarray
     item: np.ndarray
-    names: list[str | None]
-    heads: dict[int, np.ndarray]
+    names: list[str]
+    heads: dict[int, Heads]
 
 
 def _keys(words: np.ndarray, fill: int = 0) -> np.ndarray:
@@ -59,68 +72,97 @@ def _head(words: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
     return out
 
 
-def suffixes(items: pa.Table, window: int) -> Suffixes:
-    low, high, length, item, heads = [], [], [], [], {}
-    for at, data, offsets in hashing.slices(items["text"]):
-        words, first = hashing.word_hashes(data, offsets, hashing.ALPHANUMERIC)
-        for k in np.flatnonzero(np.diff(first)):
-            own = words[first[k] : first[k + 1]]
-            n = min(window, len(own))
-            rows = np.lib.stride_tricks.sliding_window_view(own, n)
-            padded = np.zeros((len(rows), window), np.uint64)
-            padded[:, :n] = rows
-            low.append(padded.copy())
-            padded[:, n:] = 2**64 - 1
-            high.append(padded)
-            length.append(np.full(len(rows), n))
-            item.append(np.full(len(rows), at + k))
-            depth = min(n, _LOOKAHEAD)
-            heads.setdefault(depth, []).append(_head(own, np.arange(len(rows)), depth))
-    if not low:
-        return Suffixes(*[np.zeros(0, np.int64)] * 4, [], {})
-    return Suffixes(_keys(np.concatenate(low)), _keys(np.concatenate(high), 255), np.concatenate(length),
-                    np.concatenate(item), [None if x is None else str(x) for x in items["item_id"].to_pylist()],
-                    {d: np.unique(np.concatenate(x)) for d, x in heads.items()})
-
-
-def _starts(words: np.ndarray, left: np.ndarray, heads: dict[int, np.ndarray]) -> np.ndarray:
-    """Places whose next words begin a test suffix. left: the words from each place to its document's end."""
-    found = np.zeros(len(words), bool)
+def _pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The word hashes of test items; pieces of a long item overlap, so that every window stands whole in one."""
+    for batch in batches:
+        for at, data, offsets in hashing.slices(batch["text"]):
+            words, first = hashing.word_hashes(data, offsets, hashing.ALPHANUMERIC)
+            for k in np.flatnonzero(np.diff(first)):
+                own = words[first[k] : first[k + 1]].view(np.int64)
+                for start in range(0, max(1, len(own) - window + 1), _PIECE):
+                    yield pa.RecordBatch.from_arrays([
+                        batch["item_id"].slice(at + k, 1), pa.array([own[start : start + _PIECE + window - 1]], pa.list_(pa.int64()))],
+                        ["item_id", "words"])
+
+
+def suffixes(pieces: pa.Table, window: int) -> Suffixes:
+    """The table that a pass searches for."""
+    lists = pieces["words"].combine_chunks()
+    words = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+    sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    length = np.minimum(sizes, window)
+    count = sizes - length + 1
+    places = np.arange(count.sum()) + np.repeat(bounds[:-1] - np.cumsum(count) + count, count)
+    depths = np.repeat(np.minimum(length, _LOOKAHEAD), count)
+    heads = {}
+    for depth in np.unique(depths):
+        own = places[depths == depth]
+        hashes = _head(words, own, depth)
+        order = np.argsort(hashes)
+        seen = np.zeros(1 << max(16, int(4 * len(own) - 1).bit_length()), bool)
+        seen[hashes & np.uint64(len(seen) - 1)] = True
+        heads[int(depth)] = Heads(hashes[order], own[order], seen)
+    ids = pieces["item_id"].to_pylist()
+    code = {x: i for i, x in enumerate(dict.fromkeys(x for x in ids if x is not None))}
+    return Suffixes(words, bounds, np.array([code.get(x, -1) for x in ids], np.int64), [str(x) for x in code], heads)
+
+
+def _candidates(words: np.ndarray, left: np.ndarray, heads: dict[int, Heads]) -> tuple[np.ndarray, np.ndarray]:
+    """Places whose next words begin a test suffix, and the places of those suffixes. left: words to the document's end."""
+    found, sought = np.zeros(len(words), bool), [np.zeros(0, np.int64)]
     for depth, known in heads.items():
         at = np.flatnonzero(left >= depth)
-        some = np.zeros(1 << 20, bool)
-        some[known & np.uint64((1 << 20) - 1)] = True
         own = _head(words, at, depth)
-        near = some[own & np.uint64((1 << 20) - 1)]
+        near = known.seen[own & np.uint64(len(known.seen) - 1)]
         at, own = at[near], own[near]
-        found[at[np.isin(own, known)]] = True
-    return np.flatnonzero(found)
+        same = known.hashes[np.minimum(np.searchsorted(known.hashes, own), len(known.hashes) - 1)] == own
+        found[at[same]] = True
+        own = np.unique(own[same])
+        begin, end = np.searchsorted(known.hashes, own, "left"), np.searchsorted(known.hashes, own, "right")
+        sought.append(known.places[_ranges(begin, end)[1]])
+    return np.flatnonzero(found), np.concatenate(sought)
+
+
+def _ranges(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges [begin, end), each after the number of its range."""
+    size = end - begin
+    which = np.repeat(np.arange(len(size)), size)
+    return which, np.arange(len(which)) + np.repeat(begin - np.cumsum(size) + size, size)
+
+
+def _rows(words: np.ndarray, places: np.ndarray, left: np.ndarray, window: int, after: int) -> np.ndarray:
+    """The next words of each place; after stands behind the last one."""
+    ahead = np.minimum(places[:, None] + np.arange(window), len(words) - 1)
+    return np.where(np.arange(window) < left[:, None], words[ahead], np.uint64(after))
 
 
-def search(texts: pa.ChunkedArray, tests: Suffixes, window: int) -> Iterator[tuple[int, np.ndarray, list, list]]:
+def search(texts: pa.Array, tests: Suffixes, window: int) -> Iterator[tuple[int, np.ndarray, list, list]]:
     """For each slice of a shard: its first row, words per text, matches per text as spans, and items per text."""
     for at, data, offsets in hashing.slices(texts):
         words, first = hashing.word_hashes(data, offsets, hashing.ALPHANUMERIC)
         counts = np.diff(first)
         spans, items = [[] for _ in counts], [[] for _ in counts]
         left = np.repeat(first[1:], counts) - np.arange(len(words))
-        places = _starts(words, left, tests.heads)
+        places, sought = _candidates(words, left, tests.heads)
         if len(places):
-            ahead = places[:, None] + np.arange(window)
-            inside = np.arange(window) < left[places][:, None]
-            keys = _keys(np.where(inside, words[np.minimum(ahead, len(words) - 1)], np.uint64(0)))
+            keys = _keys(_rows(words, places, left[places], window, 0))
             order = np.argsort(keys, kind="stable")
             array, keys = places[order], keys[order]
-            begin, end = np.searchsorted(keys, tests.low, "left"), np.searchsorted(keys, tests.high, "right")
-            hits = np.flatnonzero(end > begin)
-            size = (end - begin)[hits]
-            which = np.repeat(hits, size)
-            where = array[np.arange(len(which)) + np.repeat(begin[hits] - np.cumsum(size) + size, size)]
-            fits = left[where] >= tests.length[which]
-            which, where = which[fits], where[fits]
-            edges = np.zeros(len(words) + 1, np.int64)
-            np.add.at(edges, where, 1)
-            np.add.at(edges, where + tests.length[which], -1)
+            edges, met = np.zeros(len(words) + 1, np.int64), []
+            for some in np.split(sought, range(_AT_ONCE, len(sought), _AT_ONCE)):
+                piece = np.searchsorted(tests.bounds, some, "right") - 1
+                length = np.minimum(tests.bounds[piece + 1] - some, window)
+                begin = np.searchsorted(keys, _keys(_rows(tests.words, some, length, window, 0)), "left")
+                end = np.searchsorted(keys, _keys(_rows(tests.words, some, length, window, 2**64 - 1), 255), "right")
+                which, where = _ranges(begin, end)
+                where = array[where]
+                fits = left[where] >= length[which]
+                which, where = which[fits], where[fits]
+                np.add.at(edges, where, 1)
+                np.add.at(edges, where + length[which], -1)
+                text = np.searchsorted(first, where, "right") - 1
+                met.append(np.unique(np.stack([text, tests.item[piece[which]]], 1), axis=0))
             covered = np.concatenate([[False], np.cumsum(edges)[:-1] > 0, [False]])
             # A match ends with its document even if the next one begins with another match.
             turn = np.flatnonzero(covered[1:] != covered[:-1])
@@ -131,32 +173,32 @@ def search(texts: pa.ChunkedArray, tests: Suffixes, window: int) -> Iterator[tup
                     if to > a:
                         spans[k].append({"start": int(a - first[k]), "end": int(to - first[k])})
                     a, k = max(a, to), k + 1
-            text = np.searchsorted(first, where, "right") - 1
-            for k, i in np.unique(np.stack([text, tests.item[which]], 1), axis=0) if len(text) else ():
-                if tests.names[i] is not None and tests.names[i] not in items[k]:
+            for k, i in np.unique(np.concatenate(met), axis=0):
+                if i >= 0:
                     items[k].append(tests.names[i])
         yield at, counts, spans, items
 
 
 def verbatim_matches(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
-                     block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                     table_bytes: int = TABLE_BYTES) -> DataFrame:
     """Per document: doc_id, n_words, spans (merged matches in words, end excluded), items (ids as text).
 
     Texts are compared by their words, A-Z lower-cased. Null and empty texts
     have no words and match nothing, as do items without words. Without test
     items, no document has matches. Every text of the benchmark is searched for:
     those that share an id count as one item, and those without an id are in
-    spans but not in items.
+    spans but not in items. No pass sends more than about table_bytes to an executor.
     """
     spark = documents.sparkSession
     rows = documents_of(documents)
     tests = benchmark.select(benchmark["item_id"].cast("long").alias("item_id"), benchmark["text"].cast("string").alias("text"))
     tests = tests.where("text is not null").distinct()
-    size = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = int(size // block_bytes) + 1
+    pieces = tests.mapInArrow(lambda batches: _pieces(batches, window), _PIECES)
+    size = pieces.agg(F.sum(F.size("words"))).first()[0] or 0
+    passes = -(-size * _BYTES_PER_WORD // table_bytes) or 1
     parts = []
-    for block in range(blocks):
-        chosen = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+    for k in range(passes):
+        chosen = pieces.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(passes)) == k)
         sent = spark.sparkContext.broadcast(suffixes(chosen.toArrow(), window))
 
         def find(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
@@ -168,7 +210,7 @@ def verbatim_matches(documents: DataFrame, benchmark: DataFrame, window: int = W
                         pa.array(items, pa.list_(pa.string()))], ["doc_id", "n_words", "spans", "items"])
 
         parts.append(rows.mapInArrow(find, _FOUND))
-    if blocks == 1:
+    if passes == 1:
         return parts[0]
     found = parts[0]
     for part in parts[1:]:
@@ -178,10 +220,10 @@ def verbatim_matches(documents: DataFrame, benchmark: DataFrame, window: int = W
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
 
 
-def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, table_bytes: int = TABLE_BYTES) -> DataFrame:
     """Per document, how much of it test items cover, and whether that is a twentieth of its words or more."""
-    found = verbatim_matches(documents, benchmark, window)
-    # Spans from several blocks of test items may overlap: count each word once.
+    found = verbatim_matches(documents, benchmark, window, table_bytes)
+    # Spans from several passes may overlap: count each word once.
     covered = F.aggregate(
         "spans", F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("upto")),
         lambda s, x: F.struct((s["n"] + F.greatest(F.lit(0), x["end"] - F.greatest(s["upto"], x["start"]))).alias("n"),

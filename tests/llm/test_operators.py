@@ -6,6 +6,7 @@ whose names clash with those the operators use.
 
 import hashlib
 import os
+import pickle
 import random
 import re
 import zlib
@@ -137,8 +138,8 @@ def test_similar_groups(documents, texts):
     assert result(similarity.similar_groups(documents)) == {i: (len(x), group[i]) for i, x in sets.items()}
 
 
-@pytest.mark.parametrize("block_bytes", [10**6, 200])
-def test_contamination(spark, documents, texts, block_bytes):
+@pytest.mark.parametrize("table_bytes", [10**6, 2000])
+def test_contamination(spark, documents, texts, table_bytes):
     long = words(texts[25])
     items = {1: " ".join(long[5:40]), 2: " ".join(long[30:50]).upper(), 3: "a", 4: None, 5: "", 6: " ".join(words(texts[0])[:12])}
     wanted = {}
@@ -154,19 +155,38 @@ def test_contamination(spark, documents, texts, block_bytes):
                         names.add(str(k))
         wanted[i] = (hit, names)
     tests = spark.createDataFrame([*items.items(), (None, "a")], "item_id long, text string")
-    found = contamination.verbatim_matches(documents, tests, block_bytes=block_bytes).collect()
+    found = contamination.verbatim_matches(documents, tests, table_bytes=table_bytes).collect()
     assert {r.doc_id: ({j for s in r.spans for j in range(s.start, s.end)}, set(r["items"])) for r in found} == wanted
 
 
-@pytest.mark.parametrize("block_bytes", [10**6, 20])
-def test_every_benchmark_text_is_searched(spark, block_bytes):
+def test_table_of_test_items_stays_within_its_bound(spark, monkeypatch):
+    """Invented items: one long text and many short ones, searched for in several passes of bounded size."""
+    chance = random.Random(8)
+    item = [str(chance.randrange(10**9)) for _ in range(30_000)]
+    items = [(0, " ".join(item)), *((i, " ".join(item[i * 9 : i * 9 + 20])) for i in range(1, 3000))]
+    documents = spark.createDataFrame([(1, " ".join(["new", *item[4090:4110], "words"])), (2, " ".join(item[-13:])), (3, "new words")], "doc_id long, text string")
+    sizes, build = [], contamination.suffixes
+
+    def measured(pieces, window):
+        table = build(pieces, window)
+        sizes.append(len(pickle.dumps(table)))
+        return table
+
+    monkeypatch.setattr(contamination, "suffixes", measured)
+    found = contamination.contamination(documents, spark.createDataFrame(items, "item_id long, text string"), table_bytes=10**6)
+    assert result(found.select("doc_id", "n_hit")) == {1: (20,), 2: (13,), 3: (0,)}
+    assert len(sizes) > 1 and max(sizes) < 1.5 * 10**6
+
+
+@pytest.mark.parametrize("table_bytes", [10**6, 200])
+def test_every_benchmark_text_is_searched(spark, table_bytes):
     """Invented items: two test sets number theirs from 1, one text is missing and one has no id."""
     items = [(1, None), (1, "one two three"), (1, "four five six"), (2, "seven eight"), (None, "nine ten")]
     texts = ["x one two three y four five six", "four five six", "seven eight", "z nine ten", "other words"]
     documents = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     found = contamination.contamination(documents, spark.createDataFrame(items, "item_id long, text string"))
     assert result(found.select("doc_id", "n_hit", "n_items")) == {0: (6, 1), 1: (3, 1), 2: (2, 1), 3: (2, 0), 4: (0, 0)}
-    matches = contamination.verbatim_matches(documents, spark.createDataFrame(items, "item_id long, text string"), block_bytes=block_bytes)
+    matches = contamination.verbatim_matches(documents, spark.createDataFrame(items, "item_id long, text string"), table_bytes=table_bytes)
     assert result(matches.select("doc_id", "items")) == {0: (["1"],), 1: (["1"],), 2: (["2"],), 3: ([],), 4: ([],)}
 
 
