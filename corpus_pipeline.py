@@ -3,6 +3,12 @@
 Every stage gets what its predecessor kept and decides on all of it. Its result
 is written as Parquet and read again, so a lost executor or a restart costs one
 stage. All stages but the last return the columns of documents.
+
+Rows that share an id are one document: its smallest text counts, and a null
+only if there is no other. Rows without an id are left out. Null and empty texts
+are clean, like nothing else, and are packed as an end mark alone. Without
+labels nothing is toxic, without test items nothing is contaminated, and
+without documents every stage returns no rows. Other columns are passed on.
 """
 
 from __future__ import annotations
@@ -18,11 +24,15 @@ from sprintlake.llm.tokens import vocabulary_of
 from sprintlake.session import shared_dir
 
 
+def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    return docs.where("doc_id is not null").join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without toxic words in them."""
     field = toxicity.train(docs, read(spark, sf_dir, "labels"))
     toxic = toxicity.toxic_spans(docs, field).where(F.col("score") >= toxicity.TOXIC_FROM)
-    return docs.join(toxic.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, toxic)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +51,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which test items cover less than a twentieth."""
     found = contamination.contamination(docs, read(spark, sf_dir, "benchmark")).where("contaminated")
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, found)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

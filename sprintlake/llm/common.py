@@ -14,14 +14,15 @@ def keyed(table: DataFrame, key: str, **values: str) -> DataFrame:
     """The key and the named columns of a table, cast to the types given, with one row per key.
 
     Rows without a key can't be named in a result and take no part. Of rows
-    that share a key, the smallest counts (nulls come first). Other columns
-    are ignored, whatever their names.
+    that share a key, the smallest counts, and one with nulls only if there is
+    no other. Other columns are ignored, whatever their names.
     """
     rows = table.select(table[key].cast("long").alias(key), *(table[x].cast(t).alias(x) for x, t in values.items()))
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).count().where("count > 1").isEmpty():
         return rows
-    return rows.groupBy(key).agg(F.min(F.struct(*values)).alias("row")).select(key, "row.*")
+    missing = F.array(*(F.col(x).isNull() for x in values)).alias("missing")
+    return rows.groupBy(key).agg(F.min(F.struct(missing, F.struct(*values).alias("row"))).alias("least")).select(key, "least.row.*")
 
 
 def documents_of(documents: DataFrame) -> DataFrame:
