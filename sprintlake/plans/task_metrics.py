@@ -422,21 +422,27 @@ FROM tracker_ids u
 """
 
 
-def status_counts_all_versions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per project and status name, task versions across all snapshots.
+def status_counts_per_snapshot(tasks: DataFrame, projects: DataFrame) -> DataFrame:
+    """(project, snapshot_id, status_name, task_count): task versions of each snapshot.
 
     Each version takes the status name of its own snapshot: the latest fetch
     in that snapshot naming the (project, status).
     """
-    t = open_tables(spark, source_dir)
-    versions = task_versions(t.tasks, t.projects, ("status",))
-    named_rows = t.tasks.where(F.col("status_extra_info.name").isNotNull())
+    versions = task_versions(tasks, projects, ("status",))
+    named_rows = tasks.where(F.col("status_extra_info.name").isNotNull())
     names = (named_rows.groupBy("project", "status", "snapshot_id")
              .agg(F.max(F.struct("fetched_at", F.col("status_extra_info.name").alias("n")))
                   .getField("n").alias("status_name")))
     counts = versions.groupBy("project", "status", "snapshot_id").agg(F.count(F.lit(1)).alias("n"))
     return (counts.join(names, ["project", "status", "snapshot_id"], "left")
-            .groupBy("project", "status_name").agg(F.sum("n").alias("task_count"))
+            .groupBy("project", "snapshot_id", "status_name").agg(F.sum("n").alias("task_count")))
+
+
+def status_counts_all_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per project and status name, task versions across all snapshots, each named as in its own snapshot."""
+    t = open_tables(spark, source_dir)
+    return (status_counts_per_snapshot(t.tasks, t.projects)
+            .groupBy("project", "status_name").agg(F.sum("task_count").alias("task_count"))
             .select(id_text("project").alias("project_original_id"), "status_name", "task_count"))
 
 
