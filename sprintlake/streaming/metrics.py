@@ -16,6 +16,7 @@ rows. A row of an older snapshot never replaces a newer one.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
@@ -33,7 +34,12 @@ from sprintlake.sources.tables import table_path
 
 #: Keys that a value shared by very many rows, such as a status name, is spread over.
 SPREAD = 32
+#: The state holds keys in so many blocks: a call to Python costs far more than a row, so it takes a block's keys together,
+#: and a block stays small enough to be written again when one of its keys changes.
+BLOCKS = 1 << 13
 _CHANGES = "kind STRING, entry STRING, n BIGINT"
+_ENTRY_COLUMNS = ["kind", "key", "rank", "entry", "mark"]
+_STATE = "kinds ARRAY<STRING>, keys ARRAY<STRING>, ranks ARRAY<STRING>, entries ARRAY<STRING>, marks ARRAY<BOOLEAN>"
 
 
 def stream_source(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -55,7 +61,7 @@ def stream_source(spark: SparkSession, source_dir: str, name: str, max_files: in
 
 
 # Layout version of the streams' folders; a new layout starts new streams rather than misreading old ones.
-STREAM_FORMAT = 3
+STREAM_FORMAT = 4
 
 
 def stream_dir(spark: SparkSession, source_dir: str, job: str) -> str:
@@ -88,20 +94,24 @@ def entries(rows: DataFrame, kind: str, key: list[str], order: list[str], values
                        (F.lit(True) if marks is None else marks).alias("mark"))
 
 
-def changed_entries(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a key's newest entry; give back the one that it replaces."""
-    rank, entry, marked = state.get if state.exists else ("", None, False)
-    before = entry if marked else None
+def changed_entries(block: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the newest entry of each key of a block; give back the changes of what counts, summed up."""
+    newest = {x[:2]: x[2:] for x in zip(*state.get, strict=True)} if state.exists else {}
+    before = {}
     for rows in frames:
-        best = max(range(len(rows)), key=rows["rank"].tolist().__getitem__)
-        if rows["rank"].iat[best] >= rank:
-            rank, entry = rows["rank"].iat[best], rows["entry"].iat[best]
-        marked = marked or bool(rows["mark"].any())
-    state.update((rank, entry, marked))
-    after = entry if marked else None
-    if before != after:
-        both = [(key[0], x, n) for x, n in ((before, -1), (after, 1)) if x is not None]
-        yield pd.DataFrame(both, columns=["kind", "entry", "n"])
+        for kind, key, rank, entry, mark in zip(*[rows[c].tolist() for c in _ENTRY_COLUMNS], strict=True):
+            top, kept, marked = newest.get((kind, key), ("", None, False))
+            before.setdefault((kind, key), kept if marked else None)
+            newest[kind, key] = (rank, entry, marked or mark) if rank >= top else (top, kept, marked or mark)
+    state.update(tuple(map(list, zip(*[(*key, *value) for key, value in newest.items()], strict=True))))
+    changes = Counter()
+    for key, old in before.items():
+        _, entry, marked = newest[key]
+        new = entry if marked else None
+        if old != new:
+            changes.update({(key[0], x): n for x, n in ((old, -1), (new, 1)) if x is not None})
+    if changed := [(*x, n) for x, n in changes.items() if n]:
+        yield pd.DataFrame(changed, columns=["kind", "entry", "n"])
 
 
 def run_stream(spark: SparkSession, sources: list[DataFrame], root: str) -> DataFrame:
@@ -112,8 +122,8 @@ def run_stream(spark: SparkSession, sources: list[DataFrame], root: str) -> Data
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    changes = reduce(DataFrame.unionByName, sources).groupBy("kind", "key").applyInPandasWithState(
-        changed_entries, _CHANGES, "rank STRING, entry STRING, marked BOOLEAN", "update", GroupStateTimeout.NoTimeout)
+    rows = reduce(DataFrame.unionByName, sources).withColumn("block", F.pmod(F.xxhash64("kind", "key"), F.lit(BLOCKS)))
+    changes = rows.groupBy("block").applyInPandasWithState(changed_entries, _CHANGES, _STATE, "update", GroupStateTimeout.NoTimeout)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.groupBy("kind", "entry").agg(F.sum("n").alias("n")).where("n <> 0")

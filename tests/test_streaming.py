@@ -3,7 +3,9 @@ and a rerun after more files land continues without counting anything twice."""
 
 import os
 import tempfile
+from types import SimpleNamespace
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from sprintlake.plans import issue_metrics, task_metrics
@@ -40,6 +42,21 @@ def test_streams_match_batch_results_across_batches_and_restarts(spark):
                 issue_metrics.ISSUE_COUNTS_BY_TYPE_SQL)
 
 
+def test_keys_of_a_block_are_taken_together():
+    state = SimpleNamespace(exists=False)
+    state.update = lambda value: vars(state).update(exists=True, get=value)
+
+    def changes(*rows):
+        frame = pd.DataFrame(rows, columns=["kind", "key", "rank", "entry", "mark"])
+        return sorted(tuple(x) for out in metrics.changed_entries((0,), iter([frame]), state) for x in out.values.tolist())
+
+    first = [("task", "1", "b", "open", True), ("task", "2", "a", "open", True), ("task", "3", "a", "open", False)]
+    assert changes(*first) == [("task", "open", 2)]
+    # An older row changes nothing, a newer one takes the old entry back, and a mark makes an entry count.
+    assert changes(("task", "1", "a", "done", True), ("task", "2", "b", "done", True), ("task", "3", "", None, True)) == [("task", "done", 1)]
+    assert changes(("task", "1", "c", None, False)) == [("task", "open", -1)]
+
+
 def test_continuous_load_equals_batch_load(spark):
     from sprintlake.plans import warehouse
     from sprintlake.sources.warehouse import WarehouseStore
