@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from sprintlake.plans.dimensions import DIMENSIONS
 from sprintlake.plans.facts import SURROGATES, resolve, snapshot_keys
-from sprintlake.session import saved
+from sprintlake.session import saved_columns
 from sprintlake.sources.warehouse import WarehouseStore
 
 _FIELDS = {"load_id": T.IntegerType(), "dimension": T.StringType(), "item": T.StringType(), "version": T.StringType(),
@@ -63,8 +63,8 @@ def give_keys(store: WarehouseStore, built: dict[str, DataFrame], loads: list[in
         rows = rows.join(known, ["load_id", "dimension", "version"], "left").select(*columns, "key")
     else:
         rows = rows.withColumn("key", F.lit(None).cast("long"))
-    rows = saved(rows)
-    new = saved(rows.where("key is null").orderBy("load_id", "dimension", "version").withColumn("at", F.monotonically_increasing_id()))
+    rows = saved_columns(rows)
+    new = saved_columns(rows.where("key is null").orderBy("load_id", "dimension", "version").withColumn("at", F.monotonically_increasing_id()))
     task = F.shiftright("at", _ROW_BITS)
     # One row per task.
     before = {}
@@ -124,7 +124,7 @@ def write_changes(store: WarehouseStore, loads: list[int], committed: DataFrame,
     # Only the first row of an item can be an open version with its seq.
     before = F.coalesce(F.first("seq").over(item) - 1, F.lit(0))
     rows = rows.withColumns({"now": before + F.row_number().over(item), "next": F.lead("load_id").over(item)})
-    store.write_loads(saved(rows).select("*", F.explode(F.array(
+    store.write_loads(saved_columns(rows).select("*", F.explode(F.array(
         F.struct(F.when(F.col("seq").isNull(), F.col("load_id")).alias("at"), F.col("now").cast("int").alias("n")),
         F.struct(F.col("next").alias("at"), F.lit(None).cast("int").alias("n")))).alias("change")).where("change.at is not null").select(
         F.col("change.at").alias("load_id"), "dimension", "item", "key", F.col("change.n").alias("seq")), "changes")

@@ -32,7 +32,7 @@ from sprintlake.plans.common import open_tables, sql_day
 from sprintlake.plans.dimensions import DIMENSIONS
 from sprintlake.plans.versions import VERSIONS, committed_changes, described, give_keys, with_keys, write_changes
 from sprintlake.schemas import ISSUE_ATTRIBUTE_KINDS, TRACKER_TABLES, TRACKER_TOOL_ID
-from sprintlake.session import saved, warehouse_dir
+from sprintlake.session import saved_columns, warehouse_dir
 from sprintlake.sources.tables import TrackerTables
 from sprintlake.sources.warehouse import WarehouseStore
 
@@ -109,7 +109,7 @@ def changed_loads(t: TrackerTables, store: WarehouseStore) -> list[int]:
 
 
 def _stored_rows(t: TrackerTables, name: str) -> DataFrame:
-    return saved(described(name, DIMENSIONS[name][0](t)))
+    return saved_columns(described(name, DIMENSIONS[name][0](t)))
 
 
 def run_load(spark: SparkSession, source_dir: str, warehouse: str | None = None,

@@ -1,7 +1,9 @@
 """The stored warehouse: a load stopped part-way and restarted equals one uninterrupted load."""
 
+import datetime
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from sprintlake.plans import dimensions
 from sprintlake.plans import warehouse as W
 from sprintlake.plans.common import open_tables
+from sprintlake.schemas import TABLE_SCHEMAS
 from sprintlake.sources.warehouse import WarehouseStore
 from tests.oracle import assert_same, data_dir, normalize
 
@@ -166,3 +169,32 @@ def test_growth_counts_what_is_stored(spark, tmp_path):
     runs = W.all_runs(spark, str(tmp_path)).count()
     W.load_warehouse(spark, src, str(tmp_path))
     assert W.all_runs(spark, str(tmp_path)).count() == runs == 1
+
+
+def test_facts_carry_the_links_of_the_newest_row_without_joining_wide_rows(spark):
+    def table(name, rows):
+        names = [f.name for f in spark.createDataFrame([], TABLE_SCHEMAS[name]).schema]
+        return spark.createDataFrame([tuple(r.get(c) for c in names) for r in rows], TABLE_SCHEMAS[name])
+
+    def task(task_id, minute, status, **more):
+        return {"id": task_id, "snapshot_id": 1, "fetched_at": datetime.datetime(2026, 1, 5, 0, minute), "project": 7, "subject": "Plan",
+                "status": status, "status_extra_info": (f"status {status}",), "created_date": "2026-01-02", "modified_date": "2026-01-03", **more}
+
+    tables = SimpleNamespace(
+        tasks=table("tracker_tasks", [task(1, 1, 1), task(1, 2, 2), task(2, 1, 1), task(2, 1, 1), task(None, 1, 2), task(3, 1, 1, project=8),
+                                      task(4, 1, 1), task(4, 2, 1, created_date="soon")]),
+        projects=table("tracker_projects", [{"id": 7, "snapshot_id": 1, "fetched_at": datetime.datetime(2026, 1, 5), "name": "Seven"}]),
+        stories=table("tracker_stories", []), epics=table("tracker_epics", []))
+    names = {r.status_id: r.status_name for r in W.DIMENSIONS["status"][0](tables).collect()}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As with dimensions too large to be sent to every task.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        facts, quarantined = W.facts.task_fact_rows(tables)
+        plan = facts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Exchange" not in plan
+    found = {r.original_id: names[r.status_id] for r in facts.collect()}
+    assert found == {"1": "status 2", "2": "status 1", None: "status 2"}
+    assert {r.id: r.quarantine_reason for r in quarantined.collect()} == {3: "unknown_project", 4: "invalid_created_date"}
