@@ -138,11 +138,6 @@ def run_load(spark: SparkSession, source_dir: str, warehouse: str | None = None,
     def stored_versions(name):
         return store.read_run(name, keyed[name].schema)
 
-    def write_issue_facts():
-        issue_facts, issue_quarantine = facts.issue_fact_rows(t, stored_versions)
-        store.write_loads(issue_facts.drop("snapshot_id"), "fact_issues")
-        store.write_loads(issue_quarantine.withColumn("load_id", F.col("snapshot_id").cast("int")), "quarantine_issues")
-
     def write_tasks_and_tags():
         # The bridge is built from the stored fact rows of the loads being written.
         stored = facts.write_task_facts(store, t, stored_versions)
@@ -163,7 +158,8 @@ def run_load(spark: SparkSession, source_dir: str, warehouse: str | None = None,
         if not store.exists("dates"):
             first.append(lambda: store.replace(calendar(spark), "dates"))
         together(*first)
-        together(write_tasks_and_tags, write_issue_facts, lambda: write_changes(store, pending, committed, runs),
+        together(write_tasks_and_tags, lambda: facts.write_issue_facts(store, t, stored_versions),
+                 lambda: write_changes(store, pending, committed, runs),
                  lambda: store.write_loads(facts.user_role_rows(t, stored_versions), "user_role"))
     store.write_loads(landed, "landed")
     # Commit: the manifest rows of these loads are written last.

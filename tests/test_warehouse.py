@@ -198,3 +198,38 @@ def test_facts_carry_the_links_of_the_newest_row_without_joining_wide_rows(spark
     found = {r.original_id: names[r.status_id] for r in facts.collect()}
     assert found == {"1": "status 2", "2": "status 1", None: "status 2"}
     assert {r.id: r.quarantine_reason for r in quarantined.collect()} == {3: "unknown_project", 4: "invalid_created_date"}
+
+
+def _task_tables(spark):
+    """Tasks 1 and 2 are single rows; 3 is repeated, 4 has an older fetch, 5 no listed project and 6 no creation day."""
+    def table(name, rows):
+        names = [f.name for f in spark.createDataFrame([], TABLE_SCHEMAS[name]).schema]
+        return spark.createDataFrame([tuple(r.get(c) for c in names) for r in rows], TABLE_SCHEMAS[name])
+
+    def task(task_id, minute=1, **more):
+        return {"id": task_id, "snapshot_id": 1, "fetched_at": datetime.datetime(2026, 1, 5, 0, minute), "project": 7, "subject": f"Plan {minute}",
+                "status": 1, "status_extra_info": ("New",), "created_date": "2026-01-02", "modified_date": "2026-01-03", "tags": [["ui", None]], **more}
+
+    return SimpleNamespace(
+        tasks=table("tracker_tasks", [task(1), task(2), task(3), task(3), task(4), task(4, 2), task(5, project=8), task(6, created_date="soon")]),
+        projects=table("tracker_projects", [{"id": 7, "snapshot_id": 1, "fetched_at": datetime.datetime(2026, 1, 5), "name": "Seven"}]),
+        stories=table("tracker_stories", []), epics=table("tracker_epics", []))
+
+
+def test_single_rows_become_facts_without_being_compared(spark, monkeypatch):
+    compared, pick = [], W.facts.newest_rows
+
+    def newest_rows(rows, *more):
+        compared.extend(sorted(r.id for r in rows.collect()))
+        return pick(rows, *more)
+
+    monkeypatch.setattr(W.facts, "newest_rows", newest_rows)
+    facts, quarantined = W.facts.task_fact_rows(_task_tables(spark))
+    assert compared == [3, 3, 4, 4, 5, 6]
+    assert {r.original_id: r.task_name for r in facts.collect()} == {"1": "Plan 1", "2": "Plan 1", "3": "Plan 1", "4": "Plan 2"}
+    assert {r.id: r.quarantine_reason for r in quarantined.collect()} == {5: "unknown_project", 6: "invalid_created_date"}
+    # The same facts where too many rows are repeated to know the single ones.
+    monkeypatch.setattr(W.facts, "MOST_HELD", 0)
+    all_compared, _ = W.facts.task_fact_rows(_task_tables(spark))
+    assert normalize(all_compared.collect()) == normalize(facts.collect())
+    assert compared[6:] == [1, 2, 3, 3, 4, 4, 5, 6]
