@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +22,7 @@ from sprintlake.plans.facts import SURROGATES, resolve, snapshot_keys
 from sprintlake.session import saved_columns
 from sprintlake.sources.warehouse import WarehouseStore
 
-_FIELDS = {"load_id": T.IntegerType(), "dimension": T.StringType(), "item": T.StringType(), "version": T.StringType(),
+_FIELDS = {"load_id": T.IntegerType(), "dimension": T.StringType(), "item": T.BinaryType(), "version": T.BinaryType(),
            "place": T.IntegerType(), "key": T.LongType(), "seq": T.IntegerType()}
 VERSIONS = T.StructType([T.StructField(x, _FIELDS[x]) for x in ("load_id", "dimension", "item", "version", "place", "key")])
 #: A row without ``seq`` closes a version.
@@ -38,13 +38,18 @@ PARENTS = {
 _ROW_BITS = 33
 
 
+def identity(*columns: str) -> Column:
+    """128 bits of a digest of the columns: every version is stored and shuffled with two of them, so they are kept short."""
+    return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*columns)), 256), 1, 32))
+
+
 def described(name: str, rows: DataFrame) -> DataFrame:
     """Versions of a dimension with their ``load_id``, ``item``, identity (``version``) and ``place`` within the load."""
     _, keys, attrs = DIMENSIONS[name]
     order = Window.partitionBy(*keys, "snapshot_id").orderBy("first_fetched_at", *attrs)
     return rows.withColumns({
-        "load_id": F.col("snapshot_id").cast("int"), "item": F.sha2(F.to_json(F.struct(*keys)), 256),
-        "version": F.sha2(F.to_json(F.struct(*keys, "snapshot_id", *attrs)), 256), "place": F.row_number().over(order)})
+        "load_id": F.col("snapshot_id").cast("int"), "item": identity(*keys),
+        "version": identity(*keys, "snapshot_id", *attrs), "place": F.row_number().over(order)})
 
 
 def give_keys(store: WarehouseStore, built: dict[str, DataFrame], loads: list[int]) -> None:
@@ -61,9 +66,9 @@ def give_keys(store: WarehouseStore, built: dict[str, DataFrame], loads: list[in
         highest = stored.agg(F.max("key")).first()[0] or 0
         known = (stored.where(F.col("load_id").isin(loads)).groupBy("load_id", "dimension", "version").agg(F.min("key").alias("key")))
         rows = rows.join(known, ["load_id", "dimension", "version"], "left").select(*columns, "key")
+        rows = saved_columns(rows)
     else:
         rows = rows.withColumn("key", F.lit(None).cast("long"))
-    rows = saved_columns(rows)
     new = saved_columns(rows.where("key is null").orderBy("load_id", "dimension", "version").withColumn("at", F.monotonically_increasing_id()))
     task = F.shiftright("at", _ROW_BITS)
     # One row per task.

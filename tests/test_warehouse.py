@@ -233,3 +233,10 @@ def test_single_rows_become_facts_without_being_compared(spark, monkeypatch):
     all_compared, _ = W.facts.task_fact_rows(_task_tables(spark))
     assert normalize(all_compared.collect()) == normalize(facts.collect())
     assert compared[6:] == [1, 2, 3, 3, 4, 4, 5, 6]
+
+
+def test_versions_are_stored_with_short_identities(spark, tmp_path):
+    W.run_load(spark, data_dir("odd"), str(tmp_path), snapshots=[1])
+    stored = WarehouseStore(spark, str(tmp_path)).read("versions", W.VERSIONS)
+    lengths = stored.select(F.octet_length("item").alias("item"), F.octet_length("version").alias("version")).distinct().collect()
+    assert [tuple(r) for r in lengths] == [(16, 16)]
