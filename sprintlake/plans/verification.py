@@ -10,6 +10,7 @@ from sprintlake.functions.dates import tracker_date
 from sprintlake.functions.ids import id_text
 from sprintlake.operators.snapshots import project_snapshot_pairs
 from sprintlake.plans.common import open_tables
+from sprintlake.plans.facts import single_rows
 from sprintlake.plans.warehouse import committed_runs, run_load
 from sprintlake.session import warehouse_dir
 from sprintlake.sources.warehouse import WarehouseStore
@@ -32,7 +33,19 @@ def _stored(store: WarehouseStore, table: str, committed: DataFrame, text: tuple
 
 
 def landed_items(rows: DataFrame, projects: DataFrame) -> DataFrame:
-    """What became of each landed (id, snapshot): row counts by fate, of which the last is 1 if it must be stored."""
+    """What became of each landed (id, snapshot): row counts by fate, of which the last is 1 if it must be stored.
+
+    Whole rows are compared only where an (id, snapshot) has several, or where one must not be stored.
+    """
+    single, others = single_rows(rows, projects)
+    counts = {"landed_rows": 1, "repeated_rows": 0, "superseded_rows": 0, "invalid_date_rows": 0, "unknown_project_rows": 0, "stored_rows": 1}
+    return compared_items(others, projects).unionByName(single.select(
+        id_text("id").alias("original_id"), F.col("snapshot_id").cast("int").alias("load_id"),
+        *[F.lit(n).cast("long").alias(c) for c, n in counts.items()]))
+
+
+def compared_items(rows: DataFrame, projects: DataFrame) -> DataFrame:
+    """As ``landed_items``, with all rows compared."""
     distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     items = distinct.groupBy("id", "snapshot_id").agg(
         F.sum("_copies").alias("landed_rows"), F.sum(F.col("_copies") - 1).alias("repeated_rows"),

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from sprintlake.plans import dimensions
+from sprintlake.plans import dimensions, verification
 from sprintlake.plans import warehouse as W
 from sprintlake.plans.common import open_tables
 from sprintlake.schemas import TABLE_SCHEMAS
@@ -240,3 +240,29 @@ def test_versions_are_stored_with_short_identities(spark, tmp_path):
     stored = WarehouseStore(spark, str(tmp_path)).read("versions", W.VERSIONS)
     lengths = stored.select(F.octet_length("item").alias("item"), F.octet_length("version").alias("version")).distinct().collect()
     assert [tuple(r) for r in lengths] == [(16, 16)]
+
+
+def test_few_things_in_many_snapshots_are_looked_up_without_a_shuffle(spark, monkeypatch):
+    keys = spark.createDataFrame([("a", 1, 11), ("a", 2, 12), ("b", 1, 13), (None, 1, 14)], "original_id STRING, snapshot_id BIGINT, user_id BIGINT")
+    rows = spark.createDataFrame([(1, "a", 1), (2, "a", 2), (3, "b", 2), (4, None, 1), (5, "a", None)], "id BIGINT, person STRING, snapshot_id BIGINT")
+    on = [("person", "original_id"), ("snapshot_id", "snapshot_id")]
+    held = W.facts.resolve_held(rows, keys, on, "user_id", "assignee_id")
+    assert "SortMergeJoin" not in held._jdf.queryExecution().executedPlan().toString()
+    found = {r.id: r.assignee_id for r in held.collect()}
+    assert found == {1: 11, 2: 12, 3: None, 4: None, 5: None}
+    # The same where there are too many keys to send them to every task.
+    monkeypatch.setattr(W.facts, "MOST_KEYS", 0)
+    assert {r.id: r.assignee_id for r in W.facts.resolve_held(rows, keys, on, "user_id", "assignee_id").collect()} == found
+
+
+def test_audit_compares_only_rows_that_have_others(spark, monkeypatch):
+    compared, compare, tables = [], verification.compared_items, _task_tables(spark)
+
+    def compared_items(rows, projects):
+        compared.extend(sorted(r.id for r in rows.collect()))
+        return compare(rows, projects)
+
+    monkeypatch.setattr(verification, "compared_items", compared_items)
+    found = verification.landed_items(tables.tasks, tables.projects)
+    assert compared == [3, 3, 4, 4, 5, 6]
+    assert normalize(found.collect()) == normalize(compare(tables.tasks, tables.projects).collect())
