@@ -2,10 +2,10 @@
 
 The landed tables are read as file streams (new files in a table's folder are
 new rows) and become one stream of entries: what a row counts for, under a key
-such as its task. Spark's state store remembers each key's newest entry. When
-a newer row changes it, the old entry is taken back (-1) and the new one added
-(+1). These changes, summed up per batch, are all that is written, so a batch
-costs in proportion to its own rows.
+such as its task. Each batch stores the newest entry of every key it holds.
+Where that changes what counts for a key, the old entry is taken back (-1) and
+the new one added (+1). Of earlier batches only the stored entries are read,
+and only those of the same keys are compared.
 
 The metric is worked out from the sum of all changes, which is small: one row
 per project, snapshot and status, not per task. After the last batch it equals
@@ -19,11 +19,11 @@ import hashlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from types import SimpleNamespace
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sprintlake.functions.dates import tracker_date
 from sprintlake.functions.ids import id_text
@@ -32,14 +32,11 @@ from sprintlake.schemas import TABLE_SCHEMAS
 from sprintlake.session import apply_job_conf, shared_dir
 from sprintlake.sources.tables import table_path
 
-#: Keys that a value shared by very many rows, such as a status name, is spread over.
-SPREAD = 32
-#: The state holds keys in so many blocks: a call to Python costs far more than a row, so it takes a block's keys together,
-#: and a block stays small enough to be written again when one of its keys changes.
+#: Keys that earlier batches hold too are compared in so many blocks: a call to Python costs far more than a row.
 BLOCKS = 1 << 13
-_CHANGES = "kind STRING, entry STRING, n BIGINT"
 _ENTRY_COLUMNS = ["kind", "key", "rank", "entry", "mark"]
-_STATE = "kinds ARRAY<STRING>, keys ARRAY<STRING>, ranks ARRAY<STRING>, entries ARRAY<STRING>, marks ARRAY<BOOLEAN>"
+_CHANGES = "kind STRING, entry STRING, n BIGINT"
+_NEWEST = "kind STRING, key STRING, rank STRING, entry STRING, mark BOOLEAN"
 
 
 def stream_source(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -61,7 +58,7 @@ def stream_source(spark: SparkSession, source_dir: str, name: str, max_files: in
 
 
 # Layout version of the streams' folders; a new layout starts new streams rather than misreading old ones.
-STREAM_FORMAT = 4
+STREAM_FORMAT = 5
 
 
 def stream_dir(spark: SparkSession, source_dir: str, job: str) -> str:
@@ -94,8 +91,17 @@ def entries(rows: DataFrame, kind: str, key: list[str], order: list[str], values
                        (F.lit(True) if marks is None else marks).alias("mark"))
 
 
-def changed_entries(block: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the newest entry of each key of a block; give back the changes of what counts, summed up."""
+def newest_entries(rows: DataFrame, *more: str) -> DataFrame:
+    """The entry of highest rank of each key, marked if any of the key's rows is. ``more`` columns are equal within a key."""
+    newest = rows.groupBy("kind", "key", *more).agg(F.max(F.struct("rank", "entry")).alias("top"), F.max("mark").alias("mark"))
+    return newest.select("kind", "key", "top.*", "mark", *more)
+
+
+def changed_entries(block: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Keep the newest entry of each key of a block; give back the changes of what counts, summed up.
+
+    ``state`` holds the entries of earlier batches, one per key, as Spark's ``GroupState`` does.
+    """
     newest = {x[:2]: x[2:] for x in zip(*state.get, strict=True)} if state.exists else {}
     before = {}
     for rows in frames:
@@ -114,22 +120,35 @@ def changed_entries(block: tuple, frames: Iterator[pd.DataFrame], state: GroupSt
         yield pd.DataFrame(changed, columns=["kind", "entry", "n"])
 
 
+def changes_of_block(own: pd.DataFrame, earlier: pd.DataFrame) -> pd.DataFrame:
+    """What a batch changes in a block, given what earlier batches stored of the same keys."""
+    stored = SimpleNamespace(exists=not earlier.empty, get=[earlier[c].tolist() for c in _ENTRY_COLUMNS], update=lambda newest: None)
+    return next(changed_entries((), iter([own]), stored), pd.DataFrame(columns=["kind", "entry", "n"]))
+
+
 def run_stream(spark: SparkSession, sources: list[DataFrame], root: str) -> DataFrame:
     """Take in all rows that have landed, in micro-batches, then stop; return all entries that count, with their number.
 
     A rerun goes on after the last finished batch. A batch that runs again
-    replaces its own changes.
+    replaces what it stored.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    rows = reduce(DataFrame.unionByName, sources).withColumn("block", F.pmod(F.xxhash64("kind", "key"), F.lit(BLOCKS)))
-    changes = rows.groupBy("block").applyInPandasWithState(changed_entries, _CHANGES, _STATE, "update", GroupStateTimeout.NoTimeout)
+    def stored(batches: Column) -> DataFrame:
+        rows = spark.read.schema(f"{_NEWEST}, batch BIGINT").parquet(f"{root}/newest").where(batches)
+        return rows.withColumn("block", F.pmod(F.xxhash64("kind", "key"), F.lit(BLOCKS)))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("kind", "entry").agg(F.sum("n").alias("n")).where("n <> 0")
+        newest_entries(batch).write.mode("overwrite").parquet(f"{root}/newest/batch={batch_id}")
+        own = stored(F.col("batch") == batch_id)
+        if batch_id:
+            keys = stored(F.col("batch") == batch_id).select("kind", "key")
+            earlier = newest_entries(stored(F.col("batch") < batch_id).join(keys, ["kind", "key"], "left_semi"), "block")
+            changes = own.groupBy("block").cogroup(earlier.groupBy("block")).applyInPandas(changes_of_block, _CHANGES)
+        else:
+            changes = own.where("mark and entry is not null").select("kind", "entry", F.lit(1).alias("n"))
+        (changes.groupBy("kind", "entry").agg(F.sum("n").alias("n")).where("n <> 0")
          .write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}"))
 
-    query = (changes.writeStream.foreachBatch(on_batch).outputMode("update")
+    query = (reduce(DataFrame.unionByName, sources).writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     return (spark.read.schema(f"{_CHANGES}, batch BIGINT").option("basePath", f"{root}/changes").parquet(f"{root}/changes")
@@ -151,8 +170,7 @@ def _in_newest_snapshot(rows: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _tasks(spark: SparkSession, source_dir: str, max_files: int | None) -> DataFrame:
-    return stream_source(spark, source_dir, "tracker_tasks", max_files).withColumns({
-        "status_name": F.col("status_extra_info.name"), "part": F.pmod("id", F.lit(SPREAD))})
+    return stream_source(spark, source_dir, "tracker_tasks", max_files).withColumn("status_name", F.col("status_extra_info.name"))
 
 
 _TASK_ORDER = ["snapshot_id", "fetched_at", "modified_date", *TASK_TIE_BREAK]
@@ -170,7 +188,7 @@ def stream_status_counts_per_project(spark: SparkSession, source_dir: str,
     found = run_stream(spark, [
         _projects(spark, source_dir, max_files_per_batch),
         entries(tasks, "task", ["id"], _TASK_ORDER, ["project", "snapshot_id", "status"], tracker_date("created_date").isNotNull()),
-        entries(named, "name", ["project", "status", "part"], ["at"], ["project", "status", "at", "status_name"]),
+        entries(named, "name", ["project", "status"], ["at"], ["project", "status", "at", "status_name"]),
     ], stream_dir(spark, source_dir, "status_counts_per_project"))
     tasks = _in_newest_snapshot(_of(found, "task", "project BIGINT, snapshot_id BIGINT, status BIGINT"), found)
     names = (_of(found, "name", "project BIGINT, status BIGINT, at STRING, status_name STRING").groupBy("project", "status")

@@ -82,3 +82,19 @@ def test_continuous_load_equals_batch_load(spark):
     # Versions are numbered as they arrive, so the numbers themselves may differ.
     assert _snapshot(WarehouseStore(spark, streamed), spark, names, with_keys=False) == \
         _snapshot(WarehouseStore(spark, batch), spark, names, with_keys=False)
+
+
+def test_first_rows_are_counted_without_python(spark, monkeypatch, tmp_path):
+    """However many rows have landed at once, only keys that an earlier batch holds too are compared one by one."""
+    compared = []
+    monkeypatch.setattr(metrics, "changes_of_block", lambda *frames: compared.append(frames))
+    monkeypatch.setattr(metrics, "changed_entries", lambda *block: compared.append(block))
+    src = tmp_path / "landed"
+    src.mkdir()
+    for name in TABLES:
+        (src / f"{name}.parquet").symlink_to(f"{data_dir('odd')}/{name}.parquet")
+    assert_same(metrics.stream_status_counts_per_project(spark, str(src)), data_dir("odd"), task_metrics.STATUS_COUNTS_PER_PROJECT_SQL)
+    root = metrics.stream_dir(spark, str(src), "status_counts_per_project")
+    newest = spark.read.parquet(f"{root}/newest")
+    assert newest.count() == newest.select("kind", "key").distinct().count()
+    assert not compared
