@@ -6,6 +6,7 @@ import tempfile
 from types import SimpleNamespace
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from sprintlake.plans import issue_metrics, task_metrics
@@ -84,7 +85,9 @@ def test_continuous_load_equals_batch_load(spark):
         _snapshot(WarehouseStore(spark, batch), spark, names, with_keys=False)
 
 
-def test_first_rows_are_counted_without_python(spark, monkeypatch, tmp_path):
+@pytest.mark.parametrize(("job", "sql"), [("status_counts_per_project", task_metrics.STATUS_COUNTS_PER_PROJECT_SQL),
+                                          ("issue_counts_by_type", issue_metrics.ISSUE_COUNTS_BY_TYPE_SQL)])
+def test_first_rows_are_counted_without_python(spark, monkeypatch, tmp_path, job, sql):
     """However many rows have landed at once, only keys that an earlier batch holds too are compared one by one."""
     compared = []
     monkeypatch.setattr(metrics, "changes_of_block", lambda *frames: compared.append(frames))
@@ -93,8 +96,8 @@ def test_first_rows_are_counted_without_python(spark, monkeypatch, tmp_path):
     src.mkdir()
     for name in TABLES:
         (src / f"{name}.parquet").symlink_to(f"{data_dir('odd')}/{name}.parquet")
-    assert_same(metrics.stream_status_counts_per_project(spark, str(src)), data_dir("odd"), task_metrics.STATUS_COUNTS_PER_PROJECT_SQL)
-    root = metrics.stream_dir(spark, str(src), "status_counts_per_project")
+    assert_same(getattr(metrics, f"stream_{job}")(spark, str(src)), data_dir("odd"), sql)
+    root = metrics.stream_dir(spark, str(src), job)
     newest = spark.read.parquet(f"{root}/newest")
     assert newest.count() == newest.select("kind", "key").distinct().count()
     assert not compared
