@@ -101,8 +101,11 @@ def epic_versions(epics: DataFrame, projects: DataFrame) -> DataFrame:
     return _attach_project(versions, projects)
 
 
-def story_versions(stories: DataFrame, epics: DataFrame, projects: DataFrame) -> DataFrame:
-    """Stories tied to their epic in the same project and snapshot, else to the default epic."""
+def story_versions(stories: DataFrame, epics: DataFrame, projects: DataFrame, with_epic_keys: bool = True) -> DataFrame:
+    """Stories tied to their epic in the same project and snapshot, else to the default epic.
+
+    Without ``with_epic_keys`` the epic is named by ``epic_original_id`` only and ``epic_id`` is null.
+    """
     known = epics.select(F.col("id").alias("_epic"), F.col("project").alias("_epic_project"),
                          F.col("snapshot_id").alias("_epic_snapshot")).distinct()
     cond = ((F.col("epic") == F.col("_epic")) & (F.col("project") == F.col("_epic_project"))
@@ -117,8 +120,12 @@ def story_versions(stories: DataFrame, epics: DataFrame, projects: DataFrame) ->
         F.when(F.col("_epic").isNotNull(), id_text("epic")).otherwise(F.lit(DEFAULT_EPIC_ID)).alias("epic_original_id"))
     rows = rows.join(project_keys_by_snapshot(projects).drop("project_id"),
                      ["project_original_id", "snapshot_id"], "left_semi")
+    # Dealt by story and snapshot, so that neither the versions nor their order within a snapshot need another shuffle.
+    rows = rows.repartition("project_original_id", "original_id", "snapshot_id")
     versions = version_rows(rows, ["project_original_id", "original_id"],
                             ["story_name", "is_finished", "epic_original_id"], "story_id")
+    if not with_epic_keys:
+        return versions.withColumn("epic_id", F.lit(None).cast("long"))
     epic_keys = (last_version_in_snapshot(epic_versions(epics, projects),
                                           ["project_original_id", "original_id"], ["epic_name", "is_finished"],
                                           "epic_id")

@@ -47,9 +47,9 @@ def described(name: str, rows: DataFrame) -> DataFrame:
     """Versions of a dimension with their ``load_id``, ``item``, identity (``version``) and ``place`` within the load."""
     _, keys, attrs = DIMENSIONS[name]
     order = Window.partitionBy(*keys, "snapshot_id").orderBy("first_fetched_at", *attrs)
-    return rows.withColumns({
-        "load_id": F.col("snapshot_id").cast("int"), "item": identity(*keys),
-        "version": identity(*keys, "snapshot_id", *attrs), "place": F.row_number().over(order)})
+    placed = rows.withColumns({"load_id": F.col("snapshot_id").cast("int"), "place": F.row_number().over(order)})
+    # Digests can't be compressed, so they are taken after the rows were shuffled for their places.
+    return placed.withColumns({"item": identity(*keys), "version": identity(*keys, "snapshot_id", *attrs)})
 
 
 def give_keys(store: WarehouseStore, built: dict[str, DataFrame], loads: list[int]) -> None:

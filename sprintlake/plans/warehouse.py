@@ -19,7 +19,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,8 +29,8 @@ from sprintlake.operators.history import with_history
 from sprintlake.operators.snapshots import snapshot_dates
 from sprintlake.plans import facts
 from sprintlake.plans.common import open_tables, sql_day
-from sprintlake.plans.dimensions import DIMENSIONS
-from sprintlake.plans.versions import VERSIONS, committed_changes, described, give_keys, with_keys, write_changes
+from sprintlake.plans.dimensions import DIMENSIONS, story_versions
+from sprintlake.plans.versions import PARENTS, VERSIONS, committed_changes, described, give_keys, with_keys, write_changes
 from sprintlake.schemas import ISSUE_ATTRIBUTE_KINDS, TRACKER_TABLES, TRACKER_TOOL_ID
 from sprintlake.session import saved_columns, warehouse_dir
 from sprintlake.sources.tables import TrackerTables
@@ -109,7 +109,11 @@ def changed_loads(t: TrackerTables, store: WarehouseStore) -> list[int]:
 
 
 def _stored_rows(t: TrackerTables, name: str) -> DataFrame:
-    return saved_columns(described(name, DIMENSIONS[name][0](t)))
+    """The versions of a dimension without surrogates: the load gives keys of its own, also to references."""
+    rows = (story_versions(t.stories, t.epics, t.projects, with_epic_keys=False) if name == "stories"
+            else DIMENSIONS[name][0](t))
+    replaced = [c for c in (facts.SURROGATES[name], *PARENTS) if c in rows.columns]
+    return saved_columns(described(name, rows.withColumns({c: F.lit(None).cast("long") for c in replaced})))
 
 
 def run_load(spark: SparkSession, source_dir: str, warehouse: str | None = None,
@@ -263,6 +267,15 @@ GROWTH_KEYS = {**{name: keys for name, (_, keys, _) in DIMENSIONS.items()}, "fac
                "task_tag": ["task_original_id", "tag_name"], "user_role": ["user_original_id", "role_original_id"]}
 
 
+def added_rows(rows: DataFrame, keys: list[str], name: Column) -> DataFrame:
+    """``(table_name, load_id, n, new)``: the rows of each load, and how many keys it was the first to hold.
+
+    Only for the latter are keys shuffled, once.
+    """
+    first = rows.groupBy(*keys).agg(F.min("load_id").alias("load_id")).groupBy(name.alias("table_name"), "load_id").agg(F.count("*").alias("new"))
+    return rows.groupBy(name.alias("table_name"), "load_id").agg(F.count("*").alias("n")).join(first, ["table_name", "load_id"], "left")
+
+
 def warehouse_growth_per_load(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rows that each load added to every stored table, and how many of them are new versions of known things.
 
@@ -274,10 +287,7 @@ def warehouse_growth_per_load(spark: SparkSession, source_dir: str, warehouse: s
     committed, parts = committed_runs(spark, store.root), []
     for table, keys in GROWTH_KEYS.items():
         rows = store.read_committed(table, T.StructType([T.StructField(k, T.StringType()) for k in keys]), committed)
-        name = F.concat(F.lit("issue_"), "kind") if table == "issue_attributes" else F.lit(table)
-        added = rows.groupBy(name.alias("table_name"), *keys, "load_id").agg(F.count("*").alias("n"))
-        first = added.groupBy("table_name", *keys).agg(F.min("load_id").alias("load_id")).groupBy("table_name", "load_id").agg(F.count("*").alias("new"))
-        parts.append(added.groupBy("table_name", "load_id").agg(F.sum("n").alias("n")).join(first, ["table_name", "load_id"], "left"))
+        parts.append(added_rows(rows, keys, F.concat(F.lit("issue_"), "kind") if table == "issue_attributes" else F.lit(table)))
     counts = reduce(DataFrame.unionByName, parts)
     names = [x for x in GROWTH_KEYS if x != "issue_attributes"] + [f"issue_{x}" for x in ISSUE_ATTRIBUTE_KINDS]
     every = committed.select("load_id", F.explode(F.array(*map(F.lit, names))).alias("table_name"))

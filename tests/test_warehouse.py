@@ -2,6 +2,7 @@
 
 import datetime
 import os
+import re
 import tempfile
 from types import SimpleNamespace
 
@@ -171,6 +172,33 @@ def test_growth_counts_what_is_stored(spark, tmp_path):
     assert W.all_runs(spark, str(tmp_path)).count() == runs == 1
 
 
+def _exchanges(rows):
+    """What each shuffle of the plan is dealt by."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"Exchange hashpartitioning\(([^)]*), \d+\)", re.sub(r"#\d+L?", "", plan))
+
+
+def test_growth_shuffles_keys_once(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 1), ("a", 2), ("c", 2), (None, 2), (None, 3)], "original_id STRING, load_id INT")
+    added = W.added_rows(rows, ["original_id"], F.lit("projects"))
+    assert [x for x in _exchanges(added) if "original_id" in x] == ["original_id"]
+    assert sorted(map(tuple, added.collect())) == [("projects", 1, 3, 2), ("projects", 2, 3, 2), ("projects", 3, 1, None)]
+
+
+def test_versions_are_stored_without_keys_that_the_load_replaces(spark, monkeypatch):
+    built = []
+    monkeypatch.setattr(W, "saved_columns", lambda rows: built.append(rows) or rows)
+    t = open_tables(spark, data_dir("odd"))
+    for name in W.DIMENSIONS:
+        rows = W._stored_rows(t, name)
+        keys = {W.facts.SURROGATES[name], *W.PARENTS} & set(rows.columns)
+        assert keys and rows.where(" or ".join(f"{k} is not null" for k in keys)).isEmpty(), name
+        # Identities are digests, taken only after the rows were shuffled.
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "sha2" in plan.split("Exchange")[0] and "sha2" not in plan.split("Exchange", 1)[1], name
+    assert len(built) == len(W.DIMENSIONS)
+
+
 def test_facts_carry_the_links_of_the_newest_row_without_joining_wide_rows(spark):
     def table(name, rows):
         names = [f.name for f in spark.createDataFrame([], TABLE_SCHEMAS[name]).schema]
